@@ -1,0 +1,63 @@
+"""Hot join keys and salted joins.
+
+One key may hold a large share of one side (a hot movie, a hot tagged key). In a
+plain shuffle join all of its rows meet in one task. Here the hot keys are found
+first with a pre-aggregated count per key; their number is bounded by
+``1 / min_share``, so that small table is broadcast to both sides. Rows of the big
+side with a hot key are spread over ``salts`` sub-keys; rows of the other side with
+a hot key are copied once per sub-key. Every pair still meets exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "_salt"
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, min_rows: int = 100_000) -> DataFrame:
+    """Key values holding at least ``min_share`` of the rows and at least ``min_rows`` rows.
+
+    At most ``1 / min_share`` rows come back, so the result may be broadcast.
+    """
+    total = df.count()
+    threshold = max(min_rows, int(total * min_share))
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    return counts.where(F.col("_rows") >= threshold).select(*keys)
+
+
+def salted_inner_join(
+    small_side: DataFrame,
+    big_side: DataFrame,
+    small_keys: Sequence[str],
+    big_keys: Sequence[str],
+    salts: int = 16,
+    min_share: float = 0.01,
+    min_rows: int = 100_000,
+) -> DataFrame:
+    """Inner equi-join of ``small_side`` and ``big_side`` with hot keys of ``big_side`` salted.
+
+    Key columns must not share names across sides. Output: all columns of both sides.
+    """
+    hot = hot_keys(big_side, big_keys, min_share, min_rows).withColumn("_hot", F.lit(True))
+    hot_big = F.broadcast(hot)
+    hot_small = F.broadcast(hot.select(*[F.col(b).alias(s) for b, s in zip(big_keys, small_keys)], "_hot"))
+    big = big_side.join(hot_big, list(big_keys), "left").withColumn(
+        SALT,
+        F.when(F.col("_hot"), F.pmod(F.monotonically_increasing_id(), F.lit(salts))).otherwise(F.lit(0)).cast("int"),
+    ).drop("_hot")
+    small = small_side.join(hot_small, list(small_keys), "left").withColumn(
+        SALT,
+        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+    ).drop("_hot")
+    # Both sides may derive from one DataFrame, so refer to columns through aliases.
+    s, b = small.alias("_small"), big.alias("_big")
+    cond = [F.col(f"_small.{sk}") == F.col(f"_big.{bk}") for sk, bk in zip(small_keys, big_keys)]
+    cond.append(F.col(f"_small.{SALT}") == F.col(f"_big.{SALT}"))
+    joined = s.join(b, cond, "inner")
+    return joined.select(
+        *[F.col(f"_small.{c}") for c in small_side.columns], *[F.col(f"_big.{c}") for c in big_side.columns]
+    )

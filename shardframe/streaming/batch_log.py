@@ -1,0 +1,54 @@
+"""Exactly-once appends from ``foreachBatch`` into a dataset or layout.
+
+``foreachBatch`` may run a micro-batch again after a failure. Each run of a batch
+writes its rows under ``<root>/_appends/data/batch_id=<id>/`` tagged with a fresh
+attempt id, then records ``(batch_id, attempt, rows)`` under
+``<root>/_appends/commits/``. Readers (:func:`shardframe.operators.storage.read_dataset`)
+keep only rows of committed attempts. A batch that already has a commit is skipped,
+and rows of an attempt that died before committing stay invisible. Nothing is
+deleted. One stream writes to a dataset at a time.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shardframe.operators.storage import COMMIT_SCHEMA, appends_commit_path, appends_data_path, read_commits
+
+
+def is_committed(root: str, batch_id: int, spark) -> bool:
+    commits = read_commits(spark, root)
+    return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+
+
+def append_batch(rows: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+    """Append one micro-batch's rows to ``root`` once; returns False if it was already committed."""
+    spark = rows.sparkSession
+    if is_committed(root, batch_id, spark):
+        return False
+    attempt = uuid.uuid4().hex
+    tagged = rows.withColumn("attempt", F.lit(attempt)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    tagged.write.mode("append").partitionBy("batch_id", *partition_by).parquet(appends_data_path(root))
+    written = (
+        spark.read.parquet(appends_data_path(root))
+        .where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
+        .count()
+    )
+    commit = spark.createDataFrame([(batch_id, attempt, written)], COMMIT_SCHEMA)
+    commit.coalesce(1).write.mode("append").json(appends_commit_path(root))
+    return True
+
+
+def exactly_once(root: str, prepare: Callable[[DataFrame, int], DataFrame], partition_by: Sequence[str] = ()):
+    """A ``foreachBatch`` function that appends ``prepare(batch, batch_id)`` to ``root`` exactly once."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if is_committed(root, batch_id, batch.sparkSession):
+            return
+        append_batch(prepare(batch, batch_id), root, batch_id, partition_by)
+
+    return run
