@@ -21,13 +21,16 @@ from shardframe.plans.common import (
     FRAGMENTS,
     RANGE_QUERY,
     RATING_COLUMNS,
+    SQL_PARSED_RATING_LINES,
+    SQL_RANGE_LAYOUT,
+    SQL_ROUND_ROBIN_LAYOUT,
     build_rating_layouts,
     table,
     valid_new_ratings,
 )
 from shardframe.session import new_run_dir
 
-LINE_ORDER = [F.col("line_id").asc()]
+LINE_ORDER = ["line_id"]
 ROUNDS = 10
 
 
@@ -116,3 +119,80 @@ def round_robin_insert_rounds(spark: SparkSession, tables_dir: str) -> DataFrame
         )
         layout = append_assigned(layout, batch.select("part", *RATING_COLUMNS, "round"))
     return layout.scan().select("part", *RATING_COLUMNS, "round")
+
+
+# DuckDB statements of these jobs' results (see shardframe.plans.common).
+
+_NEW_IN_DOMAIN = """,
+new_range_rows AS (
+  SELECT CAST(greatest(ceil(rating * 5 / 5) - 1, 0) AS INTEGER) AS part, userid, movieid, rating
+  FROM new_ratings WHERE rating BETWEEN 0 AND 5 AND NOT isnan(rating)
+)"""
+
+_NEW_ROUND_ROBIN = """,
+base_count AS (SELECT count(*) AS c FROM movie_ratings),
+new_rr_rows AS (
+  SELECT CAST((c + row_number() OVER (ORDER BY line_id) - 1) % 5 AS INTEGER) AS part, userid, movieid, rating
+  FROM new_ratings, base_count
+)"""
+
+RANGE_LAYOUT_INSERT_SQL = "WITH" + SQL_RANGE_LAYOUT + "," + SQL_PARSED_RATING_LINES + _NEW_IN_DOMAIN + """
+SELECT part, userid, movieid, rating FROM range_layout
+UNION ALL
+SELECT part, userid, movieid, rating FROM new_range_rows"""
+
+ROUND_ROBIN_LAYOUT_INSERT_SQL = "WITH" + SQL_ROUND_ROBIN_LAYOUT + "," + SQL_PARSED_RATING_LINES + _NEW_ROUND_ROBIN + """
+SELECT part, userid, movieid, rating FROM round_robin_layout
+UNION ALL
+SELECT part, userid, movieid, rating FROM new_rr_rows"""
+
+INSERT_THEN_RANGE_QUERY_SQL = (
+    "WITH" + SQL_RANGE_LAYOUT + "," + SQL_ROUND_ROBIN_LAYOUT + "," + SQL_PARSED_RATING_LINES
+    + _NEW_IN_DOMAIN + _NEW_ROUND_ROBIN + """,
+updated AS (
+  SELECT 'RangeRatingsPart' || part AS fragment, userid, movieid, rating FROM range_layout
+  UNION ALL SELECT 'RangeRatingsPart' || part, userid, movieid, rating FROM new_range_rows
+  UNION ALL SELECT 'RoundRobinRatingsPart' || part, userid, movieid, rating FROM round_robin_layout
+  UNION ALL SELECT 'RoundRobinRatingsPart' || part, userid, movieid, rating FROM new_rr_rows
+)
+SELECT fragment, userid, movieid, rating FROM updated WHERE rating BETWEEN 1.5 AND 3.5"""
+)
+
+INSERT_PLACEMENT_SQL = "WITH" + SQL_RANGE_LAYOUT + "," + SQL_PARSED_RATING_LINES + _NEW_IN_DOMAIN + """,
+expected AS (
+  SELECT userid, movieid, rating, part, count(*) AS inserted FROM new_range_rows GROUP BY userid, movieid, rating, part
+),
+after_insert AS (
+  SELECT part, userid, movieid, rating FROM range_layout
+  UNION ALL SELECT part, userid, movieid, rating FROM new_range_rows
+)
+SELECT e.userid, e.movieid, e.rating, e.part, CAST(e.inserted AS BIGINT) AS inserted,
+       CAST(count(a.part) FILTER (WHERE a.part = e.part) AS BIGINT) AS found,
+       CAST(count(a.part) FILTER (WHERE a.part <> e.part) AS BIGINT) AS elsewhere
+FROM expected e
+LEFT JOIN after_insert a ON a.userid = e.userid AND a.movieid = e.movieid AND a.rating = e.rating
+GROUP BY e.userid, e.movieid, e.rating, e.part, e.inserted"""
+
+_ROUNDS = """,
+numbered AS (
+  SELECT *, row_number() OVER (ORDER BY line_id) - 1 AS j FROM new_ratings
+),
+new_total AS (SELECT count(*) AS m FROM new_ratings),
+rounds AS (
+  SELECT numbered.*,
+         CAST(CASE WHEN j < (m % 10) * (m // 10 + 1) THEN j // (m // 10 + 1)
+                   ELSE (m % 10) + (j - (m % 10) * (m // 10 + 1)) // greatest(m // 10, 1) END + 1 AS INTEGER) AS round
+  FROM numbered, new_total
+)"""
+
+RANGE_INSERT_ROUNDS_SQL = "WITH" + SQL_RANGE_LAYOUT + "," + SQL_PARSED_RATING_LINES + _ROUNDS + """
+SELECT part, userid, movieid, rating, CAST(NULL AS INTEGER) AS round FROM range_layout
+UNION ALL
+SELECT CAST(greatest(ceil(rating * 5 / 5) - 1, 0) AS INTEGER), userid, movieid, rating, round
+FROM rounds WHERE rating BETWEEN 0 AND 5 AND NOT isnan(rating)"""
+
+ROUND_ROBIN_INSERT_ROUNDS_SQL = "WITH" + SQL_ROUND_ROBIN_LAYOUT + "," + SQL_PARSED_RATING_LINES + _ROUNDS + """,
+base_count AS (SELECT count(*) AS c FROM movie_ratings)
+SELECT part, userid, movieid, rating, CAST(NULL AS INTEGER) AS round FROM round_robin_layout
+UNION ALL
+SELECT CAST((c + j) % 5 AS INTEGER), userid, movieid, rating, round FROM rounds, base_count"""

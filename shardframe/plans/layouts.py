@@ -18,6 +18,9 @@ from shardframe.operators.layout import (
 from shardframe.plans.common import (
     FRAGMENTS,
     RATING_COLUMNS,
+    SQL_BOTH_LAYOUTS,
+    SQL_RANGE_LAYOUT,
+    SQL_ROUND_ROBIN_LAYOUT,
     build_rating_layouts,
     load_order,
     table,
@@ -128,3 +131,72 @@ def round_robin_to_range_relayout(spark: SparkSession, tables_dir: str) -> DataF
     rr = write_round_robin_layout(ratings, f"{run}/round_robin", FRAGMENTS, STORAGE_ORDER)
     rng = write_range_layout(rr.reconstruct(), f"{run}/range", FRAGMENTS, invalid="drop")
     return rng.scan().select(*LAYOUT_COLUMNS)
+
+
+# DuckDB statements of these jobs' results (see shardframe.plans.common).
+
+RANGE_FRAGMENT_ASSIGN_SQL = """
+SELECT userid, movieid, rating, ts,
+       CASE WHEN rating BETWEEN 0 AND 5 AND NOT isnan(rating)
+            THEN CAST(greatest(ceil(rating * 5 / 5) - 1, 0) AS INTEGER) END AS part
+FROM movie_ratings"""
+
+RANGE_LAYOUT_ROWS_SQL = "WITH" + SQL_RANGE_LAYOUT + "\nSELECT part, userid, movieid, rating FROM range_layout"
+
+ROUND_ROBIN_ASSIGN_SQL = """
+SELECT userid, movieid, rating, ts,
+       CAST((row_number() OVER (ORDER BY ts ASC NULLS FIRST, userid ASC NULLS FIRST,
+             movieid ASC NULLS FIRST, rating ASC NULLS FIRST) - 1) % 5 AS INTEGER) AS part
+FROM movie_ratings"""
+
+ROUND_ROBIN_LAYOUT_ROWS_SQL = "WITH" + SQL_ROUND_ROBIN_LAYOUT + "\nSELECT part, userid, movieid, rating FROM round_robin_layout"
+
+ROUND_ROBIN_CURSOR_SQL = """
+SELECT CAST(5 AS INTEGER) AS partitionnum, CAST(count(*) % 5 AS INTEGER) AS tablenextinsert FROM movie_ratings"""
+
+LABELLED_FRAGMENTS_SQL = "WITH" + SQL_BOTH_LAYOUTS + "\nSELECT fragment, userid, movieid, rating FROM labelled"
+
+RECONSTRUCTED_LAYOUTS_SQL = "WITH" + SQL_BOTH_LAYOUTS + """
+SELECT 'range' AS layout, userid, movieid, rating FROM range_layout
+UNION ALL
+SELECT 'round_robin' AS layout, userid, movieid, rating FROM round_robin_layout"""
+
+FRAGMENT_SIZES = """,
+parts AS (SELECT CAST(range AS INTEGER) AS part FROM range(5)),
+sizes AS (
+  SELECT 'range' AS layout, p.part, count(r.part) AS rows
+  FROM parts p LEFT JOIN range_layout r ON r.part = p.part GROUP BY p.part
+  UNION ALL
+  SELECT 'round_robin' AS layout, p.part, count(r.part) AS rows
+  FROM parts p LEFT JOIN round_robin_layout r ON r.part = p.part GROUP BY p.part
+)"""
+
+FRAGMENT_ROW_COUNTS_SQL = "WITH" + SQL_BOTH_LAYOUTS + FRAGMENT_SIZES + """
+SELECT layout, part, CAST(rows AS BIGINT) AS rows FROM sizes"""
+
+LAYOUT_BALANCE_SQL = "WITH" + SQL_BOTH_LAYOUTS + FRAGMENT_SIZES + """
+SELECT layout, CAST(5 AS INTEGER) AS fragments, CAST(sum(rows) AS BIGINT) AS rows,
+       CAST(min(rows) AS BIGINT) AS min_rows, CAST(max(rows) AS BIGINT) AS max_rows,
+       CASE WHEN sum(rows) > 0 THEN max(rows) / (sum(rows) / 5.0) END AS imbalance
+FROM sizes GROUP BY layout"""
+
+LAYOUT_AUDIT_SQL = """
+WITH totals AS (
+  SELECT count(*) AS all_rows,
+         count(*) FILTER (WHERE rating BETWEEN 0 AND 5 AND NOT isnan(rating)) AS in_domain
+  FROM movie_ratings
+)
+SELECT 'range' AS layout, CAST(5 AS INTEGER) AS fragment_count, CAST(all_rows AS BIGINT) AS source_rows,
+       CAST(in_domain AS BIGINT) AS layout_rows, CAST(all_rows - in_domain AS BIGINT) AS missing_rows,
+       CAST(0 AS BIGINT) AS extra_rows, CAST(0 AS BIGINT) AS misplaced_rows, true AS passed
+FROM totals
+UNION ALL
+SELECT 'round_robin', CAST(5 AS INTEGER), CAST(all_rows AS BIGINT), CAST(all_rows AS BIGINT),
+       CAST(0 AS BIGINT), CAST(0 AS BIGINT), CAST(0 AS BIGINT), true
+FROM totals"""
+
+RANGE_RELAYOUT_SQL = """
+SELECT CAST(greatest(ceil(rating * 12 / 5) - 1, 0) AS INTEGER) AS part, userid, movieid, rating
+FROM movie_ratings WHERE rating BETWEEN 0 AND 5 AND NOT isnan(rating)"""
+
+ROUND_ROBIN_TO_RANGE_SQL = RANGE_LAYOUT_ROWS_SQL

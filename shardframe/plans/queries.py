@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from shardframe.operators.query import point_query, point_query_sweep as sweep, range_query
 from shardframe.operators.sampling import estimate_count
-from shardframe.plans.common import HALF_STEPS, POINT_VALUE, RANGE_QUERY, build_rating_layouts, table
+from shardframe.plans.common import (
+    HALF_STEPS,
+    POINT_VALUE,
+    RANGE_QUERY,
+    SQL_BOTH_LAYOUTS,
+    build_rating_layouts,
+    table,
+)
 from shardframe.sinks.writers import query_match_lines, write_lines
 
 
@@ -51,3 +58,25 @@ def approx_range_query_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     lo, hi = RANGE_QUERY
     hit = F.col("rating").between(lo, hi) & ~F.isnan("rating")
     return estimate_count(ratings, hit, eps=0.02, delta=0.01)
+
+
+# DuckDB statements of these jobs' results (see shardframe.plans.common).
+
+LAYOUT_RANGE_QUERY_SQL = "WITH" + SQL_BOTH_LAYOUTS + """
+SELECT fragment, userid, movieid, rating FROM labelled WHERE rating BETWEEN 1.5 AND 3.5"""
+
+LAYOUT_POINT_QUERY_SQL = "WITH" + SQL_BOTH_LAYOUTS + """
+SELECT fragment, userid, movieid, rating FROM labelled WHERE rating = 4.5"""
+
+POINT_QUERY_SWEEP_SQL = "WITH" + SQL_BOTH_LAYOUTS + """
+SELECT rating AS value, fragment, userid, movieid, rating FROM labelled
+WHERE rating IN (0.0, 0.5, 1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)"""
+
+MATCH_LINE = """fragment || ',' || CAST(userid AS VARCHAR) || ',' || coalesce(CAST(movieid AS VARCHAR), 'None')
+       || ',' || CAST(rating AS VARCHAR)"""
+
+RANGE_QUERY_LINES_SQL = "WITH" + SQL_BOTH_LAYOUTS + f"""
+SELECT {MATCH_LINE} AS value FROM labelled WHERE rating BETWEEN 1.5 AND 3.5"""
+
+POINT_QUERY_LINES_SQL = "WITH" + SQL_BOTH_LAYOUTS + f"""
+SELECT {MATCH_LINE} AS value FROM labelled WHERE rating = 4.5"""

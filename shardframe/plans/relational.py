@@ -16,7 +16,7 @@ from shardframe.operators.bounds import (
 )
 from shardframe.operators.ordering import read_in_order, write_in_order
 from shardframe.operators.relational import equi_join, output_columns, sort_order, sort_table, tagged_join
-from shardframe.plans.common import RATING_COLUMNS, table
+from shardframe.plans.common import RATING_COLUMNS, SQL_PARSED_TAGGED_LINES, table
 from shardframe.session import new_run_dir, path_exists
 from shardframe.sinks.writers import trailing_comma_lines, write_lines
 from shardframe.sources.tagged import parse_tagged_lines
@@ -140,3 +140,56 @@ def tagged_equijoin_files(spark: SparkSession, input_path: str, output_path: str
     pairs = tagged_join(parsed, "R", "S")
     write_lines(pairs.select(F.concat_ws(", ", "left_line", "right_line").alias("value")), output_path)
     return spark.read.text(output_path)
+
+
+# DuckDB statements of these jobs' results (see shardframe.plans.common). Sorted
+# outputs have no statement: rows with equal keys may take any of their positions.
+
+COLUMN_KEY_BOUNDS_SQL = """
+SELECT CASE WHEN count(rating) FILTER (WHERE NOT isnan(rating)) = 0 AND count(rating) > 0 THEN CAST('NaN' AS DOUBLE)
+            ELSE min(rating) FILTER (WHERE NOT isnan(rating)) END AS min_value,
+       CASE WHEN bool_or(isnan(rating)) THEN CAST('NaN' AS DOUBLE)
+            ELSE max(rating) FILTER (WHERE NOT isnan(rating)) END AS max_value
+FROM movie_ratings"""
+
+JOIN_KEY_BOUNDS_SQL = """
+SELECT CAST(min(k) AS INTEGER) AS min_key, CAST(max(k) AS INTEGER) AS max_key FROM (
+  SELECT movieid AS k FROM movie_ratings UNION ALL SELECT movieid1 FROM movie_catalog
+)"""
+
+_BUCKETS = """
+key_range AS (
+  SELECT min(rating) FILTER (WHERE NOT isnan(rating)) AS lo, max(rating) FILTER (WHERE NOT isnan(rating)) AS hi
+  FROM movie_ratings
+),
+bucketed AS (
+  SELECT userid, movieid, rating, ts,
+         CAST(CASE WHEN rating IS NULL OR isnan(rating) THEN NULL
+                   WHEN hi = lo THEN 4
+                   ELSE least(floor((rating - lo) * 5 / (hi - lo)), 4) END AS INTEGER) AS bucket
+  FROM movie_ratings, key_range
+)"""
+
+EQUAL_WIDTH_ASSIGN_SQL = "WITH" + _BUCKETS + """
+SELECT userid, movieid, rating, ts, bucket FROM bucketed"""
+
+EQUAL_WIDTH_COUNTS_SQL = "WITH" + _BUCKETS + """,
+every_bucket AS (SELECT CAST(range AS INTEGER) AS bucket FROM range(5))
+SELECT e.bucket, CAST(count(b.bucket) AS BIGINT) AS rows
+FROM every_bucket e LEFT JOIN bucketed b ON b.bucket = e.bucket GROUP BY e.bucket
+UNION ALL
+SELECT CAST(NULL AS INTEGER), CAST(count(*) AS BIGINT) FROM bucketed WHERE bucket IS NULL HAVING count(*) > 0"""
+
+RATINGS_MOVIES_JOIN_SQL = """
+SELECT r.userid, r.movieid, r.rating, r.ts, c.movieid1, c.title, c.genre
+FROM movie_ratings r JOIN movie_catalog c ON r.movieid = c.movieid1"""
+
+TAGGED_EQUIJOIN_SQL = "WITH" + SQL_PARSED_TAGGED_LINES + """
+SELECT l.key, l.line AS left_line, r.line AS right_line
+FROM tagged_checked l JOIN tagged_checked r ON l.key = r.key
+WHERE l.reason IS NULL AND r.reason IS NULL AND l.tag = 'R' AND r.tag = 'S'"""
+
+TAGGED_EQUIJOIN_LINES_SQL = "WITH" + SQL_PARSED_TAGGED_LINES + """
+SELECT l.line || ', ' || r.line AS value
+FROM tagged_checked l JOIN tagged_checked r ON l.key = r.key
+WHERE l.reason IS NULL AND r.reason IS NULL AND l.tag = 'R' AND r.tag = 'S'"""

@@ -77,3 +77,50 @@ def city_category_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = table(spark, tables_dir, "businesses")
     cond = matches_ignoring_case("city", CITY_PATTERN) & contains_all("categories", CITY_WANTED)
     return b.where(cond).select("business_id", "name", "city", "categories")
+
+
+# DuckDB statements of these jobs' results (see shardframe.plans.common). DuckDB maps
+# 'ß' to 'ẞ' in upper(), where Spark and the reports use the full mapping 'SS'.
+
+_MILES = """2 * 3959 * atan2(sqrt(CASE WHEN a > 1 THEN 1 ELSE a END), sqrt(1 - CASE WHEN a > 1 THEN 1 ELSE a END))"""
+
+SQL_DISTANCES = """
+distances AS (
+  SELECT *, """ + _MILES + """ AS miles
+  FROM (
+    SELECT *,
+           sin((radians(latitude) - radians(33.42)) / 2) * sin((radians(latitude) - radians(33.42)) / 2)
+           + cos(radians(33.42)) * cos(radians(latitude))
+             * sin((radians(longitude) - radians(-111.93)) / 2) * sin((radians(longitude) - radians(-111.93)) / 2) AS a
+    FROM businesses
+  )
+)"""
+
+CITY_SEARCH_SQL = """
+SELECT name, full_address, city, state FROM businesses WHERE regexp_matches(city, 'marlow', 'i')"""
+
+CITY_REPORT_LINE = """upper(replace(concat_ws('$', coalesce(name, ''), coalesce(full_address, ''), coalesce(city, ''),
+                          coalesce(state, '')), 'ß', 'SS'))"""
+
+CITY_REPORT_SQL = f"""
+SELECT {CITY_REPORT_LINE} AS value FROM businesses WHERE regexp_matches(city, 'marlow', 'i')"""
+
+CATEGORY_ALL_SQL = """
+SELECT business_id, name, categories FROM businesses WHERE list_has_all(categories, ['Fashion', 'Food', 'Cafes'])"""
+
+BUSINESS_DISTANCE_SQL = "WITH" + SQL_DISTANCES + """
+SELECT business_id, latitude, longitude, miles FROM distances"""
+
+RADIUS_SEARCH_SQL = "WITH" + SQL_DISTANCES + """
+SELECT business_id, name, miles FROM distances WHERE miles <= 100"""
+
+NEARBY_CATEGORY_SQL = "WITH" + SQL_DISTANCES + """
+SELECT name FROM distances WHERE list_has_all(categories, ['Fashion', 'Food', 'Cafes']) AND miles <= 100"""
+
+NEARBY_REPORT_SQL = "WITH" + SQL_DISTANCES + """
+SELECT upper(replace(coalesce(name, ''), 'ß', 'SS')) AS value FROM distances
+WHERE list_has_all(categories, ['Fashion', 'Food', 'Cafes']) AND miles <= 100"""
+
+CITY_CATEGORY_SQL = """
+SELECT business_id, name, city, categories FROM businesses
+WHERE regexp_matches(city, 'marlow', 'i') AND list_has_all(categories, ['Food', 'Cafes'])"""

@@ -18,8 +18,17 @@ from shardframe.operators.layout import (
 from shardframe.operators.query import point_query, range_query
 from shardframe.operators.relational import equi_join, sort_table
 from shardframe.operators.search import city_report_lines, city_search, name_report_lines, nearby_category_search
-from shardframe.plans.common import FRAGMENTS, POINT_VALUE, RANGE_QUERY, RATING_COLUMNS, table
-from shardframe.plans.search import CITY_PATTERN, ORIGIN, RADIUS_MILES, WANTED
+from shardframe.plans.common import (
+    FRAGMENTS,
+    POINT_VALUE,
+    RANGE_QUERY,
+    RATING_COLUMNS,
+    SQL_FLAT_BUSINESSES,
+    SQL_PARSED_MOVIE_LINES,
+    SQL_PARSED_RATING_LINES,
+    table,
+)
+from shardframe.plans.search import CITY_PATTERN, CITY_REPORT_LINE, ORIGIN, RADIUS_MILES, SQL_DISTANCES, WANTED
 from shardframe.session import delete_own_path, new_run_dir
 from shardframe.sinks.writers import query_match_lines, write_lines
 from shardframe.sources.businesses import flatten_business_records
@@ -97,3 +106,42 @@ def business_search_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     return city.select(F.lit("city").alias("report"), "value").unionByName(
         nearby.select(F.lit("nearby").alias("report"), "value")
     )
+
+
+# DuckDB statements of these sessions' results (see shardframe.plans.common).
+
+_LOADED_LAYOUTS = """,
+loaded_range AS (
+  SELECT CAST(greatest(ceil(rating * 5 / 5) - 1, 0) AS INTEGER) AS part, userid, movieid, rating
+  FROM new_ratings WHERE rating BETWEEN 0 AND 5 AND NOT isnan(rating)
+),
+loaded_rr AS (
+  SELECT CAST((row_number() OVER (ORDER BY line_id) - 1) % 5 AS INTEGER) AS part, userid, movieid, rating
+  FROM new_ratings
+)"""
+
+FRAGMENT_QUERY_SESSION_SQL = "WITH" + SQL_PARSED_RATING_LINES + _LOADED_LAYOUTS + """,
+labelled AS (
+  SELECT 'RangeRatingsPart' || part AS fragment, userid, movieid, rating FROM loaded_range
+  UNION ALL SELECT 'RoundRobinRatingsPart' || part, userid, movieid, rating FROM loaded_rr
+)
+SELECT 'range' AS query, fragment, userid, movieid, rating FROM labelled WHERE rating BETWEEN 1.5 AND 3.5
+UNION ALL
+SELECT 'point', fragment, userid, movieid, rating FROM labelled WHERE rating = 4.5"""
+
+RATINGS_PARTITION_SESSION_SQL = "WITH" + SQL_PARSED_RATING_LINES + _LOADED_LAYOUTS + """
+SELECT 'range' AS layout, part, userid, movieid, rating FROM loaded_range
+UNION ALL SELECT 'range', 2, 100, 2, 3.0
+UNION ALL SELECT 'round_robin', part, userid, movieid, rating FROM loaded_rr
+UNION ALL SELECT 'round_robin', CAST((SELECT count(*) FROM new_ratings) % 5 AS INTEGER), 100, 1, 3.0"""
+
+SORT_JOIN_SESSION_SQL = "WITH" + SQL_PARSED_RATING_LINES + "," + SQL_PARSED_MOVIE_LINES + """
+SELECT r.userid, r.movieid, r.rating, m.movieid1, m.title, m.genre
+FROM new_ratings r JOIN new_movies m ON r.movieid = m.movieid1"""
+
+BUSINESS_SEARCH_SESSION_SQL = "WITH" + SQL_FLAT_BUSINESSES + """,
+businesses AS (SELECT * FROM flat_businesses),""" + SQL_DISTANCES + f"""
+SELECT 'city' AS report, {CITY_REPORT_LINE} AS value FROM businesses WHERE regexp_matches(city, 'marlow', 'i')
+UNION ALL
+SELECT 'nearby', upper(replace(coalesce(name, ''), 'ß', 'SS')) FROM distances
+WHERE list_has_all(categories, ['Fashion', 'Food', 'Cafes']) AND miles <= 100"""

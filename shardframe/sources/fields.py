@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WHOLE_NUMBER = r"^[+-]?[0-9]+$"
-DECIMAL_NUMBER = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_NUMBER = r"^(?i)[+-]?(nan|inf|infinity)$"
+# Anchored with \A and \z: Java's $ would also match before a final line break.
+WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+DECIMAL_NUMBER = r"\A[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+SPECIAL_NUMBER = r"\A(?i)[+-]?(nan|inf|infinity)\z"
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
 
@@ -18,12 +19,12 @@ def strip_one_cr(line: Column) -> Column:
 
 def strip_blanks(value: Column) -> Column:
     """Remove spaces and tabs around a field."""
-    return F.regexp_replace(value, r"^[ \t]+|[ \t]+$", "")
+    return F.regexp_replace(value, r"\A[ \t]+|[ \t]+\z", "")
 
 
 def is_blank(line: Column) -> Column:
     """Empty or only spaces and tabs."""
-    return line.rlike(r"^[ \t]*$")
+    return line.rlike(r"\A[ \t]*\z")
 
 
 def field(parts: Column, index: int) -> Column:
