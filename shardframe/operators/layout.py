@@ -36,7 +36,7 @@ from shardframe.functions.partition import (
 )
 from shardframe.operators.ordering import read_in_order, storage_positions, write_in_order
 from shardframe.operators.storage import read_dataset
-from shardframe.session import new_run_dir, path_exists
+from shardframe.session import new_run_dir, path_exists, read_small_text, write_small_text
 
 PART = "part"
 RANGE_PREFIX = "RangeRatingsPart"
@@ -126,22 +126,20 @@ class Layout:
 
 
 def _meta_path(root: str) -> str:
-    return f"{root.rstrip('/')}/_layout"
+    return f"{root.rstrip('/')}/_layout/layout.json"
 
 
 def _write_meta(spark: SparkSession, root: str, meta: dict) -> None:
+    """Write the layout record once, after the data; inserts never change it."""
     record = {k: (json.dumps(v) if k == "schema" else v) for k, v in meta.items()}
-    spark.createDataFrame([(json.dumps(record),)], "value STRING").coalesce(1).write.mode("errorifexists").text(
-        _meta_path(root)
-    )
+    write_small_text(spark, _meta_path(root), json.dumps(record))
 
 
 def open_layout(spark: SparkSession, root: str) -> Layout:
     """Open the layout stored at ``root``."""
-    rows = spark.read.text(_meta_path(root)).collect()
-    if len(rows) != 1:
-        raise ValueError(f"{root} has no single layout record")
-    meta = json.loads(rows[0].value)
+    if not path_exists(spark, _meta_path(root)):
+        raise ValueError(f"{root} holds no layout record")
+    meta = json.loads(read_small_text(spark, _meta_path(root)))
     return Layout(
         spark=spark,
         root=root,

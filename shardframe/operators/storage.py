@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from shardframe.session import path_exists
 
 APPENDS = "_appends"
-COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING, rows BIGINT"
+COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
 
 
 def appends_data_path(root: str) -> str:

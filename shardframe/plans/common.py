@@ -18,8 +18,20 @@ HALF_STEPS = tuple(i / 2 for i in range(11))
 LAYOUT_NAMES = ("range", "round_robin")
 
 
-def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer splits than the session's parallelism over that many tasks.
+
+    A large table arrives in many splits and is left alone (no shuffle); a small
+    table stored as one row group would otherwise keep every later step in one task.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
+    """Read input table ``name``; ``spread_out=True`` spreads a single-split input for heavy per-row work."""
+    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if spread_out else df
 
 
 def load_order() -> list[Column]:
@@ -59,7 +71,7 @@ def valid_new_ratings(spark: SparkSession, tables_dir: str, keep: tuple[str, ...
     """Valid rating_lines rows as ``(*keep, userid, movieid, rating)``."""
     from shardframe.sources.ratings import parse_rating_lines
 
-    return parse_rating_lines(table(spark, tables_dir, "rating_lines"), keep=keep)
+    return parse_rating_lines(table(spark, tables_dir, "rating_lines", spread_out=True), keep=keep)
 
 
 # DuckDB statements of the jobs' results, over views named like the input tables.

@@ -125,7 +125,7 @@ def approx_time_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tagged_equijoin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every R line paired with every S line of an equal numeric key."""
-    parsed = parse_tagged_lines(table(spark, tables_dir, "tagged_lines"))
+    parsed = parse_tagged_lines(table(spark, tables_dir, "tagged_lines", spread_out=True))
     return tagged_join(parsed, "R", "S")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Anchored with \A and \z: Java's $ would also match before a final line break.
@@ -44,3 +44,14 @@ def decimal_number(value: Column) -> Column:
     """The field as a double when it is a decimal number or NaN/Infinity, else null."""
     ok = value.rlike(DECIMAL_NUMBER) | value.rlike(SPECIAL_NUMBER)
     return F.when(ok, value.try_cast("double"))
+
+
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` unchanged, but with its columns produced by a generator.
+
+    A later filter on a derived column (such as a parse's ``reason``) would otherwise
+    be pushed down into the scan with every expression behind it inlined, so each
+    line would be split and trimmed once per reference. Filters cannot be pushed
+    below a generator's output, so the expressions run once per row.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))

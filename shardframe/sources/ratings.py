@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.sources.fields import decimal_number, field, is_blank, strip_one_cr, whole_number
+from shardframe.sources.fields import computed_once, decimal_number, field, is_blank, strip_one_cr, whole_number
 
 RATING_COLUMNS = ("userid", "movieid", "rating")
 REJECT_REASONS = ("field_count", "userid", "movieid", "rating", "timestamp")
@@ -23,29 +23,36 @@ def classify_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
 
     ``reason`` is null for a valid line, ``blank`` for a skipped line, or the first
     failing check: ``field_count``, ``userid``, ``movieid``, ``rating``, ``timestamp``.
+    Each step is its own projection, so a line is split and trimmed once.
     """
-    text = strip_one_cr(F.col(line_col))
-    parts = F.split(text, "::", -1)
-    uid = whole_number(field(parts, 0))
-    mid = whole_number(field(parts, 1))
-    rating = decimal_number(field(parts, 2))
-    ts = whole_number(field(parts, 3), None, None)
-    reason = (
-        F.when(is_blank(text), F.lit("blank"))
-        .when(F.size(parts) != 4, F.lit("field_count"))
-        .when(uid.isNull(), F.lit("userid"))
-        .when(mid.isNull(), F.lit("movieid"))
-        .when(rating.isNull(), F.lit("rating"))
-        .when(ts.isNull(), F.lit("timestamp"))
+    text = lines.select("*", strip_one_cr(F.col(line_col)).alias("_text"))
+    split = text.select("*", F.split("_text", "::", -1).alias("_parts"))
+    fields = split.select(
+        "*", F.size("_parts").alias("_nf"), *[field(F.col("_parts"), i).alias(f"_f{i}") for i in range(4)]
     )
-    return lines.select(
+    values = fields.select(
         "*",
-        uid.cast("int").alias("userid"),
-        mid.cast("int").alias("movieid"),
-        rating.alias("rating"),
-        ts.alias("ts"),
-        reason.alias("reason"),
+        whole_number(F.col("_f0")).alias("_uid"),
+        whole_number(F.col("_f1")).alias("_mid"),
+        decimal_number(F.col("_f2")).alias("_rating"),
+        whole_number(F.col("_f3"), None, None).alias("_ts"),
     )
+    reason = (
+        F.when(is_blank(F.col("_text")), F.lit("blank"))
+        .when(F.col("_nf") != 4, F.lit("field_count"))
+        .when(F.col("_uid").isNull(), F.lit("userid"))
+        .when(F.col("_mid").isNull(), F.lit("movieid"))
+        .when(F.col("_rating").isNull(), F.lit("rating"))
+        .when(F.col("_ts").isNull(), F.lit("timestamp"))
+    )
+    return computed_once(values.select(
+        *lines.columns,
+        F.col("_uid").cast("int").alias("userid"),
+        F.col("_mid").cast("int").alias("movieid"),
+        F.col("_rating").alias("rating"),
+        F.col("_ts").alias("ts"),
+        reason.alias("reason"),
+    ))
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:

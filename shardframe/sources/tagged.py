@@ -10,20 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.sources.fields import is_blank
+from shardframe.sources.fields import computed_once, is_blank
 
 
 def classify_tagged_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``tag``, ``key`` and ``reason`` (null when usable, else ``blank``, ``field_count`` or ``key``)."""
-    text = F.col(line_col)
-    parts = F.split(text, ", ", -1)
-    key = F.trim(F.get(parts, 1)).try_cast("double")
+    split = lines.select("*", F.split(F.col(line_col), ", ", -1).alias("_parts"))
+    keyed = split.select(
+        "*", F.get("_parts", 0).alias("_tag"), F.trim(F.get("_parts", 1)).try_cast("double").alias("_key")
+    )
     reason = (
-        F.when(is_blank(text), F.lit("blank"))
-        .when(F.size(parts) < 2, F.lit("field_count"))
-        .when(key.isNull(), F.lit("key"))
+        F.when(is_blank(F.col(line_col)), F.lit("blank"))
+        .when(F.size("_parts") < 2, F.lit("field_count"))
+        .when(F.col("_key").isNull(), F.lit("key"))
+    )
+    return computed_once(
+        keyed.select(*lines.columns, F.col("_tag").alias("tag"), F.col("_key").alias("key"), reason.alias("reason"))
     )
-    return lines.select("*", F.get(parts, 0).alias("tag"), key.alias("key"), reason.alias("reason"))
 
 
 def parse_tagged_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -11,13 +11,15 @@ deleted. One stream writes to a dataset at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.operators.storage import COMMIT_SCHEMA, appends_commit_path, appends_data_path, read_commits
+from shardframe.operators.storage import appends_commit_path, appends_data_path, read_commits
+from shardframe.session import write_small_text
 
 
 def is_committed(root: str, batch_id: int, spark) -> bool:
@@ -33,13 +35,9 @@ def append_batch(rows: DataFrame, root: str, batch_id: int, partition_by: Sequen
     attempt = uuid.uuid4().hex
     tagged = rows.withColumn("attempt", F.lit(attempt)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     tagged.write.mode("append").partitionBy("batch_id", *partition_by).parquet(appends_data_path(root))
-    written = (
-        spark.read.parquet(appends_data_path(root))
-        .where((F.col("batch_id") == batch_id) & (F.col("attempt") == attempt))
-        .count()
-    )
-    commit = spark.createDataFrame([(batch_id, attempt, written)], COMMIT_SCHEMA)
-    commit.coalesce(1).write.mode("append").json(appends_commit_path(root))
+    # The commit record is written only after the data files are in place.
+    record = json.dumps({"batch_id": batch_id, "attempt": attempt})
+    write_small_text(spark, f"{appends_commit_path(root)}/batch-{batch_id}-{attempt}.json", record)
     return True
 
 
@@ -47,8 +45,7 @@ def exactly_once(root: str, prepare: Callable[[DataFrame, int], DataFrame], part
     """A ``foreachBatch`` function that appends ``prepare(batch, batch_id)`` to ``root`` exactly once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if is_committed(root, batch_id, batch.sparkSession):
-            return
-        append_batch(prepare(batch, batch_id), root, batch_id, partition_by)
+        if not is_committed(root, batch_id, batch.sparkSession):
+            append_batch(prepare(batch, batch_id), root, batch_id, partition_by)
 
     return run
