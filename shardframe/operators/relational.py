@@ -8,7 +8,6 @@ equal-width buckets of the original design are kept as their own operator
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -10,7 +10,6 @@ that was written twice, or half written before a crash, is never counted twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shardframe.session import path_exists

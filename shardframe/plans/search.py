@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shardframe.functions.predicates import contains_all, matches_ignoring_case
 from shardframe.operators.search import (

@@ -24,10 +24,21 @@ def test_parallel_sort_laws(spark, small_dir):
     assert sorted(map(repr, (tuple(r)[1:] for r in out))) == sorted(map(repr, map(tuple, src.collect())))
 
 
+def _py2_value(v) -> str:
+    return "None" if v is None else repr(v)
+
+
 def test_sort_export_laws(spark, small_dir):
     out = relational.parallel_sort_export(spark, small_dir).orderBy("position").collect()
-    assert all(r.line.endswith(",") for r in out)
-    assert len(out) == table(spark, small_dir, "movie_ratings").count()
+    src = table(spark, small_dir, "movie_ratings").select("userid", "movieid", "rating").collect()
+    expected = sorted("".join(_py2_value(v) + "," for v in r) for r in src)
+    assert sorted(r.line for r in out) == expected
+    ratings = [r.line.split(",")[2] for r in out]
+
+    def rank(text):
+        return (2, 0) if text == "None" else (1, 0) if text == "nan" else (0, float(text))
+
+    assert [rank(t) for t in ratings] == sorted(rank(t) for t in ratings)
 
 
 def test_sorted_join_laws(spark, small_dir):
@@ -62,11 +73,18 @@ def test_time_cuts(spark, small_dir):
         assert abs(sum(1 for t in ts if t <= v) - c * n / 5) <= 0.01 * n
 
 
-def test_storage_order_round_robin_is_balanced(spark, small_dir):
+def test_storage_order_round_robin_matches_file_order(spark, small_dir):
+    import os
+    from collections import Counter
+
+    import pyarrow.parquet as pq
+
     from shardframe.plans.layouts import round_robin_storage_order
 
-    sizes = [r["count"] for r in round_robin_storage_order(spark, small_dir).groupBy("part").count().collect()]
-    assert len(sizes) == 5 and max(sizes) - min(sizes) <= 1
+    rows = pq.read_table(os.path.join(small_dir, "movie_ratings.parquet"), columns=["userid", "movieid", "rating"]).to_pylist()
+    want = Counter((k % 5, r["userid"], r["movieid"], repr(r["rating"])) for k, r in enumerate(rows))
+    got = Counter((r.part, r.userid, r.movieid, repr(r.rating)) for r in round_robin_storage_order(spark, small_dir).collect())
+    assert got == want
 
 
 def test_table_text_export(spark, small_dir):

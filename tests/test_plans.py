@@ -39,8 +39,5 @@ def test_radius_band_reaches_the_scan(spark, small_dir):
 
 
 def test_no_single_partition_exchange_in_sort(spark, small_dir):
-    from shardframe.operators.ordering import write_in_order
-
     df = table(spark, small_dir, "movie_ratings").withColumn("_t", F.monotonically_increasing_id()).orderBy("rating", "_t")
     assert "SinglePartition" not in _plan(df)
-    del write_in_order

@@ -70,10 +70,18 @@ def test_sort_positions_and_file_order(spark):
 
 
 def test_hot_sort_key_spreads_over_files(spark):
-    run = new_run_dir(spark, "hot_sort")
-    df = spark.range(20000).select(F.lit(4.0).alias("k"), "id").repartition(8)
-    sort_table(df, "k", f"{run}/sorted")
-    assert len(spark.read.parquet(f"{run}/sorted").inputFiles()) > 1
+    # Every row has the same key; without the tie-breaker one sort partition would hold them all.
+    # Adaptive coalescing is switched off here so the sort's own partitioning is visible.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        run = new_run_dir(spark, "hot_sort")
+        df = spark.range(20000).select(F.lit(4.0).alias("k"), "id").repartition(8)
+        sort_table(df, "k", f"{run}/sorted")
+        assert len(spark.read.parquet(f"{run}/sorted").inputFiles()) > 1
+    finally:
+        spark.conf.set(key, before)
 
 
 def test_bounds(spark):
