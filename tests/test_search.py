@@ -66,7 +66,9 @@ def test_date_line_and_pole(spark):
     df = spark.createDataFrame([(n, lon, lat) for n, lon, lat in rows], "name STRING, longitude DOUBLE, latitude DOUBLE")
     near = {r.name for r in within_radius(df, -16.8, 179.99, 2.0).collect()}
     assert near == {"east", "west"}
-    assert {r.name for r in within_radius(df, 89.99, 180.0, 1.0).collect()} == {"pole"}
+    # Across the pole the two points are 0.02 degrees apart: about 1.38 miles.
+    assert {r.name for r in within_radius(df, 89.99, 180.0, 1.5).collect()} == {"pole"}
+    assert within_radius(df, 89.99, 180.0, 1.3).count() == 0
 
 
 def test_radius_prefilter_never_drops_a_match(spark):
