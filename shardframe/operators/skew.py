@@ -2,7 +2,7 @@
 
 One key may hold a large share of one side (a hot movie, a hot tagged key). In a
 plain shuffle join all of its rows meet in one task. Here the hot keys are found
-first with a pre-aggregated count per key; their number is bounded by
+first from a sample with a pre-aggregated count per key; their number is bounded by
 ``1 / min_share``, so that small table is broadcast to both sides. Rows of the big
 side with a hot key are spread over ``salts`` sub-keys; rows of the other side with
 a hot key are copied once per sub-key. Every pair still meets exactly once.
@@ -18,15 +18,27 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], min_share: float = 0.01, min_rows: int = 100_000) -> DataFrame:
-    """Key values holding at least ``min_share`` of the rows and at least ``min_rows`` rows.
+def hot_keys(
+    df: DataFrame,
+    keys: Sequence[str],
+    min_share: float = 0.01,
+    min_rows: int = 100_000,
+    fraction: float = 0.01,
+    seed: int = 7,
+) -> DataFrame:
+    """The most frequent key values, estimated from a sample, that hold at least ``min_rows`` rows.
 
-    At most ``1 / min_share`` rows come back, so the result may be broadcast.
+    One pass over a ``fraction`` sample with a pre-aggregated count per key; at most
+    ``1 / min_share`` keys are kept, so the result may be broadcast. The list is
+    collected once, so both sides of a join see the same hot keys. Salting never
+    changes a join's result, so an estimate is enough.
     """
-    total = df.count()
-    threshold = max(min_rows, int(total * min_share))
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= threshold).select(*keys)
+    sample = df.sample(fraction=fraction, seed=seed) if fraction < 1.0 else df
+    floor = max(1, int(min_rows * min(fraction, 1.0)))
+    counts = sample.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") >= floor)
+    top = counts.orderBy(F.desc("_rows")).limit(max(1, int(1 / min_share))).select(*keys).collect()
+    schema = df.select(*keys).schema
+    return df.sparkSession.createDataFrame([tuple(r) for r in top], schema)
 
 
 def salted_inner_join(
@@ -37,12 +49,13 @@ def salted_inner_join(
     salts: int = 16,
     min_share: float = 0.01,
     min_rows: int = 100_000,
+    fraction: float = 0.01,
 ) -> DataFrame:
     """Inner equi-join of ``small_side`` and ``big_side`` with hot keys of ``big_side`` salted.
 
     Key columns must not share names across sides. Output: all columns of both sides.
     """
-    hot = hot_keys(big_side, big_keys, min_share, min_rows).withColumn("_hot", F.lit(True))
+    hot = hot_keys(big_side, big_keys, min_share, min_rows, fraction).withColumn("_hot", F.lit(True))
     hot_big = F.broadcast(hot)
     hot_small = F.broadcast(hot.select(*[F.col(b).alias(s) for b, s in zip(big_keys, small_keys)], "_hot"))
     big = big_side.join(hot_big, list(big_keys), "left").withColumn(

@@ -36,7 +36,7 @@ def test_salting_keeps_every_pair(spark):
     # Made-up skewed relation: key 0 holds most of the big side.
     big = spark.createDataFrame([(0 if i % 10 else i, i) for i in range(2000)], "bk INT, v INT")
     small = spark.createDataFrame([(0, "a"), (0, "b"), (10, "c"), (20, "d")], "sk INT, w STRING")
-    salted = salted_inner_join(small, big, ["sk"], ["bk"], salts=8, min_share=0.01, min_rows=1)
+    salted = salted_inner_join(small, big, ["sk"], ["bk"], salts=8, min_share=0.01, min_rows=1, fraction=0.5)
     plain = small.join(big, small.sk == big.bk)
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*small.columns, *big.columns).collect()))
 
