@@ -135,6 +135,11 @@ def _write_meta(spark: SparkSession, root: str, meta: dict) -> None:
     write_small_text(spark, _meta_path(root), json.dumps(record))
 
 
+def layout_record(spark: SparkSession, root: str) -> dict:
+    """The layout record as written: scheme, n, key, domain and bounds or cursor, prefix, schema."""
+    return json.loads(read_small_text(spark, _meta_path(root)))
+
+
 def open_layout(spark: SparkSession, root: str) -> Layout:
     """Open the layout stored at ``root``."""
     if not path_exists(spark, _meta_path(root)):
@@ -197,7 +202,11 @@ def write_range_layout(
         )
     out = out.withColumn(PART, F.col(PART).cast("int"))
     out.write.mode(write_mode).partitionBy(PART).parquet(root)
-    meta = dict(scheme="range", n=n, key=key, lo=float(lo), hi=float(hi), prefix=prefix, schema=_stored_schema(df).jsonValue())
+    bounds = [[i, b_lo, b_hi] for i, b_lo, b_hi in range_fragment_bounds(n, lo, hi)]
+    meta = dict(
+        scheme="range", n=n, key=key, lo=float(lo), hi=float(hi), bounds=bounds, prefix=prefix,
+        schema=_stored_schema(df).jsonValue(),
+    )
     _write_meta(spark, root, meta)
     return open_layout(spark, root)
 
@@ -234,7 +243,11 @@ def write_round_robin_layout(
     positioned = round_robin_positions(df, order_by, "_rr_pos")
     out = positioned.select(*columns, F.pmod(F.col("_rr_pos"), F.lit(n)).cast("int").alias(PART))
     out.write.mode(write_mode).partitionBy(PART).parquet(root)
-    meta = dict(scheme="round_robin", n=n, prefix=prefix, schema=_stored_schema(df.select(*columns)).jsonValue())
+    # The cursor as written; later inserts leave the record alone and derive it from the data.
+    rows = spark.read.schema(_stored_schema(df.select(*columns))).parquet(root).count()
+    meta = dict(
+        scheme="round_robin", n=n, cursor=rows % n, prefix=prefix, schema=_stored_schema(df.select(*columns)).jsonValue()
+    )
     _write_meta(spark, root, meta)
     return open_layout(spark, root)
 

@@ -73,6 +73,18 @@ def test_metadata(ratings, run):
     assert tuple(rr.cursor().first()) == (5, 0)
 
 
+def test_layout_records(spark, ratings, run):
+    from shardframe.operators.layout import layout_record
+
+    write_range_layout(ratings, f"{run}/range", 5)
+    rec = layout_record(spark, f"{run}/range")
+    assert rec["scheme"] == "range" and rec["n"] == 5 and (rec["lo"], rec["hi"]) == (0.0, 5.0)
+    assert rec["bounds"] == [[i, float(i), float(i + 1)] for i in range(5)] and "part" in rec["schema"]
+    write_round_robin_layout(ratings.limit(13), f"{run}/rr", 5, ["movieid"])
+    rec = layout_record(spark, f"{run}/rr")
+    assert rec["scheme"] == "round_robin" and rec["n"] == 5 and rec["cursor"] == 3
+
+
 def test_round_robin_inserts_continue_the_cursor(spark, ratings, run):
     rr = write_round_robin_layout(ratings, f"{run}/rr", 5, ["movieid"])
     parts = []
