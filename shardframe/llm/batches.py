@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardframe.llm.words import text_bytes
@@ -59,6 +59,30 @@ def paired_parts(members: DataFrame, key: str, limit: int) -> DataFrame:
     return each.withColumn("low", F.least("_own", "_other")).withColumn("high", F.greatest("_own", "_other")).drop("_total", "_rows", "_parts", "_own", "_other")
 
 
+class IdFilter:
+    """Which ids a column may hold: never wrong about a held one, and of a fixed size."""
+
+    def __init__(self, ids: DataFrame, bits: int = 22) -> None:
+        column = ids.columns[0]
+        self.cells = F.lit(1 << bits)
+        cell = F.pmod(F.xxhash64(column), self.cells)
+        words = ids.select(cell.alias("c")).groupBy(F.shiftright("c", 5).alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(c & 31 as int))")).alias("set"))
+        table = np.zeros(1 << (bits - 5), np.int64)
+        for w, bits_set in words.collect():
+            table[w] = bits_set
+        self.sent = ids.sparkSession.sparkContext.broadcast(table)
+
+    def cell(self, column: str) -> Column:
+        """What :func:`held` looks up, computed by Spark beside the id."""
+        return F.pmod(F.xxhash64(column), self.cells)
+
+
+def held(table: np.ndarray, cells: pa.Array) -> pa.Array:
+    """A mask of the rows whose id may be in the filter's table."""
+    c = cells.to_numpy()
+    return pa.array((table[c >> 5] >> (c & 31)) & 1 == 1)
+
+
 def hashed_counts(texts: DataFrame, items: Callable[[pa.Array], np.ndarray], bits: int) -> np.ndarray:
     """How often the hashes that ``items`` finds in the first column fall into each of 2^bits cells.
 

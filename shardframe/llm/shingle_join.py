@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shardframe.llm.batches import hashed_counts, lists, paired_parts, slices, stored
+from shardframe.llm.batches import IdFilter, hashed_counts, held, lists, paired_parts, slices, stored
 from shardframe.llm.components import components
 from shardframe.llm.words import runs, words_of
 
@@ -112,6 +112,16 @@ class Family:
                     self.index(left)
 
 
+def _largest(families: DataFrame) -> DataFrame:
+    """``families`` (hub, id, size) without those that lie within one an earlier hub stands for."""
+    outer = families.filter("hub <> id").groupBy(F.col("id").alias("hub")).agg(F.min("hub").alias("outer"))
+    inner = families.join(outer, "hub")
+    covering = families.select(F.col("hub").alias("outer"), "id")
+    common = inner.join(covering, ["outer", "id"]).groupBy("hub").agg(F.count("*").alias("common"))
+    within = inner.groupBy("hub").agg(F.count("*").alias("all")).join(common, "hub").filter(F.col("all") == F.col("common"))
+    return families.join(within.select("hub"), "hub", "left_anti")
+
+
 def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Documents linked by a Jaccard similarity of at least ``percent``: doc_id, n_shingles, component_id.
 
@@ -146,21 +156,26 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
 
     read = stored(texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(rarest, "doc_id long, n_shingles long, set long, rarest array<long>"), "shingles")
     classes = read.filter("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("rarest").alias("rarest"))
-    lists_ = classes.filter("id is not null").select("id", F.col("n_shingles").alias("size"), F.explode("rarest").alias("shingle"))
-    # In a list sorted by size, a member needs a neighbour of like size; the first stands for the list.
+    lists_ = classes.filter("id is not null").select("id", F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("place", "shingle"))
+    # Of two similar sets the smaller has a common shingle even earlier in its order. So in a list
+    # sorted by size a member needs a partner of like size, and the smaller one must be early.
     by_size = Window.partitionBy("shingle").orderBy("size", "id")
-    near = (F.lag("size").over(by_size) * 100 >= F.col("size") * percent) | (F.lead("size").over(by_size) * percent <= F.col("size") * 100)
-    members = lists_.withColumn("hub", F.first("id").over(by_size)).withColumn("near", near).filter("near").select("hub", "id", "size").distinct()
-    families = stored(members, "families")
+    early = F.col("place") <= F.col("size") - F.ceil(F.col("size") * (2 * percent) / (100 + percent))
+    smaller = F.last(F.when(early, F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    near = F.coalesce(smaller * 100 >= F.col("size") * percent, F.lit(False)) | (early & F.coalesce(F.lead("size").over(by_size) * percent <= F.col("size") * 100, F.lit(False)))
+    rows = lists_.withColumn("near", near).filter("near").withColumn("hub", F.first("id").over(by_size))
+    families = stored(_largest(stored(rows.select("hub", "id", "size").distinct(), "families")), "families")
     groups = paired_parts(families, "id", GROUP_SHINGLES).select("hub", "id", "low", "high")
+    wanted = IdFilter(families.select("id"))
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            sets = shingle_sets(part.column(1), words)
-            yield pa.RecordBatch.from_arrays([part.column(0), lists(np.concatenate(sets).view(np.int64), map(len, sets))], ["id", "shingles"])
+        for batch in batches:
+            for part in slices([batch.filter(held(wanted_table.value, batch.column(2)))]):
+                sets = shingle_sets(part.column(1), words)
+                yield pa.RecordBatch.from_arrays([part.column(0), lists(np.concatenate(sets).view(np.int64), map(len, sets))], ["id", "shingles"])
 
-    wanted = families.select(F.col("id").alias("doc_id")).distinct()
-    sets = texts.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi").mapInArrow(sets_of, "id long, shingles array<long>")
+    wanted_table = wanted.sent
+    sets = texts.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text", wanted.cell("doc_id").alias("cell")).mapInArrow(sets_of, "id long, shingles array<long>")
 
     def search(group: pa.Table) -> pa.Table:
         ids, held = group["id"].to_numpy(), group["shingles"].combine_chunks()
