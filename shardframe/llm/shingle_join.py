@@ -38,6 +38,17 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
+def packed(shingles: np.ndarray) -> bytes:
+    """Six bytes of each hash: in a family they confuse two shingles less than once in a billion pairs."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), np.uint8)
+    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").reshape(-1)
+
+
 def least_overlap(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:
     """The smallest common size c with 100 c >= percent * (a + b - c)."""
     return -(-percent * (a + b) // (100 + percent))
@@ -157,12 +168,13 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     read = stored(texts.select(F.col("doc_id").cast("long"), "text").mapInArrow(rarest, "doc_id long, n_shingles long, set long, rarest array<long>"), "shingles")
     classes = read.filter("n_shingles > 0").groupBy("set", "n_shingles").agg(F.min("doc_id").alias("id"), F.first("rarest").alias("rarest"))
     lists_ = classes.filter("id is not null").select("id", F.col("n_shingles").alias("size"), F.posexplode("rarest").alias("place", "shingle"))
-    # Of two similar sets the smaller has a common shingle even earlier in its order. So in a list
-    # sorted by size a member needs a partner of like size, and the smaller one must be early.
+    # At a common shingle at most size - place shingles are left to share, which limits how large a
+    # partner can be. Of two similar sets the smaller has a common shingle that allows the larger.
+    # So in a list sorted by size, a member needs one before it that allows it, or allows the next.
     by_size = Window.partitionBy("shingle").orderBy("size", "id")
-    early = F.col("place") <= F.col("size") - F.ceil(F.col("size") * (2 * percent) / (100 + percent))
-    smaller = F.last(F.when(early, F.col("size")), ignorenulls=True).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
-    near = F.coalesce(smaller * 100 >= F.col("size") * percent, F.lit(False)) | (early & F.coalesce(F.lead("size").over(by_size) * percent <= F.col("size") * 100, F.lit(False)))
+    allowed = F.floor((F.col("size") - F.col("place")) * (100 + percent) / percent) - F.col("size")
+    reach = F.max(allowed).over(by_size.rowsBetween(Window.unboundedPreceding, -1))
+    near = F.coalesce(reach >= F.col("size"), F.lit(False)) | F.coalesce(F.lead("size").over(by_size) <= allowed, F.lit(False))
     rows = lists_.withColumn("near", near).filter("near").withColumn("hub", F.first("id").over(by_size))
     families = stored(_largest(stored(rows.select("hub", "id", "size").distinct(), "families")), "families")
     groups = paired_parts(families, "id", GROUP_SHINGLES).select("hub", "id", "low", "high")
@@ -172,15 +184,14 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
         for batch in batches:
             for part in slices([batch.filter(held(wanted_table.value, batch.column(2)))]):
                 sets = shingle_sets(part.column(1), words)
-                yield pa.RecordBatch.from_arrays([part.column(0), lists(np.concatenate(sets).view(np.int64), map(len, sets))], ["id", "shingles"])
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(packed, sets), pa.binary())], ["id", "shingles"])
 
     wanted_table = wanted.sent
-    sets = texts.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text", wanted.cell("doc_id").alias("cell")).mapInArrow(sets_of, "id long, shingles array<long>")
+    sets = texts.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text", wanted.cell("doc_id").alias("cell")).mapInArrow(sets_of, "id long, shingles binary")
 
     def search(group: pa.Table) -> pa.Table:
-        ids, held = group["id"].to_numpy(), group["shingles"].combine_chunks()
-        flat, ends = held.flatten().to_numpy(), np.cumsum(held.value_lengths().to_numpy())
-        found = list(Family(np.split(flat, ends[:-1]), percent).links()) if len(ids) > 1 else []
+        ids, sets = group["id"].to_numpy(), [unpacked(x) for x in group["shingles"].to_pylist()]
+        found = list(Family(sets, percent).links()) if len(ids) > 1 else []
         a, b = (ids[[link[side] for link in found]] if found else np.zeros(0, np.int64) for side in (0, 1))
         return pa.table({"a": a, "b": b})
 
