@@ -2,11 +2,14 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure. Each run of a batch
 writes its rows under ``<root>/_appends/data/batch_id=<id>/`` tagged with a fresh
-attempt id, then records ``(batch_id, attempt, rows)`` under
-``<root>/_appends/commits/``. Readers (:func:`shardframe.operators.storage.read_dataset`)
-keep only rows of committed attempts. A batch that already has a commit is skipped,
-and rows of an attempt that died before committing stay invisible. Nothing is
-deleted. One stream writes to a dataset at a time.
+attempt id, then records ``(batch_id, attempt)`` in the one commit file of the stream
+and batch under ``<root>/_appends/commits/``. A batch that already has its file is
+skipped, and rows of an attempt that died before committing stay invisible. Nothing is
+deleted. Batch numbers start anew with every checkpoint, so each checkpoint holds a
+stream id of its own (:func:`stream_id`), and any number of streams may feed a dataset.
+
+Appended rows lie in a hidden folder: read such a dataset with
+:func:`shardframe.operators.storage.read_dataset`, not with a plain Parquet reader.
 """
 
 from __future__ import annotations
@@ -15,37 +18,44 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardframe.operators.storage import appends_commit_path, appends_data_path, read_commits
-from shardframe.session import write_small_text
+from shardframe.operators.storage import appends_commit_path, appends_data_path
+from shardframe.session import path_exists, read_small_text, write_small_text
 
 
-def is_committed(root: str, batch_id: int, spark) -> bool:
-    commits = read_commits(spark, root)
-    return commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of the stream that a checkpoint belongs to, made on first use and kept with it."""
+    path = f"{checkpoint.rstrip('/')}/append-stream-id"
+    if not path_exists(spark, path):
+        write_small_text(spark, path, uuid.uuid4().hex)
+    return read_small_text(spark, path)
 
 
-def append_batch(rows: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
+def _commit_file(root: str, stream: str, batch_id: int) -> str:
+    return f"{appends_commit_path(root)}/{stream}-{batch_id}.json"
+
+
+def append_batch(rows: DataFrame, root: str, stream: str, batch_id: int, partition_by: Sequence[str] = ()) -> bool:
     """Append one micro-batch's rows to ``root`` once; returns False if it was already committed."""
     spark = rows.sparkSession
-    if is_committed(root, batch_id, spark):
+    if path_exists(spark, _commit_file(root, stream, batch_id)):
         return False
     attempt = uuid.uuid4().hex
     tagged = rows.withColumn("attempt", F.lit(attempt)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     tagged.write.mode("append").partitionBy("batch_id", *partition_by).parquet(appends_data_path(root))
     # The commit record is written only after the data files are in place.
     record = json.dumps({"batch_id": batch_id, "attempt": attempt})
-    write_small_text(spark, f"{appends_commit_path(root)}/batch-{batch_id}-{attempt}.json", record)
+    write_small_text(spark, _commit_file(root, stream, batch_id), record)
     return True
 
 
-def exactly_once(root: str, prepare: Callable[[DataFrame, int], DataFrame], partition_by: Sequence[str] = ()):
+def exactly_once(root: str, stream: str, prepare: Callable[[DataFrame, int], DataFrame], partition_by: Sequence[str] = ()):
     """A ``foreachBatch`` function that appends ``prepare(batch, batch_id)`` to ``root`` exactly once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        if not is_committed(root, batch_id, batch.sparkSession):
-            append_batch(prepare(batch, batch_id), root, batch_id, partition_by)
+        if not path_exists(batch.sparkSession, _commit_file(root, stream, batch_id)):
+            append_batch(prepare(batch, batch_id), root, stream, batch_id, partition_by)
 
     return run

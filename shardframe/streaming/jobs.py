@@ -18,14 +18,16 @@ from shardframe.functions.predicates import matches_ignoring_case
 from shardframe.sources.businesses import flatten_business_records
 from shardframe.sources.ratings import parse_rating_lines
 from shardframe.sources.tagged import parse_tagged_lines
-from shardframe.streaming.batch_log import exactly_once
+from shardframe.streaming.batch_log import exactly_once, stream_id
 
 LINES_SCHEMA = "line_id BIGINT, line STRING"
 RECORDS_SCHEMA = "record_id BIGINT, payload STRING"
 
 
-def _source(spark: SparkSession, folder: str, schema: str, files_per_batch: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+def _source(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
+    """All files present are one batch, or batches of ``files_per_batch`` files in order of arrival."""
+    stream = spark.readStream.schema(schema)
+    return (stream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else stream).parquet(folder)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -36,11 +38,11 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def stream_rating_load(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Append the valid rating lines arriving in ``source`` to the ratings table at ``target``."""
     lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-    run = exactly_once(target, lambda batch, _: parse_rating_lines(batch))
+    run = exactly_once(target, stream_id(spark, checkpoint), lambda batch, _: parse_rating_lines(batch))
     _run(lines.writeStream.foreachBatch(run), checkpoint)
 
 
@@ -53,7 +55,7 @@ def read_ratings_table(spark: SparkSession, target: str) -> DataFrame:
 
 
 def stream_range_insert(
-    spark: SparkSession, source: str, layout_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, layout_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Route valid rating lines arriving in ``source`` into the range layout at ``layout_root``.
 
@@ -68,11 +70,11 @@ def stream_range_insert(
         return rows.withColumn(PART, layout.fragment_of(layout.key)).where(F.col(PART).isNotNull())
 
     lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-    _run(lines.writeStream.foreachBatch(exactly_once(layout_root, prepare, [PART])), checkpoint)
+    _run(lines.writeStream.foreachBatch(exactly_once(layout_root, stream_id(spark, checkpoint), prepare, [PART])), checkpoint)
 
 
 def stream_round_robin_insert(
-    spark: SparkSession, source: str, layout_root: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, layout_root: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
     """Deal valid rating lines arriving in ``source`` into the round-robin layout, in line order.
 
@@ -90,11 +92,11 @@ def stream_round_robin_insert(
         return round_robin_assign(current, rows, [F.col("line_id")], current.row_count())
 
     lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-    _run(lines.writeStream.foreachBatch(exactly_once(layout_root, prepare, [PART])), checkpoint)
+    _run(lines.writeStream.foreachBatch(exactly_once(layout_root, stream_id(spark, checkpoint), prepare, [PART])), checkpoint)
 
 
 def stream_city_search(
-    spark: SparkSession, source: str, output: str, checkpoint: str, pattern: str, files_per_batch: int = 1
+    spark: SparkSession, source: str, output: str, checkpoint: str, pattern: str, files_per_batch: int | None = None
 ) -> None:
     """Append businesses from arriving JSON payloads whose city matches ``pattern`` to ``output``."""
     records = _source(spark, source, RECORDS_SCHEMA, files_per_batch)
@@ -111,7 +113,7 @@ def stream_tagged_join(
     left_tag: str = "R",
     right_tag: str = "S",
     salts: int = 4,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Join left-tag and right-tag lines arriving in ``source`` on their numeric key, forever.
 

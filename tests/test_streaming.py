@@ -28,9 +28,9 @@ def test_replayed_batch_is_not_counted_twice(spark):
     root = f"{run}/t"
     spark.createDataFrame([(1,)], "v INT").write.parquet(root)
     rows = spark.createDataFrame([(2,), (3,)], "v INT")
-    assert append_batch(rows, root, 0)
-    assert not append_batch(rows, root, 0)
-    fn = exactly_once(root, lambda b, _: b)
+    assert append_batch(rows, root, "one", 0)
+    assert not append_batch(rows, root, "one", 0)
+    fn = exactly_once(root, "one", lambda b, _: b)
     fn(rows, 0)
     fn(rows, 1)
     schema = StructType([StructField("v", IntegerType())])
@@ -47,7 +47,7 @@ def test_uncommitted_attempt_stays_invisible(spark):
     spark.createDataFrame([(9, "dead", 0)], "v INT, attempt STRING, batch_id BIGINT").write.partitionBy("batch_id").parquet(
         appends_data_path(root)
     )
-    append_batch(spark.createDataFrame([(2,)], "v INT"), root, 0)
+    append_batch(spark.createDataFrame([(2,)], "v INT"), root, "one", 0)
     schema = StructType([StructField("v", IntegerType())])
     assert sorted(r.v for r in read_dataset(spark, root, schema).collect()) == [1, 2]
 
@@ -71,7 +71,7 @@ def test_round_robin_stream_matches_one_insert_across_restarts(spark):
     assert sum(sizes) == 24 and max(sizes) - min(sizes) <= 1
 
 
-def test_range_stream_and_city_stream(spark):
+def test_range_stream(spark):
     run = new_run_dir(spark, "range_stream")
     root = f"{run}/range"
     write_range_layout(spark.createDataFrame([(1, 1, 1.0)], SCHEMA), root, 5)
@@ -83,3 +83,28 @@ def test_range_stream_and_city_stream(spark):
     rows = open_layout(spark, root).scan()
     assert rows.count() == 23
     assert rows.where(F.col("part") != F.greatest(F.ceil("rating") - 1, F.lit(0))).count() == 0
+
+
+def test_two_streams_into_one_table_lose_nothing(spark):
+    run = new_run_dir(spark, "two_streams")
+    base = spark.createDataFrame([(1001, 1, 1.0)], SCHEMA)
+    base.write.parquet(f"{run}/t")
+    write_range_layout(base, f"{run}/range", 5)
+    write_round_robin_layout(base, f"{run}/rr", 5, ["userid"])
+    for k in range(2):
+        _land(spark, f"{run}/in{k}", 10 * k, 10)
+        jobs.stream_rating_load(spark, f"{run}/in{k}", f"{run}/t", f"{run}/t-checkpoint{k}")
+        jobs.stream_range_insert(spark, f"{run}/in{k}", f"{run}/range", f"{run}/range-checkpoint{k}")
+        jobs.stream_round_robin_insert(spark, f"{run}/in{k}", f"{run}/rr", f"{run}/rr-checkpoint{k}")
+    found = [jobs.read_ratings_table(spark, f"{run}/t"), *(open_layout(spark, f"{run}/{name}").scan() for name in ("range", "rr"))]
+    for rows in found:
+        assert sorted(r.userid for r in rows.collect()) == [*range(20), 1001]
+
+
+def test_city_stream(spark):
+    run = new_run_dir(spark, "city_stream")
+    # Made-up business documents.
+    rows = [(i, '{"BusinessRecords": [{"business_id": "b%d", "city": "%s"}]}' % (i, c)) for i, c in enumerate(["Marlow", "Other", "MARLOW"])]
+    spark.createDataFrame(rows, "record_id BIGINT, payload STRING").write.parquet(f"{run}/in")
+    jobs.stream_city_search(spark, f"{run}/in", f"{run}/out", f"{run}/checkpoint", "marlow")
+    assert sorted(r.business_id for r in spark.read.parquet(f"{run}/out").collect()) == ["b0", "b2"]
