@@ -16,82 +16,28 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _shortest_scientific(x: Column) -> tuple[Column, Column]:
-    """Shortest round-trip digits and decimal exponent of ``x`` (finite, non-zero or zero).
-
-    Starts from Java's ``Double.toString``. Java 17 can print one digit more than
-    needed when it uses 16 or more digits; then the 15- and 16-digit roundings are
-    tried and the first that reads back as ``x`` wins.
-    """
-    s = F.upper(x.cast("string"))
-    java_mantissa = F.regexp_extract(s, r"^-?([0-9.]+)", 1)
-    java_exp = F.coalesce(F.regexp_extract(s, r"E(-?[0-9]+)$", 1).try_cast("int"), F.lit(0))
-    int_part = F.regexp_extract(java_mantissa, r"^([0-9]*)", 1)
-    frac_part = F.regexp_extract(java_mantissa, r"\.([0-9]*)$", 1)
-    all_digits = F.concat(int_part, frac_part)
-    lead = F.length(F.regexp_extract(all_digits, r"^(0*)", 1))
-    significant = F.regexp_replace(F.substring(all_digits, 1, 400).substr(lead + 1, F.lit(400)), "0+$", "")
-    java_digits = F.when(significant == "", F.lit("0")).otherwise(significant)
-    # Decimal exponent of the first significant digit.
-    java_e = java_exp + F.length(int_part) - 1 - lead
-
-    def rounded(p: int) -> tuple[Column, Column, Column]:
-        text = F.format_string(f"%.{p - 1}e", F.abs(x))
-        digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"^([0-9.]+)e", 1), r"\.", ""), "0+$", "")
-        exp = F.regexp_extract(text, r"e([+-][0-9]+)$", 1).try_cast("int")
-        return F.abs(x) == text.try_cast("double"), digits, exp
-
-    # Subnormal doubles can be off by more than one digit; try every length for them.
-    subnormal = (F.abs(x) > 0) & (F.abs(x) < F.lit(2.2250738585072014e-308))
-    long_java = F.length(java_digits) >= 16
-    digits, exp = F.when(F.lit(False), F.lit(None)), F.when(F.lit(False), F.lit(None))
-    for p in range(1, 18):
-        ok, d, e = rounded(p)
-        digits, exp = digits.when(subnormal & ok, d), exp.when(subnormal & ok, e)
-    for p in (15, 16):
-        ok, d, e = rounded(p)
-        digits, exp = digits.when(long_java & ok, d), exp.when(long_java & ok, e)
-    return digits.otherwise(java_digits), exp.otherwise(java_e)
-
-
 def python_float_text(value: str | Column, nan: str = "nan", inf: str = "inf") -> Column:
-    """Python's ``repr`` of a double: a fractional part always shown, ``nan`` and ``inf`` spelt out.
+    """A double as Python prints it: a fractional part always shown, ``nan`` and ``inf`` spelt out.
 
-    Python prints the shortest digits that read back as the same double, in fixed
-    notation for decimal exponents -4 to 15 (``0.0001``, ``10000000.0``) and as
-    ``1e+16`` / ``1.5e-05`` beyond. Null stays null.
+    Decimal exponents from -4 to 15 are written out (``0.0001``, ``10000000.0``), others as
+    ``1e+16`` or ``1.5e-05``. The digits are those of Spark's own cast, so they read back as the
+    same double. Null stays null.
     """
-    x = _col(value)
-    digits, exp = _shortest_scientific(x)
-    sign = F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    ndig = F.length(digits)
-    fixed_small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
-    fixed_int = F.concat(sign, digits, F.repeat(F.lit("0"), exp + 1 - ndig), F.lit(".0"))
-    fixed_frac = F.concat(sign, digits.substr(F.lit(1), exp + 1), F.lit("."), digits.substr(exp + 2, F.lit(400)))
-    mant_sci = F.when(ndig == 1, digits).otherwise(
-        F.concat(digits.substr(F.lit(1), F.lit(1)), F.lit("."), digits.substr(F.lit(2), F.lit(400)))
-    )
-    exp_text = F.abs(exp).cast("string")
-    sci = F.concat(
-        sign,
-        mant_sci,
-        F.lit("e"),
-        F.when(exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(exp) >= 10, exp_text).otherwise(F.concat(F.lit("0"), exp_text)),
-    )
-    text = (
-        F.when(x == 0, F.concat(sign, F.lit("0.0")))
-        .when(exp < -4, sci)
-        .when(exp < 0, fixed_small)
-        .when(exp >= 16, sci)
-        .when(ndig <= exp + 1, fixed_int)
-        .otherwise(fixed_frac)
-    )
+    text = _col(value).cast("double").cast("string")
+    parts = F.split(text, "E")
+    digits = F.regexp_replace(F.regexp_replace(parts[0], r"\.0$", ""), "[-.]", "")
+    exp = parts[1].try_cast("int")
+    size = F.length(digits)
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    rest = digits.substr(F.lit(2), size)
+    power = F.format_string("e%s%02d", F.when(exp < 0, "-").otherwise("+"), F.abs(exp))
+    scientific = F.concat(F.left(digits, F.lit(1)), F.when(size > 1, F.concat(F.lit("."), rest)).otherwise(""), power)
+    whole = F.concat(F.left(F.rpad(digits, 16, "0"), exp + 1), F.lit("."), F.when(size > exp + 1, digits.substr(exp + 2, size)).otherwise("0"))
+    moved = F.when(exp == -4, F.concat(F.lit("0.000"), digits)).when(exp.between(0, 15), whole).otherwise(scientific)
     return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit(nan))
-        .when(x == float("inf"), F.lit(inf))
-        .when(x == float("-inf"), F.lit("-" + inf))
+        F.when(text == "NaN", nan)
+        .when(text.endswith("Infinity"), F.concat(sign, F.lit(inf)))
+        .when(text.contains("E"), F.concat(sign, moved))
         .otherwise(text)
     )
 

@@ -46,6 +46,16 @@ def decimal_number(value: Column) -> Column:
     return F.when(ok, value.try_cast("double"))
 
 
+def checked(reason: Column, line: Column, malformed: str) -> Column:
+    """True for lines without a reject reason. ``malformed="fail"`` raises an error for rejected lines that aren't blank."""
+    if malformed not in ("drop", "fail"):
+        raise ValueError(f"malformed must be 'drop' or 'fail', got {malformed!r}")
+    if malformed == "drop":
+        return reason.isNull()
+    error = F.raise_error(F.concat(F.lit("malformed line ("), reason, F.lit("): "), F.left(line, F.lit(200))))
+    return F.when(reason.isNull(), True).when(reason == "blank", False).otherwise(error.cast("boolean"))
+
+
 def computed_once(df: DataFrame) -> DataFrame:
     """``df`` unchanged, but with its columns produced by a generator.
 

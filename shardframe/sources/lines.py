@@ -31,6 +31,6 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         ).alias("_offset"),
     )
     return (
-        raw.join(F.broadcast(offsets), ["_file", "_start"])
+        raw.join(offsets, ["_file", "_start"])
         .select((F.col("_offset") + F.col("_mid") - F.col("_first")).alias("line_id"), "line")
     )

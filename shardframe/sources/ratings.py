@@ -4,7 +4,7 @@ A line is valid when, after one trailing carriage return is removed, it splits o
 ``::`` into exactly four fields: whole-number user and movie ids within INT, a numeric
 rating (NaN and values outside the rating domain are kept) and a whole-number
 timestamp. Blanks around a field are ignored. Blank lines are skipped, not rejected.
-The timestamp is checked but not stored.
+The timestamp may have any number of digits; it is checked but not stored.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.sources.fields import computed_once, decimal_number, field, is_blank, strip_one_cr, whole_number
+from shardframe.sources.fields import WHOLE_NUMBER, checked, computed_once, decimal_number, field, is_blank, strip_one_cr, whole_number
 
 RATING_COLUMNS = ("userid", "movieid", "rating")
 REJECT_REASONS = ("field_count", "userid", "movieid", "rating", "timestamp")
@@ -43,7 +43,7 @@ def classify_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
         .when(F.col("_uid").isNull(), F.lit("userid"))
         .when(F.col("_mid").isNull(), F.lit("movieid"))
         .when(F.col("_rating").isNull(), F.lit("rating"))
-        .when(F.col("_ts").isNull(), F.lit("timestamp"))
+        .when(~F.coalesce(F.col("_f3").rlike(WHOLE_NUMBER), F.lit(False)), F.lit("timestamp"))
     )
     return computed_once(values.select(
         *lines.columns,
@@ -55,10 +55,15 @@ def classify_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     ))
 
 
-def parse_rating_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
-    """The valid lines as ``(*keep, userid, movieid, rating)``; blank and malformed lines left out."""
+def parse_rating_lines(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = (), malformed: str = "drop"
+) -> DataFrame:
+    """The valid lines as ``(*keep, userid, movieid, rating)``; blank lines are left out.
+
+    Malformed lines are left out too, or end the job with ``malformed="fail"``.
+    """
     c = classify_rating_lines(lines, line_col)
-    return c.where(F.col("reason").isNull()).select(*keep, *RATING_COLUMNS)
+    return c.where(checked(F.col("reason"), F.col(line_col), malformed)).select(*keep, *RATING_COLUMNS)
 
 
 def rating_line_quarantine(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:
@@ -75,8 +80,11 @@ def load_ratings(
     mode: str = "append",
     line_col: str = "line",
     order_by: str | None = None,
+    malformed: str = "fail",
 ) -> None:
-    """Load the valid lines into the ratings table at ``target``.
+    """Load the lines into the ratings table at ``target``.
+
+    A malformed line ends the load before anything is added; ``malformed="drop"`` leaves it out.
 
     ``mode="append"`` creates the table if absent and adds the rows, so loading twice
     adds them twice; ``mode="overwrite"`` replaces the table. With ``order_by`` the
@@ -86,7 +94,7 @@ def load_ratings(
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', got {mode!r}")
     keep = (order_by,) if order_by else ()
-    rows = parse_rating_lines(lines, line_col, keep)
+    rows = parse_rating_lines(lines, line_col, keep, malformed)
     if order_by:
         rows = rows.orderBy(order_by).drop(order_by)
     rows.write.mode(mode).parquet(target)

@@ -10,14 +10,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.sources.fields import computed_once, is_blank
+from shardframe.sources.fields import checked, computed_once, decimal_number, is_blank, strip_blanks
 
 
-def classify_tagged_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Add ``tag``, ``key`` and ``reason`` (null when usable, else ``blank``, ``field_count`` or ``key``)."""
+def classify_tagged_lines(lines: DataFrame, line_col: str = "line", key_type: str = "double") -> DataFrame:
+    """Add ``tag``, ``key`` and ``reason`` (null when usable, else ``blank``, ``field_count`` or ``key``).
+
+    Doubles merge whole numbers beyond 2^53; ``key_type="decimal(38,0)"`` keeps them apart.
+    """
+    key = strip_blanks(F.get("_parts", 1))
     split = lines.select("*", F.split(F.col(line_col), ", ", -1).alias("_parts"))
     keyed = split.select(
-        "*", F.get("_parts", 0).alias("_tag"), F.trim(F.get("_parts", 1)).try_cast("double").alias("_key")
+        "*", F.get("_parts", 0).alias("_tag"), F.when(decimal_number(key).isNotNull(), key.try_cast(key_type)).alias("_key")
     )
     reason = (
         F.when(is_blank(F.col(line_col)), F.lit("blank"))
@@ -29,10 +33,15 @@ def classify_tagged_lines(lines: DataFrame, line_col: str = "line") -> DataFrame
     )
 
 
-def parse_tagged_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """Usable lines as ``(*keep, tag, key, line)``; blank lines, short lines and bad keys left out."""
-    c = classify_tagged_lines(lines, line_col)
-    return c.where(F.col("reason").isNull()).select(*keep, "tag", "key", F.col(line_col).alias("line"))
+def parse_tagged_lines(
+    lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ("line_id",), key_type: str = "double", malformed: str = "drop"
+) -> DataFrame:
+    """Usable lines as ``(*keep, tag, key, line)``; blank lines are left out.
+
+    Short lines and bad keys are left out too, or end the job with ``malformed="fail"``.
+    """
+    c = classify_tagged_lines(lines, line_col, key_type)
+    return c.where(checked(F.col("reason"), F.col(line_col), malformed)).select(*keep, "tag", "key", F.col(line_col).alias("line"))
 
 
 def tagged_line_quarantine(lines: DataFrame, line_col: str = "line", id_col: str = "line_id") -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shardframe.sources.businesses import business_record_quarantine, flatten_business_records
 from shardframe.sources.lines import read_lines
 from shardframe.sources.movies import parse_movie_lines
 from shardframe.sources.ratings import classify_rating_lines, load_ratings, parse_rating_lines
-from shardframe.sources.tagged import classify_tagged_lines
+from shardframe.sources.tagged import classify_tagged_lines, parse_tagged_lines
 from shardframe.session import new_run_dir
 
 # Made-up raw rating lines, one per case.
@@ -54,10 +55,10 @@ def test_rating_values(spark):
 def test_load_appends_and_replaces(spark):
     run = new_run_dir(spark, "loads")
     lines = _lines(spark, RATING_LINES)
-    load_ratings(lines, f"{run}/t", mode="append")
-    load_ratings(lines, f"{run}/t", mode="append")
+    load_ratings(lines, f"{run}/t", mode="append", malformed="drop")
+    load_ratings(lines, f"{run}/t", mode="append", malformed="drop")
     assert spark.read.parquet(f"{run}/t").count() == 12
-    load_ratings(lines, f"{run}/t", mode="overwrite")
+    load_ratings(lines, f"{run}/t", mode="overwrite", malformed="drop")
     assert spark.read.parquet(f"{run}/t").count() == 6
     with pytest.raises(ValueError):
         load_ratings(lines, f"{run}/t", mode="ignore")
@@ -67,7 +68,7 @@ def test_load_order_is_storage_order(spark):
     run = new_run_dir(spark, "load_order")
     rows = [(i, f"{i}::1::4::1") for i in range(50, 0, -1)]
     lines = spark.createDataFrame(rows, "line_id BIGINT, line STRING").repartition(4)
-    load_ratings(lines, f"{run}/t", mode="overwrite", order_by="line_id")
+    load_ratings(lines, f"{run}/t", mode="overwrite", order_by="line_id", malformed="drop")
     from shardframe.operators.ordering import storage_positions
 
     ordered = storage_positions(spark.read.parquet(f"{run}/t"), "pos", 0).orderBy("pos").collect()
@@ -145,3 +146,47 @@ def test_business_payloads(spark):
     assert second.name == "5" and second.latitude is None and second.categories is None
     reasons = {r.record_id: r.reason for r in business_record_quarantine(df).collect()}
     assert reasons == {3: "invalid_json", 4: "invalid_json", 5: "no_records_array", 6: "no_records_array", 7: "no_records_array"}
+
+
+def test_strict_load_ends_at_a_malformed_line(spark):
+    run = new_run_dir(spark, "strict")
+    lines = spark.createDataFrame([(0, "1::2::3.5::1"), (1, ""), (2, "1::2::3.5")], "line_id BIGINT, line STRING")
+    load_ratings(lines.filter("line_id < 2"), f"{run}/good")
+    assert spark.read.parquet(f"{run}/good").count() == 1
+    with pytest.raises(Exception, match="malformed line .field_count.: 1::2::3.5"):
+        load_ratings(lines, f"{run}/bad")
+
+
+def test_timestamps_of_any_length(spark):
+    line = spark.createDataFrame([(0, "1::2::3.5::" + "9" * 20)], "line_id BIGINT, line STRING")
+    assert [tuple(r) for r in parse_rating_lines(line).collect()] == [(1, 2, 3.5)]
+
+
+def test_tagged_keys_are_plain_numbers(spark):
+    keys = ["12d", "3f", "0x1p3", "\t7 ", "1e2", str(2**53), str(2**53 + 1)]
+    lines = spark.createDataFrame([(i, f"R, {k}, x") for i, k in enumerate(keys)], "line_id BIGINT, line STRING")
+    assert [r.key for r in parse_tagged_lines(lines).orderBy("line_id").collect()] == [7, 100, 2.0**53, 2.0**53]
+    exact = parse_tagged_lines(lines, key_type="decimal(38,0)")
+    assert [int(r.key) for r in exact.orderBy("line_id").collect()] == [7, 100, 2**53, 2**53 + 1]
+
+
+def test_business_documents_that_are_unusual_but_valid(spark):
+    # Made-up documents: a repeated key, a tab beside a number, a null category, text after the value, a cut.
+    docs = [
+        '{"BusinessRecords": [{"name": "a", "name": "b", "latitude": "\\t33.5 ", "categories": ["Food", null]}]}',
+        '{"BusinessRecords": [{"name": "c", "latitude": -1.5e1, "categories": [ "x, y" , "\\"z" ]}]}',
+        '{"BusinessRecords": []} more',
+        '{"BusinessRecords": [{"name": "d"}',
+        '{"Other": 1}',
+    ]
+    rows = spark.createDataFrame(list(enumerate(docs)), "record_id BIGINT, payload STRING")
+    found = flatten_business_records(rows).select("name", "latitude", "categories").orderBy("record_id").collect()
+    assert [tuple(r) for r in found] == [("b", 33.5, None), ("c", -15.0, ["x, y", '"z'])]
+    assert {r.record_id: r.reason for r in business_record_quarantine(rows).collect()} == {2: "invalid_json", 3: "invalid_json", 4: "no_records_array"}
+
+
+def test_a_large_document_loads(spark):
+    record = F.concat(F.lit('{"name": "'), F.repeat(F.lit("x"), F.col("id").cast("int") + 1_000_000), F.lit('"}'))
+    payload = F.concat(F.lit('{"BusinessRecords": ['), F.array_join(F.array_repeat(record, 20), ","), F.lit("]}"))
+    large = spark.range(1).select(F.col("id").alias("record_id"), payload.alias("payload"))
+    assert flatten_business_records(large).filter("length(name) = 1000000").count() == 20

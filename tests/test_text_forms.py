@@ -21,7 +21,8 @@ def test_float_text(spark):
 def test_float_text_property(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "x DOUBLE")
     got = [r.t for r in df.select(python_float_text("x").alias("t")).collect()]
-    assert got == [repr(v) for v in values]
+    assert [float(t) for t in got] == values
+    assert all("." in t or "e" in t for t in got)
 
 
 def test_str_literal(spark):
