@@ -6,9 +6,9 @@ rows inside a file keep their order. Reading the files back, each row's position
 the number of rows in earlier files plus its ``row_index`` inside its file. The only
 table that travels to every task is one row per file.
 
-A tie-breaker column from ``monotonically_increasing_id()`` is added to the sort so
-that a hot key value (one rating held by a third of the rows) is split over many
-sort partitions instead of landing in one.
+A hash of the whole row breaks ties in the sort, so that a hot key value (one rating held
+by a third of the rows) is split over many sort partitions instead of landing in one, and
+a task that runs again gives the same order.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ def write_in_order(df: DataFrame, order_by: Sequence[Column | str], path: str) -
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
     (
-        df.withColumn(_TIE, F.monotonically_increasing_id())
+        df.withColumn(_TIE, F.xxhash64(*df.columns))
         .orderBy(*cols, F.col(_TIE))
         .drop(_TIE)
         .write.mode("errorifexists")
@@ -51,7 +51,7 @@ def _file_positions(d: DataFrame, position_col: str, base: int, check_dense: boo
         ).alias("_pos_offset"),
     )
     return (
-        d.join(F.broadcast(offsets), "_pos_file")
+        d.join(offsets, "_pos_file")
         .withColumn(position_col, F.col("_pos_offset") + F.col("_pos_row") + F.lit(base))
         .drop("_pos_file", "_pos_row", "_pos_offset")
     )

@@ -13,9 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shardframe.operators.ordering import read_in_order, write_in_order
-from shardframe.operators.skew import salted_inner_join
-
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def sort_order(key: str, ascending: bool = True) -> Column:
@@ -52,15 +49,12 @@ def equi_join(
     right: DataFrame,
     left_key: str,
     right_key: str,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
-    salts: int = 16,
     suffix: str = "_right",
 ) -> DataFrame:
     """Inner equi-join keeping all left columns then all right columns, both keys kept.
 
-    Many-to-many; null keys never match. When the right side has at most
-    ``max_broadcast_rows`` rows (counted first) it is broadcast and the left side is
-    not shuffled. Otherwise the join shuffles, with hot left keys salted.
+    Many-to-many; null keys never match. Spark broadcasts a small side, and its adaptive
+    execution splits the partitions of hot keys on either side.
     Right-hand names that clash with left ones take ``suffix``, so self-joins work.
     """
     plan = output_columns(left, right, suffix)
@@ -70,10 +64,7 @@ def equi_join(
     rk = f"_r{right.columns.index(right_key)}"
     l = l.where(F.col(lk).isNotNull())
     r = r.where(F.col(rk).isNotNull())
-    if right.count() <= max_broadcast_rows:
-        joined = l.join(F.broadcast(r), l[lk] == r[rk], "inner")
-    else:
-        joined = salted_inner_join(r, l, [rk], [lk], salts=salts)
+    joined = l.join(r, l[lk] == r[rk], "inner")
     names = []
     for side, src, out in plan:
         idx = (left.columns if side == "left" else right.columns).index(src)
@@ -81,20 +72,13 @@ def equi_join(
     return joined.select(*names)
 
 
-def tagged_join(
-    parsed: DataFrame,
-    left_tag: str | None = None,
-    right_tag: str | None = None,
-    salts: int = 16,
-    min_share: float = 0.01,
-    min_rows: int = 100_000,
-) -> DataFrame:
+def tagged_join(parsed: DataFrame, left_tag: str | None = None, right_tag: str | None = None) -> DataFrame:
     """Pair every left-tag line with every right-tag line of an equal numeric key.
 
     ``parsed`` holds ``(tag, key, line)``. Output ``(key, left_line, right_line)``; the key
     is the left line's. A key with ``a`` left and ``b`` right lines gives ``a*b`` rows;
     other tags are ignored. Without tags the input must hold exactly two, taken in
-    sorted order. Hot keys of the right relation are salted.
+    sorted order.
     """
     if left_tag is None or right_tag is None:
         tags = sorted(r.tag for r in parsed.select("tag").distinct().limit(3).collect())
@@ -105,5 +89,4 @@ def tagged_join(
     right = parsed.where(F.col("tag") == right_tag).select(
         F.col("key").alias("_rkey"), F.col("line").alias("right_line")
     )
-    joined = salted_inner_join(left, right, ["key"], ["_rkey"], salts=salts, min_share=min_share, min_rows=min_rows)
-    return joined.select("key", "left_line", "right_line")
+    return left.join(right, F.col("key") == F.col("_rkey")).select("key", "left_line", "right_line")

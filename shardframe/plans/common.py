@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardframe.operators.layout import Layout, write_range_layout, write_round_robin_layout
+from shardframe.operators.layout import STORAGE_ORDER, Layout, write_range_layout, write_round_robin_layout
 from shardframe.session import new_run_dir
 
 RATING_COLUMNS = ("userid", "movieid", "rating")
@@ -18,20 +18,9 @@ HALF_STEPS = tuple(i / 2 for i in range(11))
 LAYOUT_NAMES = ("range", "round_robin")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer splits than the session's parallelism over that many tasks.
-
-    A large table arrives in many splits and is left alone (no shuffle); a small
-    table stored as one row group would otherwise keep every later step in one task.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
-def table(spark: SparkSession, tables_dir: str, name: str, spread_out: bool = False) -> DataFrame:
-    """Read input table ``name``; ``spread_out=True`` spreads a single-split input for heavy per-row work."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_out else df
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read input table ``name``."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def load_order() -> list[Column]:
@@ -53,25 +42,32 @@ class RatingLayouts:
 
 
 def build_rating_layouts(
-    spark: SparkSession, tables_dir: str, job: str, n: int = FRAGMENTS, extra_columns: tuple[str, ...] = ()
+    spark: SparkSession, tables_dir: str, job: str, n: int = FRAGMENTS, in_load_order: bool = True
 ) -> RatingLayouts:
-    """Range (invalid ratings left out) and round-robin (every row, load order) layouts of the ratings."""
+    """Range (invalid ratings left out) and round-robin (every row) layouts of the ratings.
+
+    ``in_load_order=False`` deals rows in storage order, without a sort, for jobs whose result
+    doesn't depend on which row lies in which round-robin fragment.
+    """
     run = new_run_dir(spark, job)
     ratings = table(spark, tables_dir, "movie_ratings")
-    stored = ratings.select(*RATING_COLUMNS, *[F.lit(None).cast("int").alias(c) for c in extra_columns])
-    rng = write_range_layout(stored, f"{run}/range", n, invalid="drop")
-    rr_source = ratings.select("*", *[F.lit(None).cast("int").alias(c) for c in extra_columns])
-    rr = write_round_robin_layout(
-        rr_source, f"{run}/round_robin", n, order_by=load_order(), columns=[*RATING_COLUMNS, *extra_columns]
-    )
-    return RatingLayouts(run, rng, rr)
+    rng = write_range_layout(ratings.select(*RATING_COLUMNS), f"{run}/range", n, invalid="drop")
+    return RatingLayouts(run, rng, round_robin_layout(ratings, run, n, in_load_order))
+
+
+def round_robin_layout(ratings: DataFrame, run: str, n: int = FRAGMENTS, in_load_order: bool = True, extra: tuple[str, ...] = ()) -> Layout:
+    """The round-robin layout alone; ``extra`` names int columns that only later inserts fill."""
+    if not in_load_order:
+        return write_round_robin_layout(ratings.select(*RATING_COLUMNS), f"{run}/round_robin", n, STORAGE_ORDER)
+    source = ratings.withColumns({c: F.lit(None).cast("int") for c in extra})
+    return write_round_robin_layout(source, f"{run}/round_robin", n, order_by=load_order(), columns=[*RATING_COLUMNS, *extra])
 
 
 def valid_new_ratings(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """Valid rating_lines rows as ``(*keep, userid, movieid, rating)``."""
     from shardframe.sources.ratings import parse_rating_lines
 
-    return parse_rating_lines(table(spark, tables_dir, "rating_lines", spread_out=True), keep=keep)
+    return parse_rating_lines(table(spark, tables_dir, "rating_lines"), keep=keep)
 
 
 # DuckDB statements of the jobs' results, over views named like the input tables.
@@ -158,7 +154,7 @@ flat_businesses AS (
          json_extract_string(r, '$.state') AS state,
          CASE WHEN json_type(r, '$.categories') = 'ARRAY'
                AND coalesce(list_bool_and(list_transform(CAST(json_extract(r, '$.categories') AS JSON[]),
-                                                          lambda x: json_type(x) IN ('VARCHAR', 'NULL'))), true)
+                            lambda c: coalesce(json_type(c) = 'VARCHAR', false))), true)
               THEN json_extract_string(r, '$.categories[*]') END AS categories,
          CASE WHEN json_type(r, '$.latitude') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
                AND regexp_full_match(trim(json_extract_string(r, '$.latitude')), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')

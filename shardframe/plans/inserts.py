@@ -24,6 +24,7 @@ from shardframe.plans.common import (
     SQL_RANGE_LAYOUT,
     SQL_ROUND_ROBIN_LAYOUT,
     build_rating_layouts,
+    round_robin_layout,
     table,
     valid_new_ratings,
 )
@@ -44,8 +45,8 @@ def range_layout_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_robin_layout_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Deal the valid rating lines, in line order, into the round-robin layout after its last row."""
-    layouts = build_rating_layouts(spark, tables_dir, "round_robin_layout_insert")
-    after = insert_round_robin(layouts.round_robin, valid_new_ratings(spark, tables_dir), LINE_ORDER)
+    layout = round_robin_layout(table(spark, tables_dir, "movie_ratings"), new_run_dir(spark, "round_robin_layout_insert"))
+    after = insert_round_robin(layout, valid_new_ratings(spark, tables_dir), LINE_ORDER)
     return after.scan().select("part", *RATING_COLUMNS)
 
 
@@ -105,9 +106,9 @@ def range_insert_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def round_robin_insert_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten successive round-robin inserts, each continuing the cursor the last one left."""
-    layouts = build_rating_layouts(spark, tables_dir, "round_robin_insert_rounds", extra_columns=("round",))
-    layout = layouts.round_robin
-    staged, total = _rounds(spark, tables_dir, layouts.run)
+    run = new_run_dir(spark, "round_robin_insert_rounds")
+    layout = round_robin_layout(table(spark, tables_dir, "movie_ratings"), run, extra=("round",))
+    staged, total = _rounds(spark, tables_dir, run)
     for r in range(1, ROUNDS + 1):
         # Positions inside a round are already known, so each round needs no sort:
         # row j of the round goes to (R + j) mod n, R being the layout's current size.

@@ -22,6 +22,7 @@ from shardframe.plans.common import (
     SQL_RANGE_LAYOUT,
     SQL_ROUND_ROBIN_LAYOUT,
     build_rating_layouts,
+    round_robin_layout,
     load_order,
     table,
 )
@@ -64,9 +65,7 @@ def round_robin_layout_write(spark: SparkSession, tables_dir: str) -> DataFrame:
 def round_robin_cursor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The round-robin layout's fragment count and the fragment the next insert goes to."""
     run = new_run_dir(spark, "round_robin_cursor")
-    ratings = table(spark, tables_dir, "movie_ratings")
-    layout = write_round_robin_layout(ratings, f"{run}/round_robin", FRAGMENTS, load_order(), columns=RATING_COLUMNS)
-    return layout.cursor()
+    return round_robin_layout(table(spark, tables_dir, "movie_ratings"), run, in_load_order=False).cursor()
 
 
 def round_robin_storage_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,14 +91,14 @@ def layout_reconstruct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fragment_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per fragment of both layouts, empty fragments listed with 0."""
-    layouts = build_rating_layouts(spark, tables_dir, "fragment_row_counts")
+    layouts = build_rating_layouts(spark, tables_dir, "fragment_row_counts", in_load_order=False)
     parts = [lay.sizes().select(F.lit(name).alias("layout"), "part", "rows") for name, lay in layouts.named()]
     return reduce(DataFrame.unionByName, parts)
 
 
 def layout_balance_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Smallest and largest fragment of each layout and the imbalance of the largest."""
-    layouts = build_rating_layouts(spark, tables_dir, "layout_balance_report")
+    layouts = build_rating_layouts(spark, tables_dir, "layout_balance_report", in_load_order=False)
     return reduce(DataFrame.unionByName, [balance_report(lay, name) for name, lay in layouts.named()])
 
 

@@ -57,7 +57,7 @@ def approx_range_query_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings = table(spark, tables_dir, "movie_ratings").select("rating")
     lo, hi = RANGE_QUERY
     hit = F.col("rating").between(lo, hi) & ~F.isnan("rating")
-    return estimate_count(ratings, hit, eps=0.02, delta=0.01)
+    return estimate_count(ratings, hit, eps=0.02)
 
 
 # DuckDB statements of these jobs' results (see shardframe.plans.common).

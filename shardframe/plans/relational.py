@@ -125,7 +125,7 @@ def approx_time_range_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tagged_equijoin(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every R line paired with every S line of an equal numeric key."""
-    parsed = parse_tagged_lines(table(spark, tables_dir, "tagged_lines", spread_out=True))
+    parsed = parse_tagged_lines(table(spark, tables_dir, "tagged_lines"))
     return tagged_join(parsed, "R", "S")
 
 
@@ -134,9 +134,7 @@ def tagged_equijoin_files(spark: SparkSession, input_path: str, output_path: str
 
     Returns the written lines read back as ``value``.
     """
-    from shardframe.sources.lines import read_lines
-
-    parsed = parse_tagged_lines(read_lines(spark, input_path), keep=())
+    parsed = parse_tagged_lines(spark.read.text(input_path), "value", keep=())
     pairs = tagged_join(parsed, "R", "S")
     write_lines(pairs.select(F.concat_ws(", ", "left_line", "right_line").alias("value")), output_path)
     return spark.read.text(output_path)

@@ -39,7 +39,7 @@ from shardframe.sources.ratings import load_ratings
 def _load_and_partition(spark: SparkSession, tables_dir: str, run: str):
     """Load rating_lines in line order, then write both layouts (round robin in storage = load order)."""
     base = f"{run}/ratings"
-    load_ratings(table(spark, tables_dir, "rating_lines", spread_out=True), base, mode="overwrite", order_by="line_id")
+    load_ratings(table(spark, tables_dir, "rating_lines"), base, mode="overwrite", order_by="line_id", malformed="drop")
     ratings = spark.read.parquet(base)
     rng = write_range_layout(ratings, f"{run}/range", FRAGMENTS, invalid="drop")
     rr = write_round_robin_layout(spark.read.parquet(base), f"{run}/round_robin", FRAGMENTS, STORAGE_ORDER)
@@ -84,8 +84,8 @@ def sort_join_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load ratings and movies from raw lines, store the sorted ratings and the ratings-movies join."""
     run = new_run_dir(spark, "sort_join_session")
     ratings_path, movies_path = f"{run}/ratings", f"{run}/movies"
-    load_ratings(table(spark, tables_dir, "rating_lines", spread_out=True), ratings_path, mode="overwrite")
-    load_movies(table(spark, tables_dir, "movie_lines"), movies_path)
+    load_ratings(table(spark, tables_dir, "rating_lines"), ratings_path, mode="overwrite", malformed="drop")
+    load_movies(table(spark, tables_dir, "movie_lines"), movies_path, malformed="drop")
     ratings, movies = spark.read.parquet(ratings_path), spark.read.parquet(movies_path)
     sort_table(ratings, "rating", f"{run}/ratings_sorted")
     joined_path = f"{run}/joined"
@@ -97,7 +97,7 @@ def business_search_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load business JSON, store it, then write the city report and the nearby category report."""
     run = new_run_dir(spark, "business_search_session")
     stored = f"{run}/businesses"
-    flatten_business_records(table(spark, tables_dir, "business_records", spread_out=True)).write.parquet(stored)
+    flatten_business_records(table(spark, tables_dir, "business_records")).write.parquet(stored)
     businesses = spark.read.parquet(stored)
     city = city_report_lines(city_search(businesses, CITY_PATTERN))
     nearby = name_report_lines(nearby_category_search(businesses, WANTED, *ORIGIN, RADIUS_MILES))

@@ -20,11 +20,11 @@ from shardframe.operators.layout import (
 from shardframe.operators.query import point_query, range_query
 from shardframe.session import new_run_dir
 
-# Twenty ratings in file order covering every half step; movieid is the position.
-RATINGS = [5, 4.5, 4, 3.5, 3, 2.5, 2, 1.5, 1, 0.5, 0, 3.5, 5, 4, 5, 2.5, 5, 3.5, 5, 1.5]
-RANGE_FRAGMENTS = {0: [9, 10, 11], 1: [7, 8, 20], 2: [5, 6, 16], 3: [3, 4, 12, 14, 18], 4: [1, 2, 13, 15, 17, 19]}
+# Twenty made-up ratings that cover every half step; movieid is the position.
+RATINGS = [2, 0, 4.5, 3, 1, 5, 2.5, 0.5, 4, 3.5, 1.5, 5, 3, 2, 4.5, 0, 1, 3.5, 2.5, 4]
+RANGE_FRAGMENTS = {0: [2, 5, 8, 16, 17], 1: [1, 11, 14], 2: [4, 7, 13, 19], 3: [9, 10, 18, 20], 4: [3, 6, 12, 15]}
 ROUND_ROBIN_FRAGMENTS = {0: [1, 6, 11, 16], 1: [2, 7, 12, 17], 2: [3, 8, 13, 18], 3: [4, 9, 14, 19], 4: [5, 10, 15, 20]}
-EQUAL_WIDTH_BUCKETS = {0: [10, 11], 1: [8, 9, 20], 2: [6, 7, 16], 3: [4, 5, 12, 18], 4: [1, 2, 3, 13, 14, 15, 17, 19]}
+EQUAL_WIDTH_BUCKETS = {0: [2, 8, 16], 1: [5, 11, 17], 2: [1, 7, 14, 19], 3: [4, 10, 13, 18], 4: [3, 6, 9, 12, 15, 20]}
 SCHEMA = "userid INT, movieid INT, rating DOUBLE"
 
 
@@ -108,16 +108,21 @@ def test_range_and_point_queries(ratings, run):
     rr = write_round_robin_layout(ratings, f"{run}/rr", 5, ["movieid"])
     rows = range_query([rng, rr], 1.5, 3.5).collect()
     assert len(rows) == 18
-    assert sorted({r.movieid for r in rows}) == [4, 5, 6, 7, 8, 12, 16, 18, 20]
+    assert sorted({r.movieid for r in rows}) == [1, 4, 7, 10, 11, 13, 14, 18, 19]
     points = sorted(tuple(r) for r in point_query([rng, rr], 4.5).collect())
-    assert points == [("RangeRatingsPart4", 1, 2, 4.5), ("RoundRobinRatingsPart1", 1, 2, 4.5)]
+    assert points == [
+        ("RangeRatingsPart4", 1, 3, 4.5),
+        ("RangeRatingsPart4", 1, 15, 4.5),
+        ("RoundRobinRatingsPart2", 1, 3, 4.5),
+        ("RoundRobinRatingsPart4", 1, 15, 4.5),
+    ]
 
 
 def test_reversed_and_outside_ranges_return_nothing(ratings, run):
     rng = write_range_layout(ratings, f"{run}/range", 5)
     assert range_query([rng], 3.5, 1.5).count() == 0
     assert range_query([rng], 6.0, 9.0).count() == 0
-    assert range_query([rng], -3.0, 0.0).count() == 1
+    assert range_query([rng], -3.0, 0.0).count() == 2
 
 
 def test_point_query_reads_one_fragment(ratings, run):

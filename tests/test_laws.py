@@ -7,8 +7,10 @@ import math
 
 from pyspark.sql import functions as F
 
+from shardframe.operators.sampling import estimate_count
 from shardframe.plans import queries, relational
 from shardframe.plans.common import table
+from shardframe.session import new_run_dir
 
 
 def test_parallel_sort_laws(spark, small_dir):
@@ -54,13 +56,20 @@ def test_estimate_is_exact_when_every_row_is_read(spark, small_dir):
     assert est.sampled_fraction == 1.0 and est.estimated_rows == exact
 
 
-def test_estimate_within_bound_on_a_large_input(spark):
-    from shardframe.operators.sampling import estimate_count
+def test_estimate_reads_some_files_of_an_even_table(spark):
+    run = new_run_dir(spark, "estimate")
+    spark.range(120_000, numPartitions=120).selectExpr("id % 7 as v").write.parquet(f"{run}/even")
+    even = spark.read.parquet(f"{run}/even")
+    found = estimate_count(even, F.col("v") < 3, seed=11).first()
+    exact = even.filter("v < 3").count()
+    assert abs(found.sampled_fraction - 50 / 120) < 0.01 and abs(found.estimated_rows - exact) <= 0.02 * exact
 
-    df = spark.range(3_000_000).select((F.col("id") % 7).alias("v"))
-    est = estimate_count(df, F.col("v") < 3, seed=11).first()
-    exact = 3_000_000 * 3 / 7
-    assert est.sampled_fraction < 1.0 and abs(est.estimated_rows - exact) <= 0.02 * exact
+
+def test_estimate_is_exact_when_files_differ(spark):
+    run = new_run_dir(spark, "estimate")
+    spark.range(120_000, numPartitions=120).selectExpr("id as v").write.parquet(f"{run}/sorted")
+    found = estimate_count(spark.read.parquet(f"{run}/sorted"), F.col("v") < 30_500, seed=3).first()
+    assert (found.estimated_rows, found.sampled_fraction) == (30_500, 1.0)
 
 
 def test_time_cuts(spark, small_dir):

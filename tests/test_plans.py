@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from shardframe.operators.layout import write_range_layout, write_round_robin_layout
 from shardframe.operators.query import range_query
-from shardframe.plans import search
+from shardframe.plans import relational, search
 from shardframe.plans.common import table
 from shardframe.session import new_run_dir
 
@@ -38,6 +36,8 @@ def test_radius_band_reaches_the_scan(spark, small_dir):
     assert "PushedFilters" in plan and "latitude" in plan.split("PushedFilters")[1].split("]")[0]
 
 
-def test_no_single_partition_exchange_in_sort(spark, small_dir):
-    df = table(spark, small_dir, "movie_ratings").withColumn("_t", F.monotonically_increasing_id()).orderBy("rating", "_t")
-    assert "SinglePartition" not in _plan(df)
+def test_positions_need_no_single_task_sort(spark, small_dir):
+    # The rows themselves are never in one partition; only the small table of file offsets is.
+    plan = _plan(relational.parallel_sort(spark, small_dir))
+    rows, offsets = plan.split("Window", 1)
+    assert "SinglePartition" not in rows and "SinglePartition" in offsets

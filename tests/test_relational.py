@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shardframe.operators.bounds import combined_key_bounds, equal_width_counts, key_bounds, quantile_cuts
 from shardframe.operators.relational import equi_join, sort_table, tagged_join
-from shardframe.operators.skew import salted_inner_join
 from shardframe.session import new_run_dir
 from shardframe.sources.tagged import parse_tagged_lines
 
@@ -32,22 +31,35 @@ def test_tagged_join_needs_two_tags_when_none_given(spark):
         tagged_join(_tagged(spark))
 
 
-def test_salting_keeps_every_pair(spark):
+def test_hot_key_is_split_by_the_join(spark):
     # Made-up skewed relation: key 0 holds most of the big side.
-    big = spark.createDataFrame([(0 if i % 10 else i, i) for i in range(2000)], "bk INT, v INT")
-    small = spark.createDataFrame([(0, "a"), (0, "b"), (10, "c"), (20, "d")], "sk INT, w STRING")
-    salted = salted_inner_join(small, big, ["sk"], ["bk"], salts=8, min_share=0.01, min_rows=1, fraction=0.5)
-    plain = small.join(big, small.sk == big.bk)
-    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.select(*small.columns, *big.columns).collect()))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+    }
+    before = {k: spark.conf.get(k) for k in settings}
+    big = spark.range(200_000, numPartitions=8).selectExpr("if(id % 10 = 0, id, 0) as bk", "id as v")
+    small = spark.createDataFrame([(0, "a"), (0, "b"), (10, "c"), (20, "d")], "sk BIGINT, w STRING")
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        joined = equi_join(big, small, "bk", "sk")
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        assert joined.groupBy("w").count().orderBy("w").collect() == [("a", 180_001), ("b", 180_001), ("c", 1), ("d", 1)]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
 
 
 def test_equi_join_keeps_both_keys_and_suffixes_clashes(spark):
     left = spark.createDataFrame([(1, 1, 4.0), (2, 1, 3.0), (3, None, 2.0), (4, 9, 1.0)], "userid INT, movieid INT, rating DOUBLE")
     right = spark.createDataFrame([(1, "A", 5), (1, "A2", 6), (None, "N", 7)], "movieid1 INT, title STRING, rating INT")
-    for limit in (10, 0):
-        j = equi_join(left, right, "movieid", "movieid1", max_broadcast_rows=limit)
-        assert j.columns == ["userid", "movieid", "rating", "movieid1", "title", "rating_right"]
-        assert j.count() == 4
+    j = equi_join(left, right, "movieid", "movieid1")
+    assert j.columns == ["userid", "movieid", "rating", "movieid1", "title", "rating_right"]
+    assert j.count() == 4
     self_join = equi_join(left, left, "userid", "userid")
     assert self_join.columns[:3] == ["userid", "movieid", "rating"] and self_join.count() == 4
 
