@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.llm.batches import slices, stored
+from shardframe.llm.batches import IdFilter, held, slices, stored
 
 #: Lines whose hashes decide about a cut, and the share of places that are cut: one in SPACING.
 ROLLING_LINES = 2
@@ -81,9 +81,17 @@ def without_repeated_chunks(documents: DataFrame) -> DataFrame:
     firsts = found.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").select("chunk", "first")
     marked = stored(found.join(firsts, "chunk").select("chunk", "_id", "_key", "start", "end", (place == F.col("first")).alias("stays")), "repeated-chunks")
     spans = marked.groupBy("_id", "_key").agg(F.collect_list(F.struct("chunk", "start", "end", "stays")).alias("marks"))
-    with_text = texts.distinct().join(spans, ["_id", "_key"]).select("_id", "_key", "text", F.explode("marks").alias("m"))
+    marked_ids = IdFilter(marked.select("_key"))
+    table = marked_ids.sent
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(held(table.value, batch.column(3)))
+
+    candidates = texts.withColumn("_cell", marked_ids.cell("_key")).mapInArrow(likely, "_id long, _key long, text string, _cell long")
+    with_text = candidates.join(spans, ["_id", "_key"]).select("_id", "_key", "text", F.explode("marks").alias("m"))
     content = with_text.select("_id", "_key", "m.*", F.rtrim(F.substring("text", F.col("m.start").cast("int") + 1, (F.col("m.end") - F.col("m.start")).cast("int")), F.lit("\n")).alias("lines"))
     same = content.filter("not stays").join(content.filter("stays").select("chunk", "lines"), ["chunk", "lines"])
-    removed = same.groupBy("_id", "_key").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("removed"))
+    removed = same.groupBy("_id", "_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
     joined = documents.drop("removed").select("*", *key).join(removed, ["_id", "_key"], "left")
     return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("removed")))).drop("_id", "_key")
