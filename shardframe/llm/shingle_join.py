@@ -38,17 +38,6 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     return out
 
 
-def packed(shingles: np.ndarray) -> bytes:
-    """Six bytes of each hash: in a family they confuse two shingles less than once in a billion pairs."""
-    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    out = np.zeros((len(data) // 6, 8), np.uint8)
-    out[:, :6] = np.frombuffer(data, np.uint8).reshape(-1, 6)
-    return out.view("<u8").reshape(-1)
-
-
 def least_overlap(a: np.ndarray | int, b: np.ndarray | int, percent: int) -> np.ndarray | int:
     """The smallest common size c with 100 c >= percent * (a + b - c)."""
     return -(-percent * (a + b) // (100 + percent))
@@ -180,22 +169,24 @@ def similar_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> D
     groups = paired_parts(families, "id", GROUP_SHINGLES).select("hub", "id", "low", "high")
     wanted = IdFilter(families.select("id"))
 
-    def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = wanted.sent
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices([batch.filter(held(wanted_table.value, batch.column(2)))]):
-                sets = shingle_sets(part.column(1), words)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(map(packed, sets), pa.binary())], ["id", "shingles"])
+            yield batch.filter(held(table.value, batch.column(2))).select([0, 1])
 
-    wanted_table = wanted.sent
-    sets = texts.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text", wanted.cell("doc_id").alias("cell")).mapInArrow(sets_of, "id long, shingles binary")
+    # Texts take no more room than the hashes of their shingles, so texts travel and the search builds the sets.
+    members = texts.filter("doc_id is not null").select(F.col("doc_id").cast("long").alias("id"), "text", wanted.cell("doc_id").alias("cell")).mapInArrow(likely, "id long, text string")
 
     def search(group: pa.Table) -> pa.Table:
-        ids, sets = group["id"].to_numpy(), [unpacked(x) for x in group["shingles"].to_pylist()]
-        found = list(Family(sets, percent).links()) if len(ids) > 1 else []
+        sets = [s for part in slices(group.select(["text"]).to_batches()) for s in shingle_sets(part.column(0), words)]
+        some = np.array([len(s) > 0 for s in sets], bool)
+        ids = group["id"].to_numpy()[some]
+        found = list(Family([s for s in sets if len(s)], percent).links()) if len(ids) > 1 else []
         a, b = (ids[[link[side] for link in found]] if found else np.zeros(0, np.int64) for side in (0, 1))
         return pa.table({"a": a, "b": b})
 
-    links = groups.join(sets, "id").groupBy("hub", "low", "high").applyInArrow(search, "a long, b long")
+    links = groups.join(members, "id").groupBy("hub", "low", "high").applyInArrow(search, "a long, b long")
     roots = components(stored(links, "links"))
     named = classes.select("set", F.col("n_shingles").alias("n"), "id").join(roots, F.col("id") == F.col("node"), "left").select("set", "n", F.coalesce("root", "id").alias("root"))
     return read.join(named, (read["set"] == named["set"]) & (read["n_shingles"] == named["n"]), "left").select("doc_id", "n_shingles", F.coalesce("root", "doc_id").alias("component_id"))

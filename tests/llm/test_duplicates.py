@@ -48,6 +48,12 @@ def test_a_family_in_parts_gives_the_same_groups(spark, monkeypatch):
     assert _found(similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))) == _brute_groups(rows)
 
 
+def test_an_id_with_a_text_and_without(spark):
+    base = words(70, 60)
+    rows = [(1, base), (2, base + " more"), (2, None), (2, " \n"), (3, None)]
+    assert _found(similar_groups(spark.createDataFrame(rows, "doc_id long, text string"))) == _brute_groups(rows)
+
+
 def test_long_lists_are_probed():
     draw = np.random.default_rng(4)
     common = np.arange(150, dtype=np.uint64)
