@@ -14,22 +14,28 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _radians(degrees: float | Column) -> Column:
+    return F.radians(degrees) if isinstance(degrees, Column) else F.lit(math.radians(degrees))
+
+
 def haversine_miles(
     lat: str | Column,
     lon: str | Column,
-    origin_lat: float,
-    origin_lon: float,
+    origin_lat: float | Column,
+    origin_lon: float | Column,
     radius: float = EARTH_RADIUS_MILES,
 ) -> Column:
     """Haversine distance from the origin (point 1) to ``(lat, lon)`` (point 2), degrees in.
 
+    The origin is one place for all rows, or a pair of columns.
+
     ``a = sin²(Δφ/2) + cos φ1 · cos φ2 · sin²(Δλ/2)`` is capped at 1 without touching
     nulls, so a null coordinate gives a null distance.
     """
     phi2 = F.radians(_col(lat))
-    phi1 = F.lit(math.radians(origin_lat))
+    phi1 = _radians(origin_lat)
     half_dphi = (phi2 - phi1) / 2.0
-    half_dlmb = (F.radians(_col(lon)) - F.lit(math.radians(origin_lon))) / 2.0
+    half_dlmb = (F.radians(_col(lon)) - _radians(origin_lon)) / 2.0
     a = F.sin(half_dphi) * F.sin(half_dphi) + F.cos(phi1) * F.cos(phi2) * F.sin(half_dlmb) * F.sin(half_dlmb)
     a = F.when(a > 1.0, F.lit(1.0)).otherwise(a)
     return F.lit(2.0 * radius) * F.atan2(F.sqrt(a), F.sqrt(F.lit(1.0) - a))

@@ -7,12 +7,14 @@ The record is needed because an empty fragment has no folder and an empty layout
 no files to infer a schema from. Parquet readers skip ``_``-prefixed folders, so the
 record never shows up as data.
 
-Two schemes:
+Three schemes:
 
 * ``range``: fragment by :func:`shardframe.functions.range_fragment` of a numeric
   key over a fixed domain (right-closed, equal width).
 * ``round_robin``: row ``k`` of a defined order goes to fragment ``k mod n``; later
   inserts continue from ``rows mod n``.
+* ``quantile``: fragments of nearly equal size in the order of a key, between cut
+  points taken from the data.
 
 Writes never funnel data through ``n`` tasks: every task writes its own rows to the
 fragments they belong to.
@@ -21,6 +23,7 @@ fragments they belong to.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -34,6 +37,7 @@ from shardframe.functions.partition import (
     range_fragment_bounds,
     range_fragment_of_value,
 )
+from shardframe.operators.bounds import quantile_cuts
 from shardframe.operators.ordering import read_in_order, storage_positions, write_in_order
 from shardframe.operators.storage import read_dataset
 from shardframe.session import new_run_dir, path_exists, read_small_text, write_small_text
@@ -41,6 +45,7 @@ from shardframe.session import new_run_dir, path_exists, read_small_text, write_
 PART = "part"
 RANGE_PREFIX = "RangeRatingsPart"
 ROUND_ROBIN_PREFIX = "RoundRobinRatingsPart"
+QUANTILE_PREFIX = "QuantileRatingsPart"
 STORAGE_ORDER = "storage"
 
 
@@ -57,6 +62,7 @@ class Layout:
     key: str | None = None
     lo: float | None = None
     hi: float | None = None
+    cuts: tuple[float, ...] = ()
 
     @property
     def row_columns(self) -> list[str]:
@@ -97,6 +103,8 @@ class Layout:
 
         Literal bounds fold into a partition filter, so only those folders are listed.
         """
+        if self.scheme == "quantile" and lo is not None and hi is not None:
+            return F.col(PART).between(bisect_left(self.cuts, lo), bisect_left(self.cuts, hi))
         if self.scheme != "range":
             return F.lit(True)
         if lo is None or hi is None or lo > hi or hi < self.lo or lo > self.hi:
@@ -140,6 +148,12 @@ def layout_record(spark: SparkSession, root: str) -> dict:
     return json.loads(read_small_text(spark, _meta_path(root)))
 
 
+def copy_layout_record(layout: Layout, root: str) -> Layout:
+    """Give the fragments stored at ``root`` the record of ``layout``, and open them."""
+    write_small_text(layout.spark, _meta_path(root), read_small_text(layout.spark, _meta_path(layout.root)))
+    return open_layout(layout.spark, root)
+
+
 def open_layout(spark: SparkSession, root: str) -> Layout:
     """Open the layout stored at ``root``."""
     if not path_exists(spark, _meta_path(root)):
@@ -155,6 +169,7 @@ def open_layout(spark: SparkSession, root: str) -> Layout:
         key=meta.get("key"),
         lo=meta.get("lo"),
         hi=meta.get("hi"),
+        cuts=tuple(meta.get("cuts", ())),
     )
 
 
@@ -211,6 +226,25 @@ def write_range_layout(
     return open_layout(spark, root)
 
 
+def write_quantile_layout(df: DataFrame, root: str, n: int, key: str, prefix: str = QUANTILE_PREFIX) -> Layout:
+    """Split ``df`` into ``n`` fragments of nearly equal size, in the order of the number ``key``.
+
+    A fragment holds the keys above the cut before it, up to and including its own, so equal
+    keys share a fragment. Rows without a key go to fragment 0. The cuts are kept in the layout
+    record, and queries on the key read only the fragments between their bounds.
+    """
+    check_fragment_count(n)
+    spark = df.sparkSession
+    write_mode = _prepare_target(spark, root, "error")
+    cuts = [row[1] for row in quantile_cuts(df, key, n).orderBy("cut").collect()]
+    above = F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(key))
+    part = F.greatest(F.size(above), F.lit(0)) if cuts else F.lit(0)
+    df.withColumn(PART, part.cast("int")).write.mode(write_mode).partitionBy(PART).parquet(root)
+    meta = dict(scheme="quantile", n=n, key=key, cuts=cuts, prefix=prefix, schema=_stored_schema(df).jsonValue())
+    _write_meta(spark, root, meta)
+    return open_layout(spark, root)
+
+
 def round_robin_positions(df: DataFrame, order_by: Sequence[Column | str] | str, position_col: str) -> DataFrame:
     """``df`` with a 0-based position in the given order (``"storage"`` for storage order)."""
     if isinstance(order_by, str) and order_by == STORAGE_ORDER:
@@ -311,7 +345,6 @@ def insert_round_robin(layout: Layout, rows: DataFrame, order_by: Sequence[Colum
     return open_layout(layout.spark, layout.root)
 
 
-
 def append_assigned(layout: Layout, rows: DataFrame) -> Layout:
     """Append rows that already carry their ``part``; a part outside 0..n-1 fails the write."""
     stored = [f for f in layout.schema.fields if f.name != PART]

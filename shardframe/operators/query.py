@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.operators.layout import Layout
+from shardframe.operators.layout import PART, Layout
 
 QUERY_COLUMNS = ("userid", "movieid", "rating")
 
@@ -74,3 +74,9 @@ def point_query_sweep(
             .select(F.col(k).cast("double").alias("value"), layout.label().alias("fragment"), *columns)
         )
     return reduce(DataFrame.unionByName, parts)
+
+
+def fragments_read(layout: Layout, lo: float, hi: float) -> DataFrame:
+    """How many fragments a query between two key bounds has to read, out of all: (fragments_read, fragments)."""
+    needed = layout.scan().where(layout.key_filter(lo, hi)).agg(F.count_distinct(PART).alias("fragments_read"))
+    return needed.withColumn("fragments", F.lit(layout.n).cast("bigint"))

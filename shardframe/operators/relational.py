@@ -90,3 +90,29 @@ def tagged_join(parsed: DataFrame, left_tag: str | None = None, right_tag: str |
         F.col("key").alias("_rkey"), F.col("line").alias("right_line")
     )
     return left.join(right, F.col("key") == F.col("_rkey")).select("key", "left_line", "right_line")
+
+
+def key_pair_counts(parsed: DataFrame, left_tag: str, right_tag: str) -> DataFrame:
+    """What each key gives in :func:`tagged_join`, without joining: (key, <left>_lines, <right>_lines, pairs)."""
+    names = [f"{tag.lower()}_lines" for tag in (left_tag, right_tag)]
+    counts = [F.count_if(F.col("tag") == tag).alias(name) for tag, name in zip((left_tag, right_tag), names, strict=True)]
+    # Adding 0.0 turns -0.0 into 0.0.
+    lines = parsed.where(F.col("tag").isin(left_tag, right_tag)).withColumn("key", F.col("key") + F.lit(0.0))
+    return lines.groupBy("key").agg(*counts).withColumn("pairs", F.col(names[0]) * F.col(names[1]))
+
+
+def unmatched_keys(sides: dict[str, DataFrame], key: str) -> DataFrame:
+    """Keys that only one of two named sides has, with its rows: (side, key, rows).
+
+    Null keys match nothing, so they are listed for each side that has some. Rows are counted
+    before the sides meet, so a hot key is one row there.
+    """
+    (first, left), (second, right) = sides.items()
+    a = left.groupBy(F.col(key).alias("_a")).agg(F.count("*").alias("_rows_a"))
+    b = right.groupBy(F.col(key).alias("_b")).agg(F.count("*").alias("_rows_b"))
+    met = a.join(b, F.col("_a") == F.col("_b"), "full_outer").where("_rows_a is null or _rows_b is null")
+    return met.select(
+        F.when(F.col("_rows_b").isNull(), first).otherwise(second).alias("side"),
+        F.coalesce("_a", "_b").alias(key),
+        F.coalesce("_rows_a", "_rows_b").alias("rows"),
+    )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardframe.operators.audit import check_placement
+from shardframe.operators.compaction import compacted, data_files
 from shardframe.operators.layout import (
     Layout,
     append_assigned,
@@ -104,6 +104,20 @@ def range_insert_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.scan().select("part", *RATING_COLUMNS, "round")
 
 
+def layout_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and files of each fragment, before and after the small files of ten inserts are merged."""
+    run = new_run_dir(spark, "layout_compaction")
+    layout = write_range_layout(table(spark, tables_dir, "movie_ratings").select(*RATING_COLUMNS), f"{run}/range", FRAGMENTS, invalid="drop")
+    # The order of lines doesn't matter here, so the inserts take them by number, without a sort.
+    new = valid_new_ratings(spark, tables_dir)
+    for r in range(ROUNDS):
+        layout = insert_range(layout, new.where(F.pmod("line_id", F.lit(ROUNDS)) == r).drop("line_id"))
+    merged = compacted(layout, f"{run}/compacted")
+    before, after = (data_files(x).select("part", F.col("files").alias(name)) for x, name in ((layout, "files_before"), (merged, "files_after")))
+    counted = merged.sizes().join(before, "part", "left").join(after, "part", "left")
+    return counted.select("part", "rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files_before", "files_after")])
+
+
 def round_robin_insert_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten successive round-robin inserts, each continuing the cursor the last one left."""
     run = new_run_dir(spark, "round_robin_insert_rounds")
@@ -196,3 +210,11 @@ base_count AS (SELECT count(*) AS c FROM movie_ratings)
 SELECT part, userid, movieid, rating, CAST(NULL AS INTEGER) AS round FROM round_robin_layout
 UNION ALL
 SELECT CAST((c + j) % 5 AS INTEGER), userid, movieid, rating, round FROM rounds, base_count"""
+
+COMPACTED_ROWS_SQL = "WITH" + SQL_RANGE_LAYOUT + "," + SQL_PARSED_RATING_LINES + """,
+stored AS (
+  SELECT part FROM range_layout
+  UNION ALL
+  SELECT CAST(greatest(ceil(rating) - 1, 0) AS INTEGER) FROM new_ratings WHERE rating BETWEEN 0 AND 5 AND NOT isnan(rating)
+)
+SELECT CAST(p.range AS INTEGER) AS part, count(s.part) AS rows FROM range(5) p LEFT JOIN stored s ON s.part = p.range GROUP BY 1"""

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardframe.functions.partition import range_fragment
+from shardframe.functions.partition import in_domain, range_fragment
 from shardframe.operators.audit import audit_layout, balance_report
 from shardframe.operators.layout import (
     STORAGE_ORDER,
@@ -45,6 +45,15 @@ def range_layout_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     return layout.scan().select(*LAYOUT_COLUMNS)
 
 
+def current_ratings_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A range layout of each user's latest usable rating of each movie; of equally late ones the highest."""
+    run = new_run_dir(spark, "current_ratings_layout")
+    usable = table(spark, tables_dir, "movie_ratings").where(F.col("movieid").isNotNull() & in_domain("rating", 0.0, 5.0))
+    latest = usable.groupBy("userid", "movieid").agg(F.max(F.struct("ts", "rating")).alias("last"))
+    layout = write_range_layout(latest.select("userid", "movieid", "last.rating", "last.ts"), f"{run}/range", FRAGMENTS)
+    return layout.scan().select(*LAYOUT_COLUMNS, "ts")
+
+
 def round_robin_fragment_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating row dealt to fragment ``k mod n`` by its position ``k`` in load order."""
     ratings = table(spark, tables_dir, "movie_ratings")
@@ -199,3 +208,8 @@ SELECT CAST(greatest(ceil(rating * 12 / 5) - 1, 0) AS INTEGER) AS part, userid,
 FROM movie_ratings WHERE rating BETWEEN 0 AND 5 AND NOT isnan(rating)"""
 
 ROUND_ROBIN_TO_RANGE_SQL = RANGE_LAYOUT_ROWS_SQL
+
+CURRENT_RATINGS_SQL = """
+SELECT CAST(greatest(ceil(rating) - 1, 0) AS INTEGER) AS part, userid, movieid, rating, ts
+FROM movie_ratings WHERE movieid IS NOT NULL AND rating BETWEEN 0 AND 5 AND NOT isnan(rating)
+QUALIFY row_number() OVER (PARTITION BY userid, movieid ORDER BY ts DESC, rating DESC) = 1"""

@@ -46,6 +46,11 @@ def decimal_number(value: Column) -> Column:
     return F.when(ok, value.try_cast("double"))
 
 
+def whole_id(value: Column) -> Column:
+    """The field as a bigint when it is a whole number, perhaps with a point and zeros behind it, else null."""
+    return F.regexp_extract(value, r"\A([+-]?[0-9]+)(?:[.]0*)?\z", 1).try_cast("bigint")
+
+
 def checked(reason: Column, line: Column, malformed: str) -> Column:
     """True for lines without a reject reason. ``malformed="fail"`` raises an error for rejected lines that aren't blank."""
     if malformed not in ("drop", "fail"):
@@ -56,6 +61,28 @@ def checked(reason: Column, line: Column, malformed: str) -> Column:
     return F.when(reason.isNull(), True).when(reason == "blank", False).otherwise(error.cast("boolean"))
 
 
+class MalformedLineError(ValueError):
+    """A strict load met a malformed line: its ``line_id`` (if the lines are numbered), ``reason`` and ``line``."""
+
+    def __init__(self, line_id: int | None, reason: str, line: str) -> None:
+        self.line_id, self.reason, self.line = line_id, reason, line
+        where = "" if line_id is None else f" at line {line_id}"
+        super().__init__(f"malformed line ({reason}): {line[:200]}{where}")
+
+
+def refuse_malformed(classified: DataFrame, line_col: str, id_col: str = "line_id") -> None:
+    """Raise :class:`MalformedLineError` for the first malformed line, before a load touches its table.
+
+    Replacing a table removes the old rows before new ones are written, so an error during the
+    write would be too late. This takes a pass of its own over the lines.
+    """
+    number = F.col(id_col) if id_col in classified.columns else F.lit(None).cast("bigint")
+    wrong = classified.where("reason is not null and reason <> 'blank'")
+    first = wrong.agg(F.min(F.struct(number.alias("id"), "reason", F.col(line_col).alias("line"))).alias("first")).first()["first"]
+    if first is not None:
+        raise MalformedLineError(*first)
+
+
 def computed_once(df: DataFrame) -> DataFrame:
     """``df`` unchanged, but with its columns produced by a generator.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.sources.fields import WHOLE_NUMBER, checked, computed_once, decimal_number, field, is_blank, strip_one_cr, whole_number
+from shardframe.sources.fields import WHOLE_NUMBER, checked, computed_once, decimal_number, field, is_blank, refuse_malformed, strip_one_cr, whole_number
 
 RATING_COLUMNS = ("userid", "movieid", "rating")
 REJECT_REASONS = ("field_count", "userid", "movieid", "rating", "timestamp")
@@ -84,7 +84,7 @@ def load_ratings(
 ) -> None:
     """Load the lines into the ratings table at ``target``.
 
-    A malformed line ends the load before anything is added; ``malformed="drop"`` leaves it out.
+    A malformed line ends the load before the table is touched; ``malformed="drop"`` leaves it out.
 
     ``mode="append"`` creates the table if absent and adds the rows, so loading twice
     adds them twice; ``mode="overwrite"`` replaces the table. With ``order_by`` the
@@ -93,6 +93,8 @@ def load_ratings(
     """
     if mode not in ("append", "overwrite"):
         raise ValueError(f"mode must be 'append' or 'overwrite', got {mode!r}")
+    if malformed == "fail":
+        refuse_malformed(classify_rating_lines(lines, line_col), line_col)
     keep = (order_by,) if order_by else ()
     rows = parse_rating_lines(lines, line_col, keep, malformed)
     if order_by:

@@ -10,18 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.sources.fields import checked, computed_once, decimal_number, is_blank, strip_blanks
+from shardframe.sources.fields import checked, computed_once, decimal_number, is_blank, refuse_malformed, strip_blanks, strip_one_cr, whole_id
 
 
 def classify_tagged_lines(lines: DataFrame, line_col: str = "line", key_type: str = "double") -> DataFrame:
     """Add ``tag``, ``key`` and ``reason`` (null when usable, else ``blank``, ``field_count`` or ``key``).
 
-    Doubles merge whole numbers beyond 2^53; ``key_type="decimal(38,0)"`` keeps them apart.
+    Doubles merge whole numbers beyond 2^53. ``key_type="bigint"`` keeps them apart and takes
+    whole numbers only.
     """
-    key = strip_blanks(F.get("_parts", 1))
+    if key_type not in ("double", "bigint"):
+        raise ValueError(f"key_type must be 'double' or 'bigint', got {key_type!r}")
+    text = strip_blanks(F.get("_parts", 1))
+    key = decimal_number(text) if key_type == "double" else whole_id(text)
     split = lines.select("*", F.split(F.col(line_col), ", ", -1).alias("_parts"))
     keyed = split.select(
-        "*", F.get("_parts", 0).alias("_tag"), F.when(decimal_number(key).isNotNull(), key.try_cast(key_type)).alias("_key")
+        "*", F.get("_parts", 0).alias("_tag"), key.alias("_key")
     )
     reason = (
         F.when(is_blank(F.col(line_col)), F.lit("blank"))
@@ -48,3 +52,14 @@ def tagged_line_quarantine(lines: DataFrame, line_col: str = "line", id_col: str
     """Lines that cannot take part in a join: ``(line_id, line, reason)``."""
     c = classify_tagged_lines(lines, line_col)
     return c.where(F.col("reason").isNotNull()).select(id_col, line_col, "reason")
+
+
+def load_tagged(lines: DataFrame, target: str, line_col: str = "line", malformed: str = "fail") -> None:
+    """Replace the table at ``target`` by the lines' ``(tag, key, line)``, without a trailing carriage return.
+
+    A malformed line ends the load before the table is touched; ``malformed="drop"`` leaves it out.
+    """
+    text = lines.withColumn(line_col, strip_one_cr(F.col(line_col)))
+    if malformed == "fail":
+        refuse_malformed(classify_tagged_lines(text, line_col), line_col)
+    parse_tagged_lines(text, line_col, (), malformed=malformed).write.mode("overwrite").parquet(target)

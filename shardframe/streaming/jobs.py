@@ -135,3 +135,12 @@ def stream_tagged_join(
     joined = left.join(right, (F.col("key") == F.col("_rkey")) & (F.col("_ls") == F.col("_rs")), "inner")
     out = joined.select("key", "left_line", "right_line")
     _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+
+
+def publish_ratings(spark: SparkSession, target: str, root: str) -> DataFrame:
+    """Store the ratings table with every committed stream append at ``root``, as files that any Parquet reader sees.
+
+    Streams may go on appending to ``target`` meanwhile; rows committed later are in the next copy.
+    """
+    read_ratings_table(spark, target).write.parquet(root)
+    return spark.read.parquet(root)

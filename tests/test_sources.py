@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from shardframe.sources.businesses import business_record_quarantine, flatten_business_records
 from shardframe.sources.lines import read_lines
-from shardframe.sources.movies import parse_movie_lines
+from shardframe.sources.movies import load_movies, parse_movie_lines
 from shardframe.sources.ratings import classify_rating_lines, load_ratings, parse_rating_lines
-from shardframe.sources.tagged import classify_tagged_lines, parse_tagged_lines
+from shardframe.sources.fields import MalformedLineError
+from shardframe.sources.tagged import load_tagged, parse_tagged_lines, tagged_line_quarantine
 from shardframe.session import new_run_dir
 
 # Made-up raw rating lines, one per case.
@@ -148,6 +149,27 @@ def test_business_payloads(spark):
     assert reasons == {3: "invalid_json", 4: "invalid_json", 5: "no_records_array", 6: "no_records_array", 7: "no_records_array"}
 
 
+def test_failed_strict_load_leaves_the_table_as_it_was(spark):
+    run = new_run_dir(spark, "strict")
+    good = spark.createDataFrame([(0, "1::2::3.5::1")], "line_id BIGINT, line STRING")
+    bad = spark.createDataFrame([(7, "x"), (3, "1::y::3.5::1"), (1, " ")], "line_id BIGINT, line STRING")
+    load_ratings(good, f"{run}/ratings")
+    for mode in ("append", "overwrite"):
+        with pytest.raises(MalformedLineError) as error:
+            load_ratings(bad, f"{run}/ratings", mode=mode)
+        assert (error.value.line_id, error.value.reason) == (3, "movieid")
+        assert spark.read.parquet(f"{run}/ratings").count() == 1
+    movies = good.selectExpr("line_id", "'5_Made up_Drama' line")
+    load_movies(movies, f"{run}/movies")
+    with pytest.raises(MalformedLineError):
+        load_movies(bad, f"{run}/movies")
+    assert spark.read.parquet(f"{run}/movies").count() == 1
+    with pytest.raises(MalformedLineError):
+        load_tagged(bad, f"{run}/tagged")
+    load_tagged(bad, f"{run}/tagged", malformed="drop")
+    assert spark.read.parquet(f"{run}/tagged").count() == 0
+
+
 def test_strict_load_ends_at_a_malformed_line(spark):
     run = new_run_dir(spark, "strict")
     lines = spark.createDataFrame([(0, "1::2::3.5::1"), (1, ""), (2, "1::2::3.5")], "line_id BIGINT, line STRING")
@@ -166,8 +188,13 @@ def test_tagged_keys_are_plain_numbers(spark):
     keys = ["12d", "3f", "0x1p3", "\t7 ", "1e2", str(2**53), str(2**53 + 1)]
     lines = spark.createDataFrame([(i, f"R, {k}, x") for i, k in enumerate(keys)], "line_id BIGINT, line STRING")
     assert [r.key for r in parse_tagged_lines(lines).orderBy("line_id").collect()] == [7, 100, 2.0**53, 2.0**53]
-    exact = parse_tagged_lines(lines, key_type="decimal(38,0)")
-    assert [int(r.key) for r in exact.orderBy("line_id").collect()] == [7, 100, 2**53, 2**53 + 1]
+
+
+def test_whole_number_ids_are_compared_exactly(spark):
+    keys = ["\t7 ", "-7.00", "+7.", "7.5", "1e2", "nan", str(2**53), str(2**53 + 1), str(2**63)]
+    lines = spark.createDataFrame([(i, f"R, {k}, x") for i, k in enumerate(keys)], "line_id BIGINT, line STRING")
+    exact = parse_tagged_lines(lines, key_type="bigint")
+    assert [r.key for r in exact.orderBy("line_id").collect()] == [7, -7, 7, 2**53, 2**53 + 1]
 
 
 def test_business_documents_that_are_unusual_but_valid(spark):
