@@ -92,13 +92,14 @@ def mixed_to_targets(documents: DataFrame, size: Column, sources: Column, weigh:
     taken is the size that the mix uses of a document, repeats counted: at most ``repeats`` times
     its size. All documents of a pattern are used equally often, give or take one; seeded
     documents are used once more, the last of them in part, so a quota is met to the word. The
-    result depends on the rows and the seed only. Documents of size 0 give nothing.
+    result depends on the rows and the seed only. Documents of size 0 give nothing. Existing
+    columns of the four names are replaced.
 
     Only one row per membership pattern reaches the driver.
     """
     spark = documents.sparkSession
     named = F.array_sort(F.array_distinct(F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("0"), s), F.lit("1")))))
-    rows = documents.withColumn("size", F.coalesce(size, F.lit(0)).cast("long")).withColumn("_pattern", F.coalesce(named, F.array().cast("array<string>")))
+    rows = documents.withColumn("size", F.coalesce(size, F.lit(0)).cast("long")).withColumn("_pattern", F.coalesce(named, F.array().cast("array<string>"))).drop("source_size", "target", "taken")
     sums = {tuple(r["_pattern"]): r["n"] for r in rows.groupBy("_pattern").agg(F.sum("size").alias("n")).collect()}
     sizes = {s: sum(n for p, n in sums.items() if s in p) for s in sorted({s for p in sums for s in p})}
     goal = targets(sizes, {s: weigh[i % len(weigh)] for i, s in enumerate(sizes)}, repeats)
@@ -107,7 +108,7 @@ def mixed_to_targets(documents: DataFrame, size: Column, sources: Column, weigh:
         [(list(p), sum(sizes[s] for s in p), float(sum(goal[s] for s in p)), *(divmod(given[p], n) if n else (0, 0))) for p, n in sums.items()],
         "_pattern array<string>, source_size long, target double, _whole long, _more long",
     )
-    keys = [c for c, kind in documents.dtypes if not kind.startswith(("map", "variant"))]
+    keys = [c for c, kind in rows.drop("_pattern").dtypes if not kind.startswith(("map", "variant"))]
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *keys)).withColumn("_part", F.pmod("_draw", F.lit(PARTS)).cast("int"))
     parts = drawn.groupBy("_pattern", "_part").agg(F.sum("size").alias("_n"))
     before = Window.partitionBy("_pattern").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

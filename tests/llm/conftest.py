@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, removed string, score string, size string"
+SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, removed string, score string, size string, target string, source_size string, taken string"
 
 
 def words(seed: int, n: int) -> str:
@@ -31,7 +31,7 @@ def texts() -> list[tuple[int | None, str | None]]:
 
 @pytest.fixture(scope="session")
 def odd(spark):
-    rows = [(i, t, "en" if i and i % 2 else None, [None, "a", "b", "c"][k % 4], len(t or ""), "clash", "clash", "clash") for k, (i, t) in enumerate(texts())]
+    rows = [(i, t, "en" if i and i % 2 else None, [None, "a", "b", "c"][k % 4], len(t or ""), *["clash"] * 6) for k, (i, t) in enumerate(texts())]
     return spark.createDataFrame(rows, SCHEMA).repartition(3).cache()
 
 
