@@ -10,6 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardframe.llm.batches import stored
 from shardframe.llm.disclosure import PATTERNS, count_of, listed, sanitised
 from shardframe.llm.fingerprints import lexicon, stability
 from shardframe.llm.language import learn_languages, with_language
@@ -56,7 +57,8 @@ def similar_documents(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words a training mix takes of each document to meet its source's weight."""
-    documents = _documents(spark, tables).select("doc_id", word_count(F.col("text")).alias("words"), "source")
+    counted = _documents(spark, tables).select("doc_id", word_count(F.col("text")).alias("words"), "source")
+    documents = stored(counted, "word-counts")
     mix = mixed_to_targets(documents, F.col("words"), F.array("source"), SOURCE_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", "taken")
 
