@@ -13,6 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shardframe.llm.batches import stored
+
 #: What each kind looks like. A possessive run and the look-behind keep long runs of letters or
 #: digits linear; they change no match.
 PATTERNS = {
@@ -117,7 +119,8 @@ def revealing_terms(found: DataFrame, share: float = 0.7, contexts: int = 3) ->
     words = F.split(F.lower(F.concat(F.regexp_replace("left", r"\A\S*", ""), F.lit(" "), F.regexp_replace("right", r"\S*\z", ""))), r"[^\p{L}]+", -1)
     pairs = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.struct(F.element_at("words", i).alias("term"), F.xxhash64(F.try_element_at("words", i + 1), F.when(i > 1, F.try_element_at("words", F.greatest(i - 1, F.lit(1))))).alias("beside")))
     seen = near.select("value", words.alias("words")).select("value", F.explode(pairs).alias("p")).select("value", "p.*").filter(F.length("term") >= 3)
-    both = seen.groupBy("value", "term", "beside").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
+    counted = seen.groupBy("value", "term", "beside").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
+    both = stored(counted, "contexts")
     terms = both.groupBy("term").agg(F.sum("places").alias("of_term"))
     values = both.groupBy("value").agg(F.sum("places").alias("of_value"))
     total = values.agg(F.sum("of_value").alias("total"))
