@@ -132,15 +132,18 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
     columns = "hub long, id long, key long, start long, size long, passage long"
     held = stored(read.join(shared, ["id", "key"]).select("id", "key", "text", "ranges").mapInArrow(passages, f"{columns}, words array<long>"), "passages")
     firsts = held.groupBy("hub", "passage", "size").agg(F.min(F.struct("id", "key", "start")).alias("one"), F.first("words").alias("words")).select("hub", "passage", "size", "one.*", "words")
-    again = held.select("hub", "passage", "size", "id", "key", "start").join(firsts.select("hub", "passage", "size", F.col("id").alias("first")), ["hub", "passage", "size"]).filter("id > first")
+    places = held.select("hub", "passage", "size", "id", "key", "start").join(firsts.select("hub", "passage", "size", F.col("id").alias("first")), ["hub", "passage", "size"])
+    again = places.filter("id > first")
 
     def search(shard: pa.Table) -> pa.Table:
-        ids, keys, starts, words = (shard[c].to_pylist() for c in ("id", "key", "start", "words"))
-        rows = [(ids[i], keys[i], starts[i] + a, starts[i] + b) for i, spans in enumerate(repeats_in_shard(list(zip(ids, words, strict=True)), window)) for a, b in spans]
-        return pa.table([pa.array([r[c] for r in rows], pa.int64()) for c in range(4)], ["id", "key", "start", "end"])
-
-    matched = paired_parts(firsts, "passage", SHARD_WORDS).groupBy("hub", "low", "high").applyInArrow(search, "id long, key long, start long, end long")
-    spans = matched.unionAll(again.select("id", "key", "start", (F.col("start") + F.col("size")).alias("end")))
+        ids, hubs, passages, sizes, words = (shard[c].to_pylist() for c in ("id", "hub", "passage", "size", "words"))
+        rows = [(hubs[i], passages[i], sizes[i], a, b) for i, spans in enumerate(repeats_in_shard(list(zip(ids, words, strict=True)), window)) for a, b in spans]
+        return pa.table([pa.array([r[c] for r in rows], pa.int64()) for c in range(5)], ["hub", "passage", "size", "from", "to"])
+
+    matched = paired_parts(firsts, "passage", SHARD_WORDS).groupBy("hub", "low", "high").applyInArrow(search, "hub long, passage long, size long, from long, to long")
+    # The document that has a passage first may have it several times: what was found holds for each.
+    within = places.filter("id = first").join(matched, ["hub", "passage", "size"]).select("id", "key", (F.col("start") + F.col("from")).alias("start"), (F.col("start") + F.col("to")).alias("end"))
+    spans = within.unionAll(again.select("id", "key", "start", (F.col("start") + F.col("size")).alias("end")))
     by_document = spans.distinct().groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

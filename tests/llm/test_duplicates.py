@@ -96,6 +96,16 @@ def test_a_shard_in_parts_removes_the_same(spark, monkeypatch):
     assert _found(got) == _brute_repeats(rows)
 
 
+def test_a_block_that_a_document_has_twice(spark):
+    rows = []
+    for k in range(0, 30, 3):
+        known = words(1000 + k, 60)
+        block = f"{words(1100 + k, 30)} {known} {words(1200 + k, 30)}"
+        rows += [(k, f"{words(1300 + k, 40)} {known} {words(1400 + k, 40)}"), (k + 1, f"{block} {words(1500 + k, 80)} {block}")]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_words", "n_removed", "text")
+    assert _found(got) == _brute_repeats(rows)
+
+
 def test_repeated_chunks(odd):
     first, seen = sorted({(LAST if i is None else i, t) for i, t in texts() if t}, key=lambda r: r[0]), set()
     got = {(r.doc_id, r.n_chars): r for r in without_repeated_chunks(odd).collect()}
