@@ -105,11 +105,11 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(1).take(at), pa.array(anchor), pa.array(start), pa.array(end)], ["id", "key", "anchor", "start", "end"])
 
     found = read.mapInArrow(anchors, "id long, key long, anchor long, start long, end long")
-    by_id = Window.partitionBy("anchor").orderBy("id")
+    same = Window.partitionBy("anchor")
     shared = (
-        found.withColumn("hub", F.first("id").over(by_id))
-        .withColumn("next", F.lead("id").over(by_id))
-        .filter("id > hub or next > id")
+        found.withColumn("hub", F.min("id").over(same))
+        .withColumn("last", F.max("id").over(same))
+        .filter("last > hub")
         .groupBy("id", "key")
         .agg(F.collect_list(F.struct("hub", "start", "end")).alias("ranges"))
     )

@@ -106,6 +106,16 @@ def test_a_block_that_a_document_has_twice(spark):
     assert _found(got) == _brute_repeats(rows)
 
 
+def test_a_phrase_that_the_first_document_has_in_two_contexts(spark):
+    rows = []
+    for k in range(0, 120, 2):
+        phrase = words(3000 + k, 40)
+        contexts = [f"{words(4000 + 2 * k + c, 12)} {phrase} {words(5000 + 2 * k + c, 12)}" for c in range(2)]
+        rows += [(k, f"{contexts[0]} {words(6000 + k, 60)} {contexts[1]}"), (k + 1, f"{words(7000 + k, 30)} {contexts[k // 2 % 2]} {words(8000 + k, 30)}")]
+    got = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", "n_words", "n_removed", "text")
+    assert _found(got) == _brute_repeats(rows)
+
+
 def test_repeated_chunks(odd):
     first, seen = sorted({(LAST if i is None else i, t) for i, t in texts() if t}, key=lambda r: r[0]), set()
     got = {(r.doc_id, r.n_chars): r for r in without_repeated_chunks(odd).collect()}
