@@ -30,7 +30,7 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without multi-line chunks that an earlier one has. A full copy keeps its row, with an empty text."""
+    """Documents without multi-line passages that an earlier one has. A full copy of several lines keeps its row, with an empty text."""
     return without_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
 
 

@@ -1,8 +1,8 @@
-"""Removal of repeated multi-line chunks.
+"""Removal of repeated multi-line passages.
 
-A rolling hash over the hashes of neighbouring lines decides after which lines a text is cut. An
-inserted or deleted line moves only the cuts next to it, so a passage that several documents
-share falls into the same chunks in each. The first occurrence of a chunk stays.
+Every two neighbouring lines that aren't blank are a chunk, so chunks overlap and a passage that
+documents share has the same chunks in each, up to its first and last line. The first occurrence
+of a chunk stays.
 """
 
 from __future__ import annotations
@@ -14,38 +14,29 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.llm.batches import IdFilter, held, slices, stored
+from shardframe.llm.batches import slices, stored
+from shardframe.llm.repeated_spans import merged
 
-#: Lines whose hashes decide about a cut, and the share of places that are cut: one in SPACING.
-ROLLING_LINES = 2
-SPACING = 4
 _LAST = (1 << 63) - 1
-_MASK = (1 << 64) - 1
 
 
-def chunks(text: str) -> list[tuple[int, int, int]]:
-    """(start, end, hash) of each chunk that has two lines or more that aren't blank.
+def chunks(text: str) -> list[tuple[int, int, int, int]]:
+    """(start, end, and two halves of a 128-bit hash) of every two neighbouring lines that aren't blank.
 
-    Positions are characters; a chunk includes the line feed of its last line.
+    Positions are characters. A chunk includes the blank lines behind it, and the first one those
+    before it; the hash leaves these out.
     """
-    out, recent = [], [0] * ROLLING_LINES
-    begin = at = full = 0
-    content = blake2b(digest_size=8)
-    lines = text.split("\n")
-    for i, line in enumerate(lines):
-        end = i == len(lines) - 1
-        at += len(line) + (not end)
-        data = line.encode()
-        recent = [*recent[1:], int.from_bytes(blake2b(data, digest_size=8).digest())]
-        content.update(data + b"\n")
-        full += bool(line.strip())
-        rolled = 0
-        for h in recent:
-            rolled = (rolled * 0x9E3779B97F4A7C15 + h) & _MASK
-        if end or (rolled >> 32) % SPACING == 0:
-            if full > 1:
-                out.append((begin, at, int.from_bytes(content.digest(), signed=True)))
-            begin, full, content = at, 0, blake2b(digest_size=8)
+    opens, closes, at = [], [], 0
+    for line in text.split("\n"):
+        if line.strip():
+            opens.append(at)
+            closes.append(at + len(line))
+        at += len(line) + 1
+    edges = [0, *opens[1:], len(text)]
+    out = []
+    for i in range(len(opens) - 1):
+        content = blake2b(text[opens[i] : closes[i + 1]].encode(), digest_size=16).digest()
+        out.append((edges[i], edges[i + 2], int.from_bytes(content[:8], signed=True), int.from_bytes(content[8:], signed=True)))
     return out
 
 
@@ -58,15 +49,13 @@ def _without(text: Column, spans: Column) -> Column:
 
 
 def without_repeated_chunks(documents: DataFrame) -> DataFrame:
-    """``documents`` without chunks that occur before, in a smaller doc_id or earlier in the text.
+    """``documents`` without passages of two lines or more that occur before, in a smaller doc_id or earlier in the text.
 
     All columns and rows stay; ``text`` is replaced and ``removed`` is added, the [start, end)
     character spans taken out (null if none). A text may end up empty. Null and empty texts stay
     as they are. Rows without an id come last. Rows that agree in id and text count as one
-    document and are treated alike.
-
-    Chunks are matched by hash, and a later one is removed only if its characters equal those of
-    the first.
+    document and are treated alike. Passages are judged on the input texts, and blank lines don't
+    count as lines. Within a text, a chunk that overlaps its first occurrence stays.
     """
     key = [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("_id"), F.xxhash64("text").alias("_key")]
     texts = documents.select(*key, "text")
@@ -74,24 +63,18 @@ def without_repeated_chunks(documents: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             rows = [(i, k, *c) for i, k, text in zip(*(part.column(c).to_pylist() for c in range(3)), strict=True) for c in chunks(text or "")]
-            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(5)], ["_id", "_key", "start", "end", "chunk"])
+            yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.int64()) for c in range(6)], ["_id", "_key", "start", "end", "high", "low"])
 
-    found = stored(texts.mapInArrow(cut, "_id long, _key long, start long, end long, chunk long"), "line-chunks").distinct()
-    place = F.struct("_id", "_key", "start")
-    firsts = found.groupBy("chunk").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").select("chunk", "first")
-    marked = stored(found.join(firsts, "chunk").select("chunk", "_id", "_key", "start", "end", (place == F.col("first")).alias("stays")), "repeated-chunks")
-    spans = marked.groupBy("_id", "_key").agg(F.collect_list(F.struct("chunk", "start", "end", "stays")).alias("marks"))
-    marked_ids = IdFilter(marked.select("_key"))
-    table = marked_ids.sent
+    found = stored(texts.mapInArrow(cut, "_id long, _key long, start long, end long, high long, low long"), "line-chunks")
+    firsts = found.groupBy("high", "low").agg(F.min(F.struct("_id", "_key", "start", "end")).alias("first"), F.count("*").alias("n")).filter("n > 1").select("high", "low", "first")
+    again = found.join(firsts, ["high", "low"]).filter("_id != first._id or _key != first._key or start >= first.end")
+    spans = again.groupBy("_id", "_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(held(table.value, batch.column(3)))
+            whole = [[{"start": a, "end": b} for a, b in merged([(s["start"], s["end"]) for s in row])] for row in batch.column(2).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(whole, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))], ["_id", "_key", "removed"])
 
-    candidates = texts.withColumn("_cell", marked_ids.cell("_key")).mapInArrow(likely, "_id long, _key long, text string, _cell long")
-    with_text = candidates.join(spans, ["_id", "_key"]).select("_id", "_key", "text", F.explode("marks").alias("m"))
-    content = with_text.select("_id", "_key", "m.*", F.rtrim(F.substring("text", F.col("m.start").cast("int") + 1, (F.col("m.end") - F.col("m.start")).cast("int")), F.lit("\n")).alias("lines"))
-    same = content.filter("not stays").join(content.filter("stays").select("chunk", "lines"), ["chunk", "lines"])
-    removed = same.groupBy("_id", "_key").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("removed"))
+    removed = spans.mapInArrow(join, "_id long, _key long, removed array<struct<start:bigint,end:bigint>>")
     joined = documents.drop("removed").select("*", *key).join(removed, ["_id", "_key"], "left")
     return joined.withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("removed")))).drop("_id", "_key")

@@ -9,7 +9,7 @@ import pytest
 
 from shardframe.llm import repeated_spans, shingle_join
 from shardframe.llm.components import components
-from shardframe.llm.line_chunks import chunks, without_repeated_chunks
+from shardframe.llm.line_chunks import without_repeated_chunks
 from shardframe.llm.repeated_spans import without_repeats
 from shardframe.llm.shingle_join import Family, similar_groups
 from tests.llm.conftest import texts, words
@@ -116,21 +116,47 @@ def test_a_phrase_that_the_first_document_has_in_two_contexts(spark):
     assert _found(got) == _brute_repeats(rows)
 
 
+def _brute_lines(documents):
+    """For each (id, text) the lines that stay, without the blank ones."""
+    first, out = {}, {}
+    for i, text in sorted({(LAST if i is None else i, t or "") for i, t in documents}, key=lambda r: r[0]):
+        lines = text.split("\n")
+        full = [k for k, line in enumerate(lines) if line.strip()]
+        gone = set()
+        for n, (a, b) in enumerate(zip(full, full[1:], strict=False)):
+            where = first.setdefault("\n".join(lines[a : b + 1]), (i, text, n))
+            if where[:2] != (i, text) or n >= where[2] + 2:
+                gone |= {a, b}
+        out[i, text] = [lines[k] for k in full if k not in gone]
+    return out
+
+
+def _full_lines(text):
+    return [line for line in (text or "").split("\n") if line.strip()]
+
+
 def test_repeated_chunks(odd):
-    first, seen = sorted({(LAST if i is None else i, t) for i, t in texts() if t}, key=lambda r: r[0]), set()
-    got = {(r.doc_id, r.n_chars): r for r in without_repeated_chunks(odd).collect()}
-    assert len(got) == len({(i, len(t or "")) for i, t in texts()})
-    for i, text in first:
-        kept, at = "", 0
-        for start, end, _ in chunks(text):
-            lines = text[start:end].rstrip("\n")
-            if lines in seen:
-                kept, at = kept + text[at:start], end
-            seen.add(lines)
-        row = got[None if i == LAST else i, len(text)]
-        assert row.text == kept + text[at:] and (row.removed is None) == (row.text == text)
+    want = {(i, len(t)): lines for (i, t), lines in _brute_lines(texts()).items()}
+    rows = without_repeated_chunks(odd).collect()
+    assert len(rows) == len(texts())
+    before = {(i, len(t or "")): t for i, t in texts()}
+    for r in rows:
+        assert _full_lines(r.text) == want[LAST if r.doc_id is None else r.doc_id, r.n_chars]
+        assert (r.removed is None) == (r.text == before[r.doc_id, r.n_chars])
     shifted = dict(texts())[18]  # one line more than the document before it
-    assert len(got[18, len(shifted)].text) < len(shifted) / 2
+    assert next(r.text for r in rows if r.doc_id == 18) == shifted.split("\n")[0] + "\n"
+
+
+def test_shared_passages_go_whole(spark):
+    rows = []
+    for k in range(0, 120, 3):
+        passage = "\n".join(words(9000 + 20 * k + j, 6) for j in range(2 + k % 9))
+        own = [words(20_000 + 10 * k + j, 6) for j in range(4)]
+        rows += [(k, f"{own[0]}\n{passage}\n{own[1]}"), (k + 1, f"{own[2]}\n{passage}\n\n{own[3]}\n{passage}"), (k + 2, f"\n{own[0]}\n{passage}\n{own[1]}\n\n")]
+    rows += [(500, "é line\n" * 7), (501, None)]
+    got = {r.doc_id: r.text for r in without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {i: _full_lines(t) for i, t in got.items()} == {i: lines for (i, _), lines in _brute_lines(rows).items()}
+    assert all(got[k + 2] == "" and len(_full_lines(got[k + 1])) == 2 for k in range(0, 120, 3)) and got[500] == "é line\n" * 2
 
 
 @pytest.mark.parametrize("operator", [similar_groups, without_repeats, without_repeated_chunks])
