@@ -107,8 +107,8 @@ def revealing_terms(found: DataFrame, share: float = 0.7, contexts: int = 3) ->
 
     ``found`` has text and base. A term counts if PMI(term, value) reaches ``share`` of the
     value's information -log p(value), and if it stands next to different words in at least
-    ``contexts`` places, and in half of all places it shares with the value. Copies of one
-    passage are therefore no evidence. Terms are words of three letters or more in lower case.
+    ``contexts`` places. Every such place counts once, so copies of a passage are no evidence for
+    a term or against it. Terms are words of three letters or more in lower case.
     """
     near = found.select("text", F.explode("base").alias("s")).select(
         F.lower("s.value").alias("value"),
@@ -119,12 +119,12 @@ def revealing_terms(found: DataFrame, share: float = 0.7, contexts: int = 3) ->
     words = F.split(F.lower(F.concat(F.regexp_replace("left", r"\A\S*", ""), F.lit(" "), F.regexp_replace("right", r"\S*\z", ""))), r"[^\p{L}]+", -1)
     pairs = F.transform(F.sequence(F.lit(1), F.size("words")), lambda i: F.struct(F.element_at("words", i).alias("term"), F.xxhash64(F.try_element_at("words", i + 1), F.when(i > 1, F.try_element_at("words", F.greatest(i - 1, F.lit(1))))).alias("beside")))
     seen = near.select("value", words.alias("words")).select("value", F.explode(pairs).alias("p")).select("value", "p.*").filter(F.length("term") >= 3)
-    counted = seen.groupBy("value", "term", "beside").agg(F.count("*").alias("n")).groupBy("value", "term").agg(F.count("*").alias("places"), F.sum("n").alias("n"))
+    counted = seen.distinct().groupBy("value", "term").agg(F.count("*").alias("places"))
     both = stored(counted, "contexts")
     terms = both.groupBy("term").agg(F.sum("places").alias("of_term"))
     values = both.groupBy("value").agg(F.sum("places").alias("of_value"))
     total = values.agg(F.sum("of_value").alias("total"))
-    often = both.filter((F.col("places") >= contexts) & (F.col("places") * 2 >= F.col("n")))
+    often = both.filter(F.col("places") >= contexts)
     known = F.log(F.col("total") / F.col("of_value"))
     shared = F.log(F.col("total") * F.col("places") / (F.col("of_term") * F.col("of_value")))
     told = often.join(terms, "term").join(values, "value").join(F.broadcast(total)).filter((known > 0) & (shared >= share * known))

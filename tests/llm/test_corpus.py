@@ -174,6 +174,15 @@ def test_terms_that_give_a_person_away(spark):
         assert r.terms == (["Zorblatt"] if r.doc_id < 100 else []) and "example.com" not in r.clean and "Zorblatt" not in r.clean
 
 
+def test_copies_of_one_passage_hide_no_term(spark):
+    # The made-up name Zorblatt stands next to one address in 12 contexts, and one of these texts has 20 copies.
+    rows = [(i, f"{words(i, 3)} Zorblatt {words(900 + i, 2)} mail z@example.com please {words(500 + i, 2)}") for i in range(12)]
+    rows += [(20 + i, rows[0][1]) for i in range(20)]
+    rows += [(100 + i, f"{words(1000 + i, 4)} mail p{i}@example.com please {words(2000 + i, 3)}") for i in range(60)]
+    found = sanitised(spark.createDataFrame(rows, "doc_id long, text string")).select("doc_id", F.transform(F.filter("spans", lambda s: s["kind"] == "term"), lambda s: s["value"]).alias("terms"))
+    assert {r.doc_id: r.terms for r in found.collect()} == {i: ["Zorblatt"] if i < 100 else [] for i, _ in rows}
+
+
 @pytest.mark.parametrize("shards", [0, -1])
 def test_shards_must_be_positive(odd, shards):
     with pytest.raises(ValueError):
