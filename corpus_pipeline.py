@@ -35,10 +35,14 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document of smallest id of every group of near duplicates, and all documents without one."""
-    first = similar_groups(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.unionByName(docs.filter("doc_id is null")).select(*COLUMNS)
+    """The document of smallest id of every group of near duplicates, and all documents without one.
+
+    Documents without an id are told apart by their text, and come after most others.
+    """
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)) + F.lit(1 << 62)
+    named = docs.withColumn("_id", F.coalesce(F.col("doc_id").cast("long"), by_text))
+    first = similar_groups(named.select(F.col("_id").alias("doc_id"), "text")).filter("doc_id = component_id").select(F.col("doc_id").alias("_id")).distinct()
+    return named.join(first, "_id", "left_semi").dropDuplicates(["_id", "text"]).select(*COLUMNS)
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from corpus_pipeline import one_of_each_group
 from shardframe.llm import repeated_spans, shingle_join
 from shardframe.llm.components import components
 from shardframe.llm.line_chunks import without_repeated_chunks
@@ -159,6 +160,13 @@ def test_shared_passages_go_whole(spark):
     assert all(got[k + 2] == "" and len(_full_lines(got[k + 1])) == 2 for k in range(0, 120, 3)) and got[500] == "é line\n" * 2
 
 
+def test_one_of_each_group_without_ids(spark):
+    a, b = words(80, 60), words(81, 60)
+    rows = [(1, a), (None, a), (None, a + " more"), (None, b), (None, b), (2, words(82, 60))]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars int")
+    assert _found(one_of_each_group(spark, docs, "").select("doc_id", "text")) == sorted([rows[0], rows[3], rows[5]], key=str)
+
+
 @pytest.mark.parametrize("operator", [similar_groups, without_repeats, without_repeated_chunks])
 def test_empty_tables(empty, operator):
     assert operator(empty).count() == 0
