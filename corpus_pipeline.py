@@ -20,13 +20,15 @@ from shardframe.llm.queries import SOURCE_WEIGHTS
 from shardframe.llm.shingle_join import similar_groups
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+#: From this score on, the language of the text counts more than its label.
+CLEAR_SCORE = 0.1
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a known language. Missing languages are filled in; texts without a letter go."""
+    """Documents in a known language. Missing and clearly wrong labels are replaced; texts without a letter go."""
     model = learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
     found = with_language(docs.select(*COLUMNS), model).filter(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return found.withColumn("lang", F.when(F.col("lang").isNull() | (F.col("score") >= CLEAR_SCORE), F.col("lang_pred")).otherwise(F.col("lang"))).select(*COLUMNS)
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from corpus_pipeline import known_language
 from shardframe.llm.disclosure import PATTERNS, listed, sanitised
 from shardframe.llm.fingerprints import lexicon, stability
 from shardframe.llm.language import UNKNOWN, learn_languages, with_language
@@ -120,6 +121,15 @@ def test_languages_on_held_out_text(spark, odd, empty):
     assert with_language(empty, model).count() == 0
 
 
+def test_a_wrong_language_label_is_replaced(spark):
+    # Two made-up languages that differ in their syllables. The document with the wrong label is in no sample.
+    draw, parts = np.random.default_rng(6), {"x": ["ba", "ko", "mi", "tu"], "y": ["ost", "ein", "urr", "ba"]}
+    last = spark.range(240).orderBy(F.xxhash64("id").desc()).first().id
+    rows = [(i, " ".join("".join(draw.choice(parts["xy"[i % 2]], 3)) for _ in range(12)), "xy"[(i + (i == last)) % 2], "web", 9) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    assert {r.doc_id: r.lang for r in known_language(spark, docs, "").collect()}[last] == "xy"[last % 2]
+
+
 def test_fingerprints_against_the_next_document(spark, odd, empty, monkeypatch):
     monkeypatch.setattr("shardframe.llm.fingerprints.STRETCH", 80)
     rows = [(i * 3, words(i % 290, 30 + i % 70)) for i in range(300)]
