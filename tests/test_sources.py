@@ -10,7 +10,7 @@ from shardframe.sources.lines import read_lines
 from shardframe.sources.movies import load_movies, parse_movie_lines
 from shardframe.sources.ratings import classify_rating_lines, load_ratings, parse_rating_lines
 from shardframe.sources.fields import MalformedLineError
-from shardframe.sources.tagged import load_tagged, parse_tagged_lines, tagged_line_quarantine
+from shardframe.sources.tagged import classify_tagged_lines, load_tagged, parse_tagged_lines, tagged_line_quarantine
 from shardframe.session import new_run_dir
 
 # Made-up raw rating lines, one per case.
