@@ -46,6 +46,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def unused(df: DataFrame, *names: str) -> list[str]:
+    """``names`` for columns of a job's own, longer by underscores where ``df`` has such a column."""
+    taken, out = {c.lower() for c in df.columns}, []
+    for name in names:
+        while name.lower() in taken:
+            name += "_"
+        out.append(name)
+    return out
+
+
 def paired_parts(members: DataFrame, key: str, limit: int) -> DataFrame:
     """``members`` (hub, size and others) with low and high, so that any two rows of a hub meet in
     one group of (hub, low, high).

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardframe.llm.batches import stored
+from shardframe.llm.centroids import clustered, usable_vectors
 from shardframe.llm.disclosure import PATTERNS, count_of, listed, sanitised
+from shardframe.llm.exact_copies import with_copies, with_single_blanks
 from shardframe.llm.fingerprints import lexicon, stability
 from shardframe.llm.language import learn_languages, with_language
 from shardframe.llm.line_chunks import without_repeated_chunks
@@ -93,3 +95,22 @@ def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     found = sanitised(_documents(spark, tables).select("doc_id", "text"))
     counts = [count_of(F.col("base"), kind).alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(listed(F.col("base")), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Which documents are copies of an earlier one, and the checksum of every text."""
+    checksum = F.sha2(with_single_blanks(F.col("text")), 256)
+    marked = with_copies(_documents(spark, tables).select("doc_id", "text", checksum.alias("text_sha256")))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every vector of 64 components, in steps of 1/64, with its distance and inertia."""
+    vectors = usable_vectors(spark.read.parquet(f"{tables}/embeddings.parquet"), "vec_id", "embedding", 64, 64)
+    assigned, centroids = clustered(vectors)
+    digests = [(i, ",".join(map(str, c))) for i, c in enumerate(centroids)]
+    named = spark.createDataFrame(digests, "cluster int, components string").withColumn("centroid_sha256", F.sha2("components", 256))
+    sums = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    total = sums.agg(F.sum("cluster_inertia")).first()[0]
+    known = F.broadcast(sums.join(named, "cluster"))
+    return assigned.join(known, "cluster").select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", F.lit(total).cast("long").alias("inertia"), "centroid_sha256")
