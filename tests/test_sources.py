@@ -5,13 +5,13 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shardframe.sources.businesses import business_record_quarantine, flatten_business_records
+from shardframe.sources.businesses import BrokenFilesError, business_record_quarantine, flatten_business_records, load_business_files
 from shardframe.sources.lines import read_lines
 from shardframe.sources.movies import load_movies, parse_movie_lines
 from shardframe.sources.ratings import classify_rating_lines, load_ratings, parse_rating_lines
 from shardframe.sources.fields import MalformedLineError
 from shardframe.sources.tagged import classify_tagged_lines, load_tagged, parse_tagged_lines, tagged_line_quarantine
-from shardframe.session import new_run_dir
+from shardframe.session import new_run_dir, path_exists
 
 # Made-up raw rating lines, one per case.
 RATING_LINES = [
@@ -217,3 +217,46 @@ def test_a_large_document_loads(spark):
     payload = F.concat(F.lit('{"BusinessRecords": ['), F.array_join(F.array_repeat(record, 20), ","), F.lit("]}"))
     large = spark.range(1).select(F.col("id").alias("record_id"), payload.alias("payload"))
     assert flatten_business_records(large).filter("length(name) = 1000000").count() == 20
+
+
+def test_business_files_of_both_forms(spark, tmp_path):
+    # Made-up business files; the broken ones are cut off or have other text among their lines.
+    files = {
+        "one-line": '{"BusinessRecords": [{"business_id": "a1"}, {"business_id": "a2", "name": "x\\ny"}]}',
+        "pretty": '{\n  "BusinessRecords": [\n{"business_id": "b1"}\n,\n\n{"business_id": "b2"}\n]\n}\n',
+        "lines": '{"business_id": "c1"}\n\n {"business_id": 17, "latitude": "1.5"} \n{"BusinessRecords": [{"business_id": "c3"}]}\n',
+        "one-record": '{"business_id": "d1"}',
+        "no-records": '{"BusinessRecords": []}',
+        "cut-document": '{"BusinessRecords": [{"business_id": "e1"}, {"busi',
+        "cut-pretty": '{"BusinessRecords": [\n{"business_id": "e2"},\n{"busi',
+        "cut-lines": '{"business_id": "e3"}\n{"business_id": "e4"}\n{"busi',
+        "first-line-cut": '{"busi\n{"business_id": "e5"}\n',
+        "two-documents": '{"BusinessRecords": [\n]}\n{"BusinessRecords": [\n]}',
+        "no-object": '17\n',
+        "blank": " \n\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    run = new_run_dir(spark, "business_files")
+    broken = {"cut-document", "cut-pretty", "cut-lines", "first-line-cut", "two-documents", "no-object"}
+    with pytest.raises(BrokenFilesError) as error:
+        load_business_files(spark, str(tmp_path), f"{run}/strict", f"{run}/strict-verdicts")
+    assert {f.rsplit("/", 1)[1] for f in error.value.files} == broken and not path_exists(spark, f"{run}/strict")
+    load_business_files(spark, str(tmp_path), f"{run}/loaded", f"{run}/verdicts", broken="drop")
+    assert sorted(r.business_id for r in spark.read.parquet(f"{run}/loaded").collect()) == ["17", "a1", "a2", "b1", "b2", "c1", "c3", "d1"]
+    found = {r.file.rsplit("/", 1)[1]: (r.form, r.records, r.broken) for r in spark.read.parquet(f"{run}/verdicts").collect()}
+    assert {f for f, (_, _, bad) in found.items() if bad} == broken and "blank" not in found
+    assert found["one-line"] == found["pretty"] == ("document", 2, False) and found["lines"] == ("lines", 3, False) and found["no-records"][1] == 0
+
+
+def test_a_large_file_of_lines_is_split(spark, tmp_path):
+    rows = [f'{{"business_id": "{i}", "name": "{"n" * (i % 50)}"}}' for i in range(3000)]
+    (tmp_path / "lines").write_text("\n".join(rows))
+    run = new_run_dir(spark, "split_lines")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        load_business_files(spark, str(tmp_path), f"{run}/loaded", f"{run}/verdicts")
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(int(r.business_id) for r in spark.read.parquet(f"{run}/loaded").collect()) == list(range(3000))
