@@ -1,7 +1,8 @@
 """Partitioned layouts: a table split into ``n`` numbered fragments.
 
-A layout is one Parquet dataset partitioned by an integer column ``part``
-(``<root>/part=<i>/``) plus a ``<root>/_layout/`` record describing it: the scheme,
+A layout is one Parquet dataset partitioned by an integer column ``part`` and the load that
+stored a row (``<root>/part=<i>/load=<name>/``, see :mod:`shardframe.operators.storage`), plus a
+``<root>/_layout/`` record describing it: the scheme,
 ``n``, the key and domain for range layouts, the label prefix and the stored schema.
 The record is needed because an empty fragment has no folder and an empty layout has
 no files to infer a schema from. Parquet readers skip ``_``-prefixed folders, so the
@@ -39,7 +40,7 @@ from shardframe.functions.partition import (
 )
 from shardframe.operators.bounds import quantile_cuts
 from shardframe.operators.ordering import read_in_order, storage_positions, write_in_order
-from shardframe.operators.storage import read_dataset
+from shardframe.operators.storage import FIRST_LOAD, LOAD, read_loads
 from shardframe.session import new_run_dir, path_exists, read_small_text, write_small_text
 
 PART = "part"
@@ -63,14 +64,20 @@ class Layout:
     lo: float | None = None
     hi: float | None = None
     cuts: tuple[float, ...] = ()
+    lookup: tuple[str, ...] = ()
 
     @property
     def row_columns(self) -> list[str]:
         return [f.name for f in self.schema.fields if f.name != PART]
 
     def scan(self) -> DataFrame:
-        """Every stored row with its ``part``, committed stream appends included."""
-        return read_dataset(self.spark, self.root, self.schema)
+        """Every stored row with its ``part``."""
+        return read_loads(self.spark, self.root, self.schema).drop(LOAD)
+
+    @property
+    def write_options(self) -> dict[str, str]:
+        """What every write to this layout asks of the Parquet writer."""
+        return lookup_options(self.lookup)
 
     def label(self) -> Column:
         """The fragment's name: the prefix followed by the full fragment number."""
@@ -148,12 +155,6 @@ def layout_record(spark: SparkSession, root: str) -> dict:
     return json.loads(read_small_text(spark, _meta_path(root)))
 
 
-def copy_layout_record(layout: Layout, root: str) -> Layout:
-    """Give the fragments stored at ``root`` the record of ``layout``, and open them."""
-    write_small_text(layout.spark, _meta_path(root), read_small_text(layout.spark, _meta_path(layout.root)))
-    return open_layout(layout.spark, root)
-
-
 def open_layout(spark: SparkSession, root: str) -> Layout:
     """Open the layout stored at ``root``."""
     if not path_exists(spark, _meta_path(root)):
@@ -170,6 +171,7 @@ def open_layout(spark: SparkSession, root: str) -> Layout:
         lo=meta.get("lo"),
         hi=meta.get("hi"),
         cuts=tuple(meta.get("cuts", ())),
+        lookup=tuple(meta.get("lookup", ())),
     )
 
 
@@ -181,6 +183,17 @@ def _prepare_target(spark: SparkSession, root: str, mode: str) -> str:
     return "errorifexists" if mode == "error" else "overwrite"
 
 
+def lookup_options(columns: Sequence[str]) -> dict[str, str]:
+    """Bloom filters for ``columns``: a search for one value then passes over row groups without it."""
+    return {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
+
+
+def _store(rows: DataFrame, root: str, mode: str, lookup: Sequence[str] = ()) -> None:
+    """Append ``rows``, which carry their ``part``, to the first load, or create the layout with them."""
+    writer = rows.withColumn(LOAD, F.lit(FIRST_LOAD)).write.mode(mode).options(**lookup_options(lookup))
+    writer.partitionBy(PART, LOAD).parquet(root)
+
+
 def _stored_schema(rows: DataFrame) -> T.StructType:
     return T.StructType(list(rows.schema.fields) + [T.StructField(PART, T.IntegerType(), True)])
 
@@ -216,7 +229,7 @@ def write_range_layout(
             F.when(part.isNull(), F.raise_error(F.lit(f"{key} outside [{lo}, {hi}] or missing"))).otherwise(part),
         )
     out = out.withColumn(PART, F.col(PART).cast("int"))
-    out.write.mode(write_mode).partitionBy(PART).parquet(root)
+    _store(out, root, write_mode)
     bounds = [[i, b_lo, b_hi] for i, b_lo, b_hi in range_fragment_bounds(n, lo, hi)]
     meta = dict(
         scheme="range", n=n, key=key, lo=float(lo), hi=float(hi), bounds=bounds, prefix=prefix,
@@ -226,12 +239,15 @@ def write_range_layout(
     return open_layout(spark, root)
 
 
-def write_quantile_layout(df: DataFrame, root: str, n: int, key: str, prefix: str = QUANTILE_PREFIX) -> Layout:
+def write_quantile_layout(
+    df: DataFrame, root: str, n: int, key: str, prefix: str = QUANTILE_PREFIX, clustered: bool = False
+) -> Layout:
     """Split ``df`` into ``n`` fragments of nearly equal size, in the order of the number ``key``.
 
     A fragment holds the keys above the cut before it, up to and including its own, so equal
     keys share a fragment. Rows without a key go to fragment 0. The cuts are kept in the layout
-    record, and queries on the key read only the fragments between their bounds.
+    record, and queries on the key read only the fragments between their bounds. ``clustered``
+    also stores the rows of each fragment in the order of the key.
     """
     check_fragment_count(n)
     spark = df.sparkSession
@@ -239,7 +255,9 @@ def write_quantile_layout(df: DataFrame, root: str, n: int, key: str, prefix: st
     cuts = [row[1] for row in quantile_cuts(df, key, n).orderBy("cut").collect()]
     above = F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(key))
     part = F.greatest(F.size(above), F.lit(0)) if cuts else F.lit(0)
-    df.withColumn(PART, part.cast("int")).write.mode(write_mode).partitionBy(PART).parquet(root)
+    placed = df.withColumn(PART, part.cast("int"))
+    # Each file then covers a short stretch of the key, and so does each of its row groups.
+    _store(placed.repartitionByRange(PART, key).sortWithinPartitions(PART, key) if clustered else placed, root, write_mode)
     meta = dict(scheme="quantile", n=n, key=key, cuts=cuts, prefix=prefix, schema=_stored_schema(df).jsonValue())
     _write_meta(spark, root, meta)
     return open_layout(spark, root)
@@ -263,12 +281,14 @@ def write_round_robin_layout(
     mode: str = "error",
     prefix: str = ROUND_ROBIN_PREFIX,
     columns: Sequence[str] | None = None,
+    lookup: Sequence[str] = (),
 ) -> Layout:
     """Deal ``df`` to ``n`` fragments in turn: row ``k`` of ``order_by`` goes to fragment ``k mod n``.
 
     ``order_by`` is a list of sort columns or ``"storage"`` for the physical order of
     a Parquet scan. Every row is stored, whatever its values. ``columns`` picks the
-    stored columns (default all), so the order may use columns that are not stored.
+    stored columns (default all), so the order may use columns that are not stored. Rows are also
+    found by single values of the ``lookup`` columns without reading all of their fragments.
     """
     check_fragment_count(n)
     spark = df.sparkSession
@@ -276,12 +296,11 @@ def write_round_robin_layout(
     columns = list(columns) if columns is not None else df.columns
     positioned = round_robin_positions(df, order_by, "_rr_pos")
     out = positioned.select(*columns, F.pmod(F.col("_rr_pos"), F.lit(n)).cast("int").alias(PART))
-    out.write.mode(write_mode).partitionBy(PART).parquet(root)
+    _store(out, root, write_mode, lookup)
     # The cursor as written; later inserts leave the record alone and derive it from the data.
-    rows = spark.read.schema(_stored_schema(df.select(*columns))).parquet(root).count()
-    meta = dict(
-        scheme="round_robin", n=n, cursor=rows % n, prefix=prefix, schema=_stored_schema(df.select(*columns)).jsonValue()
-    )
+    schema = _stored_schema(df.select(*columns))
+    rows = read_loads(spark, root, schema).count()
+    meta = dict(scheme="round_robin", n=n, cursor=rows % n, prefix=prefix, lookup=list(lookup), schema=schema.jsonValue())
     _write_meta(spark, root, meta)
     return open_layout(spark, root)
 
@@ -311,7 +330,7 @@ def insert_range(layout: Layout, rows: DataFrame, invalid: str = "drop") -> Layo
         out = new.withColumn(PART, part).where(F.col(PART).isNotNull())
     else:
         out = new.withColumn(PART, F.when(part.isNull(), F.raise_error(F.lit("key outside the layout's domain"))).otherwise(part))
-    out.write.mode("append").partitionBy(PART).parquet(layout.root)
+    _store(out, layout.root, "append", layout.lookup)
     return open_layout(layout.spark, layout.root)
 
 
@@ -341,7 +360,7 @@ def insert_round_robin(layout: Layout, rows: DataFrame, order_by: Sequence[Colum
     layout._require("round_robin")
     start = layout.row_count()
     out = round_robin_assign(layout, rows, order_by, start)
-    out.write.mode("append").partitionBy(PART).parquet(layout.root)
+    _store(out, layout.root, "append", layout.lookup)
     return open_layout(layout.spark, layout.root)
 
 
@@ -356,5 +375,5 @@ def append_assigned(layout: Layout, rows: DataFrame) -> Layout:
         *[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in stored],
         checked.cast("int").alias(PART),
     )
-    out.write.mode("append").partitionBy(PART).parquet(layout.root)
+    _store(out, layout.root, "append", layout.lookup)
     return open_layout(layout.spark, layout.root)

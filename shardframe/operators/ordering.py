@@ -65,6 +65,16 @@ def read_in_order(spark: SparkSession, path: str, position_col: str = "position"
     return _file_positions(d, position_col, base, check_dense=False)
 
 
+def in_files_by_position(df: DataFrame, rows: int, position_col: str = "position", base: int = 1) -> DataFrame:
+    """``df``, whose positions count from ``base`` to the last of ``rows``, dealt out so that a writer's files follow them.
+
+    The positions say where each row goes, so there is nothing to sample and all files are of equal length.
+    """
+    files = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = F.floor((F.col(position_col) - base) * files / max(rows, 1)).cast("int")
+    return df.repartitionById(files, part).sortWithinPartitions(position_col)
+
+
 def storage_positions(df: DataFrame, position_col: str = "position", base: int = 0) -> DataFrame:
     """Positions in physical storage order: by file name, then row inside the file.
 

@@ -1,48 +1,39 @@
-"""Datasets with committed stream appends.
+"""Tables that are stored by load.
 
-A dataset is a Parquet folder. Streams append to it through a batch log kept in the
-hidden ``_appends`` subfolder (see :mod:`shardframe.streaming.batch_log`): data files
-tagged with their micro-batch and write attempt, and one commit record per batch.
-Readers see the base files plus exactly the committed attempts, so a micro-batch
-that was written twice, or half written before a crash, is never counted twice.
+Every write is a load with a name of its own and lies in folders named after it, below those of
+other partition columns: ``part=2/load=<name>/``. An ordinary Parquet reader sees all rows, with the
+load's name as one more column. Storing a load again replaces what it stored before and nothing
+else, so a job or a micro-batch that runs twice adds its rows once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shardframe.session import path_exists
-
-APPENDS = "_appends"
-COMMIT_SCHEMA = "batch_id BIGINT, attempt STRING"
-
-
-def appends_data_path(root: str) -> str:
-    return f"{root.rstrip('/')}/{APPENDS}/data"
+from shardframe.session import any_match
 
+LOAD = "load"
+FIRST_LOAD = "first"
 
-def appends_commit_path(root: str) -> str:
-    return f"{root.rstrip('/')}/{APPENDS}/commits"
 
+def write_load(rows: DataFrame, root: str, load: str, partition_by: Sequence[str] = (), options: Mapping[str, str] | None = None) -> None:
+    """Store ``rows`` at ``root`` as this load, in place of what it stored there before.
 
-def read_commits(spark: SparkSession, root: str) -> DataFrame | None:
-    path = appends_commit_path(root)
-    if not path_exists(spark, path):
-        return None
-    return spark.read.schema(COMMIT_SCHEMA).json(path)
+    Other loads stay as they are. ``root`` may be new, but must not hold files outside of loads,
+    which readers would no longer see.
+    """
+    if LOAD in (c.lower() for c in rows.columns):
+        raise ValueError(f"a column named {LOAD!r} can't be stored: it names the load of a row")
+    if any_match(rows.sparkSession, f"{root.rstrip('/')}/*.parquet"):
+        raise ValueError(f"{root} is not stored by load; store its rows anew with write_load")
+    writer = rows.withColumn(LOAD, F.lit(load)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.options(**(options or {})).partitionBy(*partition_by, LOAD).parquet(root)
 
 
-def read_dataset(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Base files under ``root`` plus every committed stream append, in ``schema``."""
-    base = spark.read.schema(schema).parquet(root)
-    commits = read_commits(spark, root)
-    if commits is None:
-        return base
-    tagged = T.StructType(
-        list(schema.fields)
-        + [T.StructField("attempt", T.StringType()), T.StructField("batch_id", T.LongType())]
-    )
-    data = spark.read.schema(tagged).parquet(appends_data_path(root))
-    committed = data.join(commits.select("batch_id", "attempt"), ["batch_id", "attempt"], "left_semi")
-    return base.unionByName(committed.select(*schema.fieldNames()))
+def read_loads(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The rows of every load in ``schema``, and ``load``. An empty table needs the schema."""
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField(LOAD, T.StringType())])).parquet(root)

@@ -55,12 +55,12 @@ def build_rating_layouts(
     return RatingLayouts(run, rng, round_robin_layout(ratings, run, n, in_load_order))
 
 
-def round_robin_layout(ratings: DataFrame, run: str, n: int = FRAGMENTS, in_load_order: bool = True, extra: tuple[str, ...] = ()) -> Layout:
+def round_robin_layout(ratings: DataFrame, run: str, n: int = FRAGMENTS, in_load_order: bool = True, extra: tuple[str, ...] = (), lookup: tuple[str, ...] = ()) -> Layout:
     """The round-robin layout alone; ``extra`` names int columns that only later inserts fill."""
     if not in_load_order:
         return write_round_robin_layout(ratings.select(*RATING_COLUMNS), f"{run}/round_robin", n, STORAGE_ORDER)
     source = ratings.withColumns({c: F.lit(None).cast("int") for c in extra})
-    return write_round_robin_layout(source, f"{run}/round_robin", n, order_by=load_order(), columns=[*RATING_COLUMNS, *extra])
+    return write_round_robin_layout(source, f"{run}/round_robin", n, order_by=load_order(), columns=[*RATING_COLUMNS, *extra], lookup=lookup)
 
 
 def valid_new_ratings(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardframe.operators.audit import check_placement
-from shardframe.operators.compaction import compacted, data_files
+from shardframe.operators.compaction import compact, data_files
 from shardframe.operators.layout import (
     Layout,
     append_assigned,
@@ -112,8 +112,10 @@ def layout_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     new = valid_new_ratings(spark, tables_dir)
     for r in range(ROUNDS):
         layout = insert_range(layout, new.where(F.pmod("line_id", F.lit(ROUNDS)) == r).drop("line_id"))
-    merged = compacted(layout, f"{run}/compacted")
-    before, after = (data_files(x).select("part", F.col("files").alias(name)) for x, name in ((layout, "files_before"), (merged, "files_after")))
+    listed = data_files(layout).collect()
+    before = spark.createDataFrame([(r.part, r.files) for r in listed], "part INT, files_before BIGINT")
+    merged = compact(layout)
+    after = data_files(merged).select("part", F.col("files").alias("files_after"))
     counted = merged.sizes().join(before, "part", "left").join(after, "part", "left")
     return counted.select("part", "rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("files_before", "files_after")])
 

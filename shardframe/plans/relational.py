@@ -14,7 +14,7 @@ from shardframe.operators.bounds import (
     key_bounds,
     quantile_cuts,
 )
-from shardframe.operators.ordering import read_in_order, write_in_order
+from shardframe.operators.ordering import in_files_by_position, read_in_order, write_in_order
 from shardframe.operators.relational import equi_join, output_columns, sort_order, sort_table, tagged_join
 from shardframe.plans.common import RATING_COLUMNS, SQL_PARSED_TAGGED_LINES, table
 from shardframe.session import new_run_dir, path_exists
@@ -65,9 +65,7 @@ def parallel_sort_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         "position", trailing_comma_line(positioned.schema, list(RATING_COLUMNS)).alias("line")
     )
     export = f"{run}/export"
-    # Text in sorted order: re-partition by position ranges (positions are unique, so no skew).
-    ordered = positioned_lines.repartitionByRange("position").sortWithinPartitions("position")
-    write_lines(ordered.select("line"), export)
+    write_lines(in_files_by_position(positioned_lines, ratings.count()).select("line"), export)
     return positioned_lines
 
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shardframe.functions.predicates import contains_all, matches_ignoring_case
+from shardframe.operators.places import fragments_around, places_within, write_place_layout
 from shardframe.operators.search import (
     category_search,
     city_report_lines,
@@ -23,6 +27,9 @@ WANTED = ("Fashion", "Food", "Cafes")
 CITY_WANTED = ("Food", "Cafes")
 ORIGIN = (33.42, -111.93)
 RADIUS_MILES = 100.0
+#: Around a city, at the date line and at the pole.
+POINTS = ((33.42, -111.93), (-16.8, 179.95), (89.8, 0.0))
+PLACE_FRAGMENTS = 32
 
 
 def city_search(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,6 +63,19 @@ def radius_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     return within_radius(b, *ORIGIN, RADIUS_MILES).select("business_id", "name", "miles")
 
 
+def place_layout_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Businesses within 100 miles of three points, read only from the fragments nearby.
+
+    How many fragments each search reads, out of all, is written beside the layout.
+    """
+    run = new_run_dir(spark, "place_layout_search")
+    layout = write_place_layout(table(spark, tables_dir, "businesses"), f"{run}/places", PLACE_FRAGMENTS)
+    read = [(i, len(fragments_around(layout, *point, RADIUS_MILES)), layout.n) for i, point in enumerate(POINTS, 1)]
+    spark.createDataFrame(read, "point INT, fragments_read INT, fragments INT").write.json(f"{run}/fragments_read")
+    found = [places_within(layout, *point, RADIUS_MILES).select(F.lit(i).alias("point"), "business_id", "name", "miles") for i, point in enumerate(POINTS, 1)]
+    return reduce(DataFrame.unionAll, found)
+
+
 def nearby_category_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names of businesses with Fashion, Food and Cafes within 100 miles of the origin."""
     b = table(spark, tables_dir, "businesses")
@@ -123,3 +143,16 @@ WHERE list_has_all(categories, ['Fashion', 'Food', 'Cafes']) AND miles <= 100"""
 CITY_CATEGORY_SQL = """
 SELECT business_id, name, city, categories FROM businesses
 WHERE regexp_matches(city, 'marlow', 'i') AND list_has_all(categories, ['Food', 'Cafes'])"""
+
+PLACE_LAYOUT_SQL = """
+WITH points(point, lat, lon) AS (VALUES (1, 33.42, -111.93), (2, -16.8, 179.95), (3, 89.8, 0.0)),
+halves AS (
+  SELECT CAST(point AS INTEGER) AS point, business_id, name, latitude, lat,
+         sin(radians(latitude - lat) / 2) AS dlat, sin(radians(longitude - lon) / 2) AS dlon
+  FROM businesses, points WHERE isfinite(latitude) AND isfinite(longitude)
+),
+squares AS (
+  SELECT *, least(dlat * dlat + cos(radians(lat)) * cos(radians(latitude)) * dlon * dlon, 1) AS a FROM halves
+)
+SELECT point, business_id, name, 2 * 3959 * atan2(sqrt(a), sqrt(1 - a)) AS miles FROM squares
+WHERE 2 * 3959 * atan2(sqrt(a), sqrt(1 - a)) <= 100"""

@@ -59,6 +59,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a file or folder matches the glob ``pattern``."""
+    hpath, fs = _fs(spark, pattern)
+    return bool(fs.globStatus(hpath) or ())
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

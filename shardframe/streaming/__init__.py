@@ -1,8 +1,6 @@
 """Structured Streaming jobs: raw lines or documents arriving as files in a folder.
 
-Stateless streams (city search, the mixed-relation join) use Spark's file sink,
-which commits each micro-batch exactly once through its own log. Streams that append
-to existing layouts or tables go through :mod:`shardframe.streaming.batch_log`,
-which makes each ``foreachBatch`` write idempotent, so a batch replayed after a crash
-or restart is never counted twice.
+The city search and the mixed-relation join use Spark's file sink, which commits each micro-batch
+exactly once through its own log. Streams that append to existing layouts or tables store each
+micro-batch as a load (:mod:`shardframe.operators.storage`), which a repeated batch replaces.
 """

@@ -4,21 +4,26 @@ Sources are folders of Parquet files holding ``(line_id, line)`` rows (or
 ``(record_id, payload)`` for business documents), picked up in arrival order. Every
 job runs until the files present are consumed (``availableNow``) and can be started
 again later with the same checkpoint to continue where it stopped.
+
+Streams that append to a table or a layout store each micro-batch as a load of its own, named by
+the stream's id, which lives in its checkpoint, and the batch's number. A batch that runs again
+after a failure replaces its own rows, and any number of streams may feed one table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardframe.operators.layout import Layout, PART, conform, open_layout, round_robin_assign
+from shardframe.operators.layout import PART, conform, open_layout, round_robin_assign
 from shardframe.operators.search import REPORT_FIELDS
-from shardframe.operators.storage import read_dataset
+from shardframe.operators.storage import LOAD, read_loads, write_load
 from shardframe.functions.predicates import matches_ignoring_case
 from shardframe.sources.businesses import flatten_business_records
 from shardframe.sources.ratings import parse_rating_lines
 from shardframe.sources.tagged import parse_tagged_lines
-from shardframe.streaming.batch_log import exactly_once, stream_id
 
 LINES_SCHEMA = "line_id BIGINT, line STRING"
 RECORDS_SCHEMA = "record_id BIGINT, payload STRING"
@@ -37,21 +42,29 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def stream_rating_load(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
+def _append(
+    lines: DataFrame, root: str, checkpoint: str, prepare: Callable[[DataFrame, str], DataFrame],
+    partition_by: Sequence[str] = (), options: dict[str, str] | None = None,
 ) -> None:
-    """Append the valid rating lines arriving in ``source`` to the ratings table at ``target``."""
-    lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-    run = exactly_once(target, stream_id(spark, checkpoint), lambda batch, _: parse_rating_lines(batch))
-    _run(lines.writeStream.foreachBatch(run), checkpoint)
+    """Store ``prepare(batch, load)`` of every micro-batch at ``root`` as a load."""
 
+    def store(batch: DataFrame, number: int) -> None:
+        stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = f"{stream}-{number}"
+        write_load(prepare(batch, load), root, load, partition_by, options)
 
-def read_ratings_table(spark: SparkSession, target: str) -> DataFrame:
-    """The ratings table with every committed stream append."""
-    schema = "userid INT, movieid INT, rating DOUBLE"
-    from pyspark.sql.types import _parse_datatype_string
+    _run(lines.writeStream.foreachBatch(store), checkpoint)
 
-    return read_dataset(spark, target, _parse_datatype_string(schema))
+
+def stream_rating_load(
+    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
+) -> None:
+    """Append the valid rating lines arriving in ``source`` to the ratings table at ``target``.
+
+    The table must be stored by load (:func:`shardframe.operators.storage.write_load`); it is created if absent.
+    """
+    lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
+    _append(lines, target, checkpoint, lambda batch, _: parse_rating_lines(batch))
 
 
 def stream_range_insert(
@@ -65,12 +78,12 @@ def stream_range_insert(
     layout = open_layout(spark, layout_root)
     layout._require("range")
 
-    def prepare(batch: DataFrame, _: int) -> DataFrame:
+    def prepare(batch: DataFrame, _: str) -> DataFrame:
         rows = conform(layout, parse_rating_lines(batch))
         return rows.withColumn(PART, layout.fragment_of(layout.key)).where(F.col(PART).isNotNull())
 
     lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-    _run(lines.writeStream.foreachBatch(exactly_once(layout_root, stream_id(spark, checkpoint), prepare, [PART])), checkpoint)
+    _append(lines, layout_root, checkpoint, prepare, [PART], layout.write_options)
 
 
 def stream_round_robin_insert(
@@ -78,21 +91,20 @@ def stream_round_robin_insert(
 ) -> None:
     """Deal valid rating lines arriving in ``source`` into the round-robin layout, in line order.
 
-    Each micro-batch reads the layout's current row count ``R`` (base rows plus
-    committed batches) and sends its ``j``-th row by line number to ``(R + j) mod n``,
-    so the result matches one batch insert of all lines in line order, however the
-    stream is cut or restarted.
+    Each micro-batch counts the layout's rows without its own, ``R``, and sends its ``j``-th
+    row by line number to ``(R + j) mod n``, so the result matches one batch insert of all
+    lines in line order, however the stream is cut or restarted.
     """
     layout = open_layout(spark, layout_root)
     layout._require("round_robin")
 
-    def prepare(batch: DataFrame, _: int) -> DataFrame:
-        current: Layout = open_layout(spark, layout_root)
+    def prepare(batch: DataFrame, load: str) -> DataFrame:
+        before = read_loads(spark, layout_root, layout.schema).where(F.col(LOAD) != load).count()
         rows = parse_rating_lines(batch, keep=("line_id",))
-        return round_robin_assign(current, rows, [F.col("line_id")], current.row_count())
+        return round_robin_assign(layout, rows, [F.col("line_id")], before)
 
     lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-    _run(lines.writeStream.foreachBatch(exactly_once(layout_root, stream_id(spark, checkpoint), prepare, [PART])), checkpoint)
+    _append(lines, layout_root, checkpoint, prepare, [PART], layout.write_options)
 
 
 def stream_city_search(
@@ -136,11 +148,3 @@ def stream_tagged_join(
     out = joined.select("key", "left_line", "right_line")
     _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
 
-
-def publish_ratings(spark: SparkSession, target: str, root: str) -> DataFrame:
-    """Store the ratings table with every committed stream append at ``root``, as files that any Parquet reader sees.
-
-    Streams may go on appending to ``target`` meanwhile; rows committed later are in the next copy.
-    """
-    read_ratings_table(spark, target).write.parquet(root)
-    return spark.read.parquet(root)

@@ -18,6 +18,7 @@ from shardframe.operators.layout import (
     write_round_robin_layout,
 )
 from shardframe.operators.query import point_query, range_query
+from shardframe.operators.storage import write_load
 from shardframe.session import new_run_dir
 
 # Twenty made-up ratings that cover every half step; movieid is the position.
@@ -210,17 +211,21 @@ def test_audit_passes_and_catches_damage(spark, ratings, run):
     report = audit_layout(rng, ratings, "range", expected_n=5).first()
     assert report.passed and report.missing_rows == 0 and report.extra_rows == 0
     # Damage the layout: one row in a wrong fragment, one row twice.
-    spark.createDataFrame([(9, 9, 0.5, 4), (1, 1, 5.0, 4)], SCHEMA + ", part INT").write.mode("append").partitionBy(
-        "part"
-    ).parquet(rng.root)
+    write_load(spark.createDataFrame([(9, 9, 0.5, 4), (1, 1, 5.0, 4)], SCHEMA + ", part INT"), rng.root, "damage", ["part"])
     damaged = audit_layout(open_layout(spark, rng.root), ratings, "range", expected_n=5).first()
     assert not damaged.passed and damaged.extra_rows == 2 and damaged.misplaced_rows == 1
+    # A row that only the source has, and one that the layout may not hold.
+    more = ratings.unionAll(spark.createDataFrame([(8, 8, 1.0), (8, 8, None)], SCHEMA))
+    lost = audit_layout(open_layout(spark, rng.root), more, "range").first()
+    assert (lost.source_rows, lost.missing_rows, lost.extra_rows, lost.passed) == (22, 2, 2, False)
+    allowed = audit_layout(write_range_layout(more, f"{run}/more", 5, invalid="drop"), more, "range").first()
+    assert (allowed.missing_rows, allowed.passed) == (1, True)
 
 
 def test_round_robin_audit_counts_overfull_fragments(spark, ratings, run):
     rr = write_round_robin_layout(ratings, f"{run}/rr", 5, ["movieid"])
     assert audit_layout(rr, ratings, "round_robin", expected_n=5).first().passed
-    spark.createDataFrame([(7, 7, 1.0, 0)] * 3, SCHEMA + ", part INT").write.mode("append").partitionBy("part").parquet(rr.root)
+    write_load(spark.createDataFrame([(7, 7, 1.0, 0)] * 3, SCHEMA + ", part INT"), rr.root, "damage", ["part"])
     r = audit_layout(open_layout(spark, rr.root), ratings, "round_robin", expected_n=5).first()
     # 23 rows over 5 fragments allow 5 per fragment; fragment 0 now holds 7.
     assert r.misplaced_rows == 2 and r.extra_rows == 3 and not r.passed

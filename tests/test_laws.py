@@ -7,7 +7,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from shardframe.operators.sampling import estimate_count
+from shardframe.operators.sampling import estimate_range_count, write_sketch
 from shardframe.plans import queries, relational
 from shardframe.plans.common import table
 from shardframe.session import new_run_dir
@@ -50,26 +50,28 @@ def test_sorted_join_laws(spark, small_dir):
     assert len(out) == relational.parallel_join(spark, small_dir).count()
 
 
-def test_estimate_is_exact_when_every_row_is_read(spark, small_dir):
-    est = queries.approx_range_query_count(spark, small_dir).first()
+def test_range_counts_from_a_sketch(spark, small_dir):
+    found = queries.approx_range_query_count(spark, small_dir).first()
     exact = table(spark, small_dir, "movie_ratings").where(F.col("rating").between(1.5, 3.5)).count()
-    assert est.sampled_fraction == 1.0 and est.estimated_rows == exact
+    assert found.sampled_fraction == 0.0 and abs(found.estimated_rows - exact) <= 0.02 * exact
 
 
-def test_estimate_reads_some_files_of_an_even_table(spark):
-    run = new_run_dir(spark, "estimate")
-    spark.range(120_000, numPartitions=120).selectExpr("id % 7 as v").write.parquet(f"{run}/even")
-    even = spark.read.parquet(f"{run}/even")
-    found = estimate_count(even, F.col("v") < 3, seed=11).first()
-    exact = even.filter("v < 3").count()
-    assert abs(found.sampled_fraction - 50 / 120) < 0.01 and abs(found.estimated_rows - exact) <= 0.02 * exact
+def test_sketches_of_several_loads_count_as_one(spark):
+    path = f"{new_run_dir(spark, 'sketches')}/v"
+    for start in (0, 50_000, 120_000):
+        write_sketch(spark.range(start, start + 50_000).selectExpr("double(id % 1000) v"), "v", path, "append")
+    write_sketch(spark.createDataFrame([(None,), (float("nan"),)], "v DOUBLE"), "v", path, "append")
+    sketches = spark.read.parquet(path)
+    for lo, hi in ((0, 999), (100, 299), (500, 500), (-5, -1), (7, 3)):
+        exact = 150 * max(0, min(hi, 999) - max(lo, 0) + 1)
+        assert abs(estimate_range_count(sketches, lo, hi).first()[0] - exact) <= 0.002 * 150_000
+    assert estimate_range_count(sketches.limit(0), 0, 9).first()[0] == 0
 
 
-def test_estimate_is_exact_when_files_differ(spark):
-    run = new_run_dir(spark, "estimate")
-    spark.range(120_000, numPartitions=120).selectExpr("id as v").write.parquet(f"{run}/sorted")
-    found = estimate_count(spark.read.parquet(f"{run}/sorted"), F.col("v") < 30_500, seed=3).first()
-    assert (found.estimated_rows, found.sampled_fraction) == (30_500, 1.0)
+def test_sketches_of_few_rows_are_exact(spark):
+    path = f"{new_run_dir(spark, 'sketches')}/v"
+    write_sketch(spark.createDataFrame([(x / 2,) for x in range(11)] * 30, "v DOUBLE"), "v", path)
+    assert [estimate_range_count(spark.read.parquet(path), lo, hi).first()[0] for lo, hi in ((1.5, 3.5), (1.6, 3.4), (5, 5))] == [150, 90, 30]
 
 
 def test_time_cuts(spark, small_dir):

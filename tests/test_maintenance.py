@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shardframe.operators.compaction import compacted, data_files
+from shardframe.operators.compaction import compact, data_files
 from shardframe.operators.layout import insert_range, layout_record, write_quantile_layout, write_range_layout
 from shardframe.operators.neighbours import nearby_counts
 from shardframe.operators.query import fragments_read, range_query
@@ -20,16 +20,17 @@ def test_compaction_keeps_rows_and_merges_files(spark, small_dir):
         assert r.files_after == (1 if r.rows else 0) <= r.files_before
 
 
-def test_compaction_splits_large_fragments_and_copies_the_record(spark):
+def test_compaction_replaces_files_and_nothing_else(spark):
     run = new_run_dir(spark, "compaction")
     rows = spark.range(2000).select(F.col("id").alias("k"), F.lit(4.5).alias("rating"))
     layout = insert_range(write_range_layout(rows, f"{run}/a", 5), rows)
-    merged = compacted(layout, f"{run}/b", file_bytes=2000)
-    assert as_multiset(merged.scan().collect()) == as_multiset(layout.scan().collect())
-    assert data_files(merged).first()["files"] > 1
-    assert layout_record(spark, merged.root) == layout_record(spark, layout.root)
-    empty = compacted(write_range_layout(rows.limit(0), f"{run}/c", 5), f"{run}/d")
-    assert empty.row_count() == 0
+    before, record = as_multiset(layout.scan().collect()), layout_record(spark, layout.root)
+    files = data_files(layout).first()["files"]
+    merged = compact(layout)
+    assert as_multiset(merged.scan().collect()) == before == as_multiset(spark.read.parquet(merged.root).select("k", "rating", "part").collect())
+    assert data_files(merged).first()["files"] == 1 < files and layout_record(spark, merged.root) == record
+    assert data_files(compact(merged, file_bytes=2000)).first()["files"] > 1
+    assert compact(write_range_layout(rows.limit(0), f"{run}/c", 5)).row_count() == 0
 
 
 def test_time_layout(spark, small_dir):

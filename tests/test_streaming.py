@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from shardframe.operators.layout import open_layout, write_range_layout, write_round_robin_layout
+from shardframe.operators.storage import write_load
 from shardframe.session import new_run_dir
 from shardframe.streaming import jobs
-from shardframe.streaming.batch_log import append_batch, exactly_once
-from shardframe.operators.storage import read_dataset
-from pyspark.sql.types import StructType, StructField, IntegerType
 
 SCHEMA = "userid INT, movieid INT, rating DOUBLE"
 
@@ -23,33 +22,46 @@ def _land(spark, folder, start, count):
     time.sleep(0.05)
 
 
-def test_replayed_batch_is_not_counted_twice(spark):
-    run = new_run_dir(spark, "replay")
-    root = f"{run}/t"
-    spark.createDataFrame([(1,)], "v INT").write.parquet(root)
-    rows = spark.createDataFrame([(2,), (3,)], "v INT")
-    assert append_batch(rows, root, "one", 0)
-    assert not append_batch(rows, root, "one", 0)
-    fn = exactly_once(root, "one", lambda b, _: b)
-    fn(rows, 0)
-    fn(rows, 1)
-    schema = StructType([StructField("v", IntegerType())])
-    assert sorted(r.v for r in read_dataset(spark, root, schema).collect()) == [1, 2, 2, 3, 3]
-
-
-def test_uncommitted_attempt_stays_invisible(spark):
-    run = new_run_dir(spark, "torn")
-    root = f"{run}/t"
-    spark.createDataFrame([(1,)], "v INT").write.parquet(root)
-    from shardframe.operators.storage import appends_data_path
-
-    # Data of an attempt that died before its commit record was written.
-    spark.createDataFrame([(9, "dead", 0)], "v INT, attempt STRING, batch_id BIGINT").write.partitionBy("batch_id").parquet(
-        appends_data_path(root)
-    )
-    append_batch(spark.createDataFrame([(2,)], "v INT"), root, "one", 0)
-    schema = StructType([StructField("v", IntegerType())])
-    assert sorted(r.v for r in read_dataset(spark, root, schema).collect()) == [1, 2]
+def _rows(spark, root, column="v"):
+    """What an ordinary reader of the table sees."""
+    return sorted(r[column] for r in spark.read.parquet(root).collect())
+
+
+def test_a_repeated_load_replaces_itself_only(spark):
+    root = f"{new_run_dir(spark, 'loads')}/t"
+    rows = [spark.createDataFrame([(v, v % 2) for v in some], "v INT, part INT") for some in ([1, 2], [3], [4, 5, 6])]
+    for df, load in zip(rows, ("first", "a-0", "a-1"), strict=True):
+        write_load(df, root, load, ["part"])
+    write_load(rows[2], root, "a-1", ["part"])
+    assert _rows(spark, root) == [1, 2, 3, 4, 5, 6]
+
+
+def test_tables_that_are_not_stored_by_load_are_refused(spark):
+    root = f"{new_run_dir(spark, 'plain')}/t"
+    rows = spark.createDataFrame([(1,)], "v INT")
+    rows.write.parquet(root)
+    with pytest.raises(ValueError, match="by load"):
+        write_load(rows, root, "a-0")
+    with pytest.raises(ValueError, match="load"):
+        write_load(rows.withColumn("Load", rows.v), f"{root}2", "a-0")
+
+
+@pytest.mark.parametrize("job", ["stream_rating_load", "stream_range_insert", "stream_round_robin_insert"])
+def test_a_batch_that_was_stored_but_not_committed_adds_nothing(spark, job, tmp_path):
+    run = new_run_dir(spark, job)
+    base = spark.createDataFrame([(1001, 1, 1.0), (1002, 2, 2.0)], SCHEMA)
+    root, checkpoint = f"{run}/t", tmp_path / "checkpoint"
+    {"stream_rating_load": lambda: write_load(base, root, "first"), "stream_range_insert": lambda: write_range_layout(base, root, 5),
+     "stream_round_robin_insert": lambda: write_round_robin_layout(base, root, 5, ["userid"])}[job]()
+    for start in (0, 8):
+        _land(spark, f"{run}/in", start, 8)
+        getattr(jobs, job)(spark, f"{run}/in", root, str(checkpoint))
+    before = sorted(map(tuple, spark.read.parquet(root).collect()))
+    # Without the mark of its end, the last batch runs again, as after a crash.
+    for name in ("1", ".1.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    getattr(jobs, job)(spark, f"{run}/in", root, str(checkpoint))
+    assert sorted(map(tuple, spark.read.parquet(root).collect())) == before and len(before) == 18
 
 
 def test_round_robin_stream_matches_one_insert_across_restarts(spark):
@@ -88,7 +100,7 @@ def test_range_stream(spark):
 def test_two_streams_into_one_table_lose_nothing(spark):
     run = new_run_dir(spark, "two_streams")
     base = spark.createDataFrame([(1001, 1, 1.0)], SCHEMA)
-    base.write.parquet(f"{run}/t")
+    write_load(base, f"{run}/t", "first")
     write_range_layout(base, f"{run}/range", 5)
     write_round_robin_layout(base, f"{run}/rr", 5, ["userid"])
     for k in range(2):
@@ -96,9 +108,8 @@ def test_two_streams_into_one_table_lose_nothing(spark):
         jobs.stream_rating_load(spark, f"{run}/in{k}", f"{run}/t", f"{run}/t-checkpoint{k}")
         jobs.stream_range_insert(spark, f"{run}/in{k}", f"{run}/range", f"{run}/range-checkpoint{k}")
         jobs.stream_round_robin_insert(spark, f"{run}/in{k}", f"{run}/rr", f"{run}/rr-checkpoint{k}")
-    found = [jobs.read_ratings_table(spark, f"{run}/t"), *(open_layout(spark, f"{run}/{name}").scan() for name in ("range", "rr"))]
-    for rows in found:
-        assert sorted(r.userid for r in rows.collect()) == [*range(20), 1001]
+    for name in ("t", "range", "rr"):
+        assert _rows(spark, f"{run}/{name}", "userid") == [*range(20), 1001]
 
 
 def test_city_stream(spark):
