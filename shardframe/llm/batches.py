@@ -69,17 +69,21 @@ def paired_parts(members: DataFrame, key: str, limit: int) -> DataFrame:
     return each.withColumn("low", F.least("_own", "_other")).withColumn("high", F.greatest("_own", "_other")).drop("_total", "_rows", "_parts", "_own", "_other")
 
 
+def cells_held(cells: DataFrame, bits: int) -> np.ndarray:
+    """Which of 2^bits cells the first column of ``cells`` names, 32 to a number; the size doesn't depend on the data."""
+    words = cells.select(F.col(cells.columns[0]).alias("c")).groupBy(F.shiftright("c", 5).alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(c & 31 as int))")).alias("set"))
+    table = np.zeros(1 << (bits - 5), np.int64)
+    for w, bits_set in words.collect():
+        table[w] = bits_set
+    return table
+
+
 class IdFilter:
     """Which ids a column may hold: never wrong about a held one, and of a fixed size."""
 
     def __init__(self, ids: DataFrame, bits: int = 22) -> None:
-        column = ids.columns[0]
         self.cells = F.lit(1 << bits)
-        cell = F.pmod(F.xxhash64(column), self.cells)
-        words = ids.select(cell.alias("c")).groupBy(F.shiftright("c", 5).alias("w")).agg(F.bit_or(F.expr("shiftleft(1L, cast(c & 31 as int))")).alias("set"))
-        table = np.zeros(1 << (bits - 5), np.int64)
-        for w, bits_set in words.collect():
-            table[w] = bits_set
+        table = cells_held(ids.select(self.cell(ids.columns[0])), bits)
         self.sent = ids.sparkSession.sparkContext.broadcast(table)
 
     def cell(self, column: str) -> Column:

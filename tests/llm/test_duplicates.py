@@ -117,23 +117,26 @@ def test_a_phrase_that_the_first_document_has_in_two_contexts(spark):
     assert _found(got) == _brute_repeats(rows)
 
 
+def _full_lines(text):
+    return [line for line in (text or "").split("\n") if line.strip()]
+
+
 def _brute_lines(documents):
-    """For each (id, text) the lines that stay, without the blank ones."""
+    """For each (id, text) the lines that stay, without the blank ones: no run of five that an earlier text has."""
     first, out = {}, {}
     for i, text in sorted({(LAST if i is None else i, t or "") for i, t in documents}, key=lambda r: r[0]):
-        lines = text.split("\n")
-        full = [k for k, line in enumerate(lines) if line.strip()]
-        gone = set()
-        for n, (a, b) in enumerate(zip(full, full[1:], strict=False)):
-            where = first.setdefault("\n".join(lines[a : b + 1]), (i, text, n))
-            if where[:2] != (i, text) or n >= where[2] + 2:
-                gone |= {a, b}
-        out[i, text] = [lines[k] for k in full if k not in gone]
+        lines, gone = _full_lines(text), set()
+        for n in range(len(lines) - 4):
+            run = tuple(lines[n : n + 5])
+            if first.setdefault(run, (i, text)) != (i, text):
+                gone |= set(range(n, n + 5))
+        out[i, text] = [line for n, line in enumerate(lines) if n not in gone]
     return out
 
 
-def _full_lines(text):
-    return [line for line in (text or "").split("\n") if line.strip()]
+def _left(spark, rows):
+    found = without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return {r.doc_id: r.text for r in found}
 
 
 def test_repeated_chunks(odd):
@@ -150,14 +153,34 @@ def test_repeated_chunks(odd):
 
 def test_shared_passages_go_whole(spark):
     rows = []
-    for k in range(0, 120, 3):
-        passage = "\n".join(words(9000 + 20 * k + j, 6) for j in range(2 + k % 9))
-        own = [words(20_000 + 10 * k + j, 6) for j in range(4)]
-        rows += [(k, f"{own[0]}\n{passage}\n{own[1]}"), (k + 1, f"{own[2]}\n{passage}\n\n{own[3]}\n{passage}"), (k + 2, f"\n{own[0]}\n{passage}\n{own[1]}\n\n")]
-    rows += [(500, "é line\n" * 7), (501, None)]
-    got = {r.doc_id: r.text for r in without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert {i: _full_lines(t) for i, t in got.items()} == {i: lines for (i, _), lines in _brute_lines(rows).items()}
-    assert all(got[k + 2] == "" and len(_full_lines(got[k + 1])) == 2 for k in range(0, 120, 3)) and got[500] == "é line\n" * 2
+    for k in range(0, 600, 3):
+        passage = "\n".join(words(9000 + 20 * k + j, 6) for j in range(3 + k % 10))
+        own = [words(200_000 + 10 * k + j, 6) for j in range(4)]
+        rows += [(k, f"{own[0]}\n{passage}\n{own[1]}"), (k + 1, f"{own[2]}\n\n{passage}\n\n{own[3]}"), (k + 2, f"\n{own[0]}\n{passage}\n{own[1]}\n\n")]
+    got = _left(spark, [*rows, (900, None)])
+    assert {i: _full_lines(t) for i, t in got.items() if i < 900} == {i: lines for (i, _), lines in _brute_lines(rows).items()}
+    assert all(got[k + 2] == "" for k in range(6, 600, 30)) and got[900] is None
+
+
+def test_code_that_shares_idioms_stays_as_it_is(spark):
+    # Made-up functions with the same endings, and short lines that many files have.
+    ends = "    except ValueError:\n        return None\n    return found"
+    rows = [(i, f"def f{i}(x):\n    try:\n        found = g{i}(x)\n{ends}\n" + "}\n" * 6) for i in range(40)]
+    assert _left(spark, rows) == dict(rows)
+
+
+def test_a_passage_that_one_text_repeats(spark):
+    passage = "\n".join(words(700 + j, 6) for j in range(9))
+    rows = [(1, f"{words(1, 6)}\n{passage}\n{words(2, 6)}\n{passage}\n{words(3, 6)}"), (2, (words(4, 9) + "\n") * 12)]
+    got = _left(spark, rows)
+    assert got[1] == f"{words(1, 6)}\n{passage}\n{words(2, 6)}\n{words(3, 6)}"
+    assert set(_full_lines(got[2])) == {words(4, 9)}
+
+
+def test_columns_of_any_name_stay(spark):
+    rows = [(i, "\n".join(words(j, 9) for j in range(8)), "x", "y", "z") for i in (1, 2)]
+    found = without_repeated_chunks(spark.createDataFrame(rows, "doc_id long, text string, _id string, _KEY string, removed string")).orderBy("doc_id").collect()
+    assert [(r["_id"], r["_KEY"], r.text == "") for r in found] == [("x", "y", False), ("x", "y", True)]
 
 
 def test_one_of_each_group_without_ids(spark):
