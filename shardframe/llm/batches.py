@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shardframe.llm.words import text_bytes
-from shardframe.session import new_run_dir
+from shardframe.session import delete_own_path, new_run_dir
 
 #: Text bytes that are worked on at once; only a single longer text takes more.
 SLICE_BYTES = 4 << 20
 #: Counters in one row of a hashed count table.
 _ROW = 1 << 14
+#: Folders of the tables that were stored inside :func:`temporary_tables`.
+_made: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -41,9 +45,24 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then read files that every executor can reach, however often they are retried.
     """
     spark = df.sparkSession
-    path = f"{new_run_dir(spark, name)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_run_dir(spark, name)
+    if (made := _made.get()) is not None:
+        made.append(folder)
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes at its end what :func:`stored` wrote inside. Results that read it must be written elsewhere by then."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for folder in made:
+            delete_own_path(spark, f"{folder}/rows", folder)
 
 
 def unused(df: DataFrame, *names: str) -> list[str]:
@@ -56,6 +75,13 @@ def unused(df: DataFrame, *names: str) -> list[str]:
     return out
 
 
+def set_aside(df: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``df`` with other names for columns that are called like a job's own, and what names them back."""
+    taken = [c for c in df.columns if c.lower() in names]
+    others = dict(zip(taken, unused(df, *(f"{c}_" for c in taken)), strict=True))
+    return df.withColumnsRenamed(others), lambda result: result.withColumnsRenamed({new: old for old, new in others.items()})
+
+
 def paired_parts(members: DataFrame, key: str, limit: int) -> DataFrame:
     """``members`` (hub, size and others) with low and high, so that any two rows of a hub meet in
     one group of (hub, low, high).

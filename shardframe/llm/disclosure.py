@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shardframe.llm.batches import stored
+from shardframe.llm.batches import set_aside, stored
 
 #: What each kind looks like. A possessive run and the look-behind keep long runs of letters or
 #: digits linear; they change no match.
@@ -140,7 +140,8 @@ def sanitised(documents: DataFrame, share: float = 0.7, contexts: int = 3) -> Da
     spans and stays null. Rows that agree in id and text are treated alike. Existing columns of
     these names are replaced.
     """
-    found = with_base_spans(documents.drop("base", "spans", "clean")).withColumn("_key", F.xxhash64("text"))
+    rows, named_back = set_aside(documents.drop("base", "spans", "clean"), "_key", "_doc", "_told", "_terms", *(f"_{kind}" for kind in PATTERNS))
+    found = with_base_spans(rows).withColumn("_key", F.xxhash64("text"))
     told = revealing_terms(found, share, contexts)
     held = found.select("doc_id", "_key", F.explode("base").alias("s")).select("doc_id", "_key", F.lower("s.value").alias("value")).distinct()
     terms = held.join(told, "value").groupBy(F.col("doc_id").alias("_doc"), F.col("_key").alias("_told")).agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_terms"))
@@ -158,7 +159,7 @@ def sanitised(documents: DataFrame, share: float = 0.7, contexts: int = 3) -> Da
         return F.struct(F.greatest(a["at"], s["end"]).alias("at"), F.concat(a["out"], between, tag).alias("out"))
 
     clean = F.aggregate("spans", start, replace, lambda a: F.concat(a["out"], F.substring("text", a["at"].cast("int") + 1, F.length("text"))))
-    return with_spans.withColumn("clean", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("_key", "_doc", "_told", "_terms")
+    return named_back(with_spans.withColumn("clean", F.when(F.size("spans") > 0, clean).otherwise(F.col("text"))).drop("_key", "_doc", "_told", "_terms"))
 
 
 def listed(spans: Column) -> Column:

@@ -14,8 +14,10 @@ from collections.abc import Hashable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Hashed parts in which a pattern's documents are summed up and ordered.
-PARTS = 1024
+from shardframe.llm.batches import set_aside, unused
+
+#: Rows in one of the hashed parts in which a pattern's documents are summed up and ordered, and the least number of parts.
+PART_ROWS, PARTS = 50_000, 1024
 
 
 def targets(sizes: Mapping[Hashable, int], weights: Mapping[Hashable, float], repeats: int) -> dict[Hashable, float]:
@@ -99,8 +101,12 @@ def mixed_to_targets(documents: DataFrame, size: Column, sources: Column, weigh:
     """
     spark = documents.sparkSession
     named = F.array_sort(F.array_distinct(F.transform(sources, lambda s: F.coalesce(F.concat(F.lit("0"), s), F.lit("1")))))
-    rows = documents.withColumn("size", F.coalesce(size, F.lit(0)).cast("long")).withColumn("_pattern", F.coalesce(named, F.array().cast("array<string>"))).drop("source_size", "target", "taken")
-    sums = {tuple(r["_pattern"]): r["n"] for r in rows.groupBy("_pattern").agg(F.sum("size").alias("n")).collect()}
+    own_size, own_pattern = unused(documents, "_own_size", "_own_pattern")
+    measured = documents.withColumns({own_size: F.coalesce(size, F.lit(0)).cast("long"), own_pattern: F.coalesce(named, F.array().cast("array<string>"))})
+    rows, named_back = set_aside(measured.drop("size", "source_size", "target", "taken"), "_pattern", "_part", "_draw", "_n", "_before", "_sum", "_whole", "_more")
+    rows = rows.withColumnsRenamed({own_size: "size", own_pattern: "_pattern"})
+    found = rows.groupBy("_pattern").agg(F.sum("size").alias("n"), F.count("*").alias("rows")).collect()
+    sums, n_parts = {tuple(r["_pattern"]): r["n"] for r in found}, max(PARTS, sum(r["rows"] for r in found) // PART_ROWS)
     sizes = {s: sum(n for p, n in sums.items() if s in p) for s in sorted({s for p in sums for s in p})}
     goal = targets(sizes, {s: weigh[i % len(weigh)] for i, s in enumerate(sizes)}, repeats)
     given = routed(sums, {s: round(t) for s, t in goal.items()}, repeats)
@@ -109,14 +115,14 @@ def mixed_to_targets(documents: DataFrame, size: Column, sources: Column, weigh:
         "_pattern array<string>, source_size long, target double, _whole long, _more long",
     )
     keys = [c for c, kind in rows.drop("_pattern").dtypes if not kind.startswith(("map", "variant"))]
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *keys)).withColumn("_part", F.pmod("_draw", F.lit(PARTS)).cast("int"))
+    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), *keys)).withColumn("_part", F.pmod("_draw", F.lit(n_parts)).cast("int"))
     parts = drawn.groupBy("_pattern", "_part").agg(F.sum("size").alias("_n"))
     before = Window.partitionBy("_pattern").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("_pattern", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")).join(plan, "_pattern")
     so_far = Window.partitionBy("_pattern", "_part").orderBy("_draw", *keys).rowsBetween(Window.unboundedPreceding, 0)
     reached = F.col("_before") + F.col("_sum") - F.col("size")
     extra = F.greatest(F.lit(0), F.least(F.col("size"), F.col("_more") - reached))
-    return (
+    return named_back(
         drawn.withColumn("_sum", F.sum("size").over(so_far))
         .join(starts, ["_pattern", "_part"])
         .withColumn("taken", F.col("_whole") * F.col("size") + extra)

@@ -29,23 +29,26 @@ class ByteBpe:
     """Token ids of a byte-level BPE vocabulary in the ``tokenizers`` JSON format.
 
     The merges run in ``tiktoken``, about five times as fast; texts that its pattern engine
-    refuses, such as megabytes of blanks, go through ``tokenizers`` itself.
+    refuses, such as megabytes of blanks, go through ``tokenizers`` itself. A special token that is
+    written out in a text becomes that token.
     """
 
     def __init__(self, vocabulary: str) -> None:
         import tiktoken
 
         model = json.loads(vocabulary)
-        special = {x["content"] for x in model.get("added_tokens", [])}
+        self.special = {x["content"]: x["id"] for x in model.get("added_tokens", [])}
         shown = [*range(33, 127), *range(161, 173), *range(174, 256)]  # bytes written as themselves
         others = [b for b in range(256) if b not in shown]
         byte = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(others)}
-        ranks = {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
+        ranks = {bytes(byte[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in self.special}
         self.vocabulary, self.slow = vocabulary, None
-        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.fast = tiktoken.Encoding("vocabulary", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.special)
 
     def ids(self, text: str) -> np.ndarray:
         try:
+            if any(t in text for t in self.special):
+                return np.array(self.fast.encode(text, allowed_special="all"), np.uint32)
             return np.array(self.fast.encode_ordinary(text), np.uint32)
         except BaseException as e:  # the engine's panics are no ordinary exceptions
             if isinstance(e, KeyboardInterrupt | SystemExit | MemoryError):
@@ -54,7 +57,6 @@ class ByteBpe:
                 from tokenizers import Tokenizer
 
                 self.slow = Tokenizer.from_str(self.vocabulary)
-                self.slow.encode_special_tokens = True
             return np.array(self.slow.encode(text, add_special_tokens=False).ids, np.uint32)
 
 

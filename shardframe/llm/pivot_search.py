@@ -16,25 +16,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shardframe.llm.batches import stored
+from shardframe.session import new_run_dir
 
-#: Whole-number components up to this size keep every score within 64 bits.
-LARGEST_COMPONENT = 1 << 26
+#: A component from this size on has no 64-bit form.
+_TOO_LARGE = 2.0**62
 _STEP = 256
 
 
 def whole_vectors(df: DataFrame, id_col: str, vector_col: str, scale: float) -> DataFrame:
     """``id`` and ``vector``: floor(scale * x) of each component x, taken as a double.
 
-    Left out are rows without an id or a vector, and vectors holding a null, a non-finite
-    component or one beyond ``LARGEST_COMPONENT``.
+    Left out are rows without an id or a vector, and vectors holding a null or a non-finite
+    component. A component that is too large for 64 bits ends the job with an error.
     """
 
     def usable(x: Column) -> Column:
-        return x.isNotNull() & ~F.isnan(x) & (F.abs(x.cast("double") * scale) < LARGEST_COMPONENT)
+        return F.coalesce(F.abs(x) < float("inf"), F.lit(False))
+
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        too_large = F.raise_error(F.lit(f"a vector component times {scale} exceeds 64 bits")).cast("long")
+        return F.when(F.abs(scaled) < _TOO_LARGE, F.floor(scaled)).otherwise(too_large)
 
     vector = F.col(vector_col)
-    kept = df.filter(F.col(id_col).isNotNull() & vector.isNotNull() & F.forall(vector, lambda x: F.coalesce(usable(x), F.lit(False))))
-    return kept.select(F.col(id_col).cast("long").alias("id"), F.transform(vector, lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+    kept = df.filter(F.col(id_col).isNotNull() & vector.isNotNull() & F.forall(vector, usable))
+    return kept.select(F.col(id_col).cast("long").alias("id"), F.transform(vector, whole).alias("vector"))
 
 
 def pivots_of(vectors: DataFrame, n: int, sample: int = 2000) -> np.ndarray:
@@ -73,8 +79,9 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int
     result is empty.
 
     The pivot distances are computed once and stored with the vectors. Queries are sent to the
-    executors in blocks of about ``block``, so no broadcast grows with the data, and each task
-    returns at most ``k`` rows a query.
+    executors in blocks of about ``block``. The results of a block are written and its broadcast
+    is released before the next one starts, so neither the driver nor a broadcast grows with the
+    data. Each task returns at most ``k`` rows a query. A score beyond 64 bits is an error.
     """
     spark = vectors.sparkSession
     schema = "query_id long, id long, score long"
@@ -97,22 +104,28 @@ def exact_top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, pivots: int
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.ListArray.from_arrays(pa.array(offsets), pa.array(far.reshape(-1)))], ["id", "vector", "distances"])
 
     table = stored(rows.mapInArrow(measure, "id long, vector array<long>, distances array<double>"), "pivot-table")
-    asked = padded(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    asked = stored(padded(queries).groupBy("id").agg(F.min("vector").alias("vector")), "queries")
     blocks = -(-n_queries // block)
-    found = None
+    folder = f"{new_run_dir(spark, 'nearest')}/rows"
     for i in range(blocks):
         part = asked.filter(F.pmod(F.xxhash64("id"), F.lit(blocks)) == i).collect()
         if part:
             sent = spark.sparkContext.broadcast((np.array([r.id for r in part], np.int64), np.array([r.vector for r in part], np.int64), ends))
-            one = table.mapInArrow(lambda batches, sent=sent: _search(batches, *sent.value, k), schema)
-            found = one if found is None else found.unionAll(one)
+            table.mapInArrow(lambda batches, sent=sent: _search(batches, *sent.value, k), schema).write.mode("append").parquet(folder)
+            sent.destroy()
+    found = spark.read.schema(schema).parquet(folder)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return found.distinct().withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "id", "score")
 
 
+def _in_64_bits(scores: np.ndarray) -> np.ndarray:
+    if scores.dtype == object and max(map(abs, scores)) >= 2**63:
+        raise ValueError("a score exceeds 64 bits")
+    return scores.astype(np.int64)
+
+
 def _search(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: np.ndarray, pivots: np.ndarray, k: int) -> Iterator[pa.RecordBatch]:
-    exact = np.float64 if queries.shape[1] * float(np.abs(queries).max(initial=1)) * LARGEST_COMPONENT < 2**53 else np.int64
-    asked = queries.astype(exact)
+    largest = queries.shape[1] * float(np.abs(queries).max(initial=1))
     to_pivots = _distances(queries.astype(np.float64), pivots)
     squares = (queries.astype(np.float64) ** 2).sum(1)
     best = [(np.zeros(0, np.int64), np.zeros(0, np.int64))] * len(query_ids)
@@ -120,7 +133,11 @@ def _search(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: n
         n = batch.num_rows
         if not n:
             continue
-        ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), n).astype(exact)
+        ids, vectors = batch.column(0).to_numpy(), _matrix(batch.column(1), n)
+        # Doubles are exact and fast for small scores. Only very large ones need Python's integers.
+        score = largest * float(np.abs(vectors).max(initial=1))
+        exact = np.float64 if score < 2**53 else np.int64 if score < 2**62 else object
+        vectors, asked = vectors.astype(exact), queries.astype(exact)
         table = np.ascontiguousarray(_matrix(batch.column(2), n).T)
         norms = (vectors.astype(np.float64) ** 2).sum(1)
         for q, own in enumerate(query_ids):
@@ -138,7 +155,7 @@ def _search(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, queries: n
                 some = order[at : at + _STEP]
                 if len(scores) == k and limit[some[0]] < scores[-1]:
                     break
-                scores, names = _merged(np.concatenate([scores, (vectors[some] @ asked[q]).astype(np.int64)]), np.concatenate([names, ids[some]]), k)
+                scores, names = _merged(np.concatenate([scores, _in_64_bits(vectors[some] @ asked[q])]), np.concatenate([names, ids[some]]), k)
             best[q] = scores, names
     owners = np.repeat(query_ids, [len(s) for s, _ in best])
     yield pa.RecordBatch.from_arrays([pa.array(owners), pa.array(np.concatenate([n for _, n in best])), pa.array(np.concatenate([s for s, _ in best]))], ["query_id", "id", "score"])

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardframe.llm.batches import lists, paired_parts, slices, stored
@@ -104,12 +104,11 @@ def without_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
             at = pa.array(text)
             yield pa.RecordBatch.from_arrays([part.column(0).take(at), part.column(1).take(at), pa.array(anchor), pa.array(start), pa.array(end)], ["id", "key", "anchor", "start", "end"])
 
-    found = read.mapInArrow(anchors, "id long, key long, anchor long, start long, end long")
-    same = Window.partitionBy("anchor")
+    found = stored(read.mapInArrow(anchors, "id long, key long, anchor long, start long, end long"), "anchors")
+    # Summed up before they meet, so that a passage in very many documents is one row here.
+    hubs = found.groupBy("anchor").agg(F.min("id").alias("hub"), F.max("id").alias("last")).filter("last > hub").drop("last")
     shared = (
-        found.withColumn("hub", F.min("id").over(same))
-        .withColumn("last", F.max("id").over(same))
-        .filter("last > hub")
+        found.join(hubs, "anchor")
         .groupBy("id", "key")
         .agg(F.collect_list(F.struct("hub", "start", "end")).alias("ranges"))
     )

@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shardframe.llm.batches import unused
+
 #: Rows that are numbered in one sorted group.
 GROUP_ROWS = 20_000
 
@@ -46,16 +48,17 @@ def numbered(df: DataFrame, group: str, order: list[str], name: str = "slot") ->
     swap their numbers.
     """
     parts = max(1, -(-df.select(group).count() // GROUP_ROWS))
-    cut = df.withColumn("_part", F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
-    counts = cut.groupBy(group, "_part").agg(F.count("*").alias("_n"))
-    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(F.col(group), "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(group, "_part").orderBy(*order)
+    part, n, first, row = unused(df, "_part", "_n", "_before", "_row")
+    cut = df.withColumn(part, F.pmod(F.xxhash64(*order), F.lit(parts)).cast("int"))
+    counts = cut.groupBy(group, part).agg(F.count("*").alias(n))
+    before = Window.partitionBy(group).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(group, part, F.coalesce(F.sum(n).over(before), F.lit(0)).alias(first))
+    within = Window.partitionBy(group, part).orderBy(*order)
     return (
-        cut.withColumn("_row", F.row_number().over(within) - 1)
-        .join(starts, [group, "_part"])
-        .withColumn(name, F.col("_before") + F.col("_row"))
-        .drop("_part", "_row", "_before")
+        cut.withColumn(row, F.row_number().over(within) - 1)
+        .join(starts, [group, part])
+        .withColumn(name, F.col(first) + F.col(row))
+        .drop(part, row, first)
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from shardframe.llm.disclosure import PATTERNS, listed, sanitised
 from shardframe.llm.fingerprints import lexicon, stability
 from shardframe.llm.language import UNKNOWN, learn_languages, with_language
 from shardframe.llm.mixing import mixed_to_targets, repeated_texts, routed, targets, word_count
-from shardframe.llm.packing import packed, placed
+from shardframe.llm.packing import ByteBpe, packed, placed
 from shardframe.llm.pivot_search import exact_top_k, whole_vectors
 from shardframe.llm.sharding import jump, sharded
 from tests.llm.conftest import texts, words
@@ -40,6 +41,17 @@ def test_exact_top_k_with_ties_and_odd_vectors(spark):
     assert exact_top_k(vectors.limit(0), vectors).count() == exact_top_k(vectors, vectors.limit(0)).count() == 0
 
 
+def test_large_components_are_scored_exactly(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(200)] + [(300, [70_000.0, 0.0]), (301, [2.0**40, -1.0])]
+    vectors = whole_vectors(spark.createDataFrame(rows, "id long, v array<double>").repartition(3), "id", "v", 1024)
+    got = [(r.id, r.score) for r in exact_top_k(vectors, vectors.filter("id = 7"), k=3, pivots=4).orderBy("rank").collect()]
+    assert got == [(i, sum(int(1024 * x) * int(1024 * y) for x, y in zip(v, [7, 1], strict=True))) for i, v in (rows[-1], rows[-2], rows[-3])]
+    for too_large in (2.0**40, 1e300):
+        with pytest.raises(Exception, match="64 bits"):
+            more = spark.createDataFrame([(1, [too_large, 0.0]), (2, [too_large, 1.0])], "id long, v array<double>")
+            exact_top_k(whole_vectors(more, "id", "v", 1024), whole_vectors(more, "id", "v", 1024)).collect()
+
+
 def test_jump_moves_keys_only_into_the_new_shard():
     keys = np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64)
     for n in (1, 2, 7, 24):
@@ -61,7 +73,6 @@ def test_shards_are_numbered_without_gaps(spark, odd, empty, monkeypatch):
 
 def test_packing_round_trip(odd, empty):
     coder = Tokenizer.from_file(BPE)
-    coder.encode_special_tokens = True
     pieces = packed(odd, BPE).collect()
     found, sequences = {}, {}
     for r in sorted(pieces, key=lambda r: r.start):
@@ -76,6 +87,12 @@ def test_packing_round_trip(odd, empty):
     assert packed(empty, BPE).count() == 0
 
 
+def test_special_tokens_in_a_text():
+    coder, fast = Tokenizer.from_file(BPE), ByteBpe(Path(BPE).read_text(encoding="utf-8"))
+    for text in ("end <|endoftext|> here", "<|endoftext|>", "a<|endoftext|><|endoftext|>\n b", "<|endoftext", " <|endoftext|>é"):
+        assert fast.ids(text).tolist() == coder.encode(text, add_special_tokens=False).ids
+
+
 def test_placement_covers_everything_and_evens_out_cost():
     lengths = np.random.default_rng(3).integers(1, 3000, 400)
     pieces = placed(lengths, 1024)
@@ -193,6 +210,14 @@ def test_copies_of_one_passage_hide_no_term(spark):
     assert {r.doc_id: r.terms for r in found.collect()} == {i: ["Zorblatt"] if i < 100 else [] for i, _ in rows}
 
 
+def test_columns_of_any_name_stay(spark):
+    # Names that the operators use for columns of their own; the text has a made-up address.
+    names = ["_part", "_N", "_row", "_before", "_pattern", "_draw", "_key", "_doc", "_terms", "_email"]
+    df = spark.createDataFrame([(i, "mail z@example.com now", "web", *names) for i in range(3)], f"doc_id long, text string, source string, {', '.join(f'{n} string' for n in names)}")
+    for found in (sharded(df, "doc_id", 2), mixed_to_targets(df, word_count(F.col("text")), F.array("_part"), (1,)), sanitised(df)):
+        assert [[r[n] for n in names] for r in found.collect()] == [names] * 3
+
+
 @pytest.mark.parametrize("shards", [0, -1])
 def test_shards_must_be_positive(odd, shards):
     with pytest.raises(ValueError):
