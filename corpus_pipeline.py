@@ -11,13 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shardframe.llm.batches import stored
+from shardframe.llm.batches import temporary_tables
 from shardframe.llm.language import UNKNOWN, learn_languages, with_language
 from shardframe.llm.line_chunks import without_repeated_chunks
 from shardframe.llm.mixing import mixed_to_targets, repeated_texts, word_count
 from shardframe.llm.packing import packed
 from shardframe.llm.queries import SOURCE_WEIGHTS
 from shardframe.llm.shingle_join import similar_groups
+from shardframe.session import delete_own_path, new_run_dir
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: From this score on, the language of the text counts more than its label.
@@ -32,7 +33,10 @@ def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents without multi-line passages that an earlier one has. A full copy of several lines keeps its row, with an empty text."""
+    """Documents without passages of five lines or more that an earlier one has.
+
+    A full copy of so many lines keeps its row, with an empty text. Null and empty texts stay.
+    """
     return without_repeated_chunks(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*COLUMNS)
 
 
@@ -48,13 +52,13 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents as often as the source weights ask for. Repeated documents are repeated rows."""
+    """Documents as often as the source weights ask for, as repeated rows. Texts without a word go."""
     mix = mixed_to_targets(docs, word_count(F.col("text")), F.array("source"), SOURCE_WEIGHTS)
     return repeated_texts(mix, COLUMNS).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Token ids in sequences of 1024, one row per piece of a document."""
+    """Token ids in sequences of 1024, one row per piece of a document. A null text is an empty one."""
     return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
@@ -68,8 +72,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """All stages over ``documents``; each result is written and read again by the next stage."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    """All stages over ``documents``; each result is written and read again by the next stage.
+
+    A stage's own tables, and the result of the stage before it, are deleted once its result is
+    written, so a run leaves only the last result. An empty table of documents gives none; each
+    stage says what it does with null and empty texts.
+    """
+    docs, before = spark.read.parquet(f"{tables}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables), name.replace(" ", "-"))
+        folder = new_run_dir(spark, name.replace(" ", "-"))
+        with temporary_tables(spark):
+            stage(spark, docs, tables).write.parquet(f"{folder}/rows")
+        docs = spark.read.parquet(f"{folder}/rows")
+        if before:
+            delete_own_path(spark, f"{before}/rows", before)
+        before = folder
     return docs
