@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +48,8 @@ RANGE_PREFIX = "RangeRatingsPart"
 ROUND_ROBIN_PREFIX = "RoundRobinRatingsPart"
 QUANTILE_PREFIX = "QuantileRatingsPart"
 STORAGE_ORDER = "storage"
+#: Clustered rows are stored in short pages, which readers pass over one by one by their bounds.
+SHORT_PAGES = {"parquet.page.row.count.limit": "1000"}
 
 
 @dataclass(frozen=True)
@@ -188,9 +190,9 @@ def lookup_options(columns: Sequence[str]) -> dict[str, str]:
     return {f"parquet.bloom.filter.enabled#{c}": "true" for c in columns}
 
 
-def _store(rows: DataFrame, root: str, mode: str, lookup: Sequence[str] = ()) -> None:
+def _store(rows: DataFrame, root: str, mode: str, lookup: Sequence[str] = (), options: Mapping[str, str] | None = None) -> None:
     """Append ``rows``, which carry their ``part``, to the first load, or create the layout with them."""
-    writer = rows.withColumn(LOAD, F.lit(FIRST_LOAD)).write.mode(mode).options(**lookup_options(lookup))
+    writer = rows.withColumn(LOAD, F.lit(FIRST_LOAD)).write.mode(mode).options(**lookup_options(lookup), **(options or {}))
     writer.partitionBy(PART, LOAD).parquet(root)
 
 
@@ -256,8 +258,11 @@ def write_quantile_layout(
     above = F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col(key))
     part = F.greatest(F.size(above), F.lit(0)) if cuts else F.lit(0)
     placed = df.withColumn(PART, part.cast("int"))
-    # Each file then covers a short stretch of the key, and so does each of its row groups.
-    _store(placed.repartitionByRange(PART, key).sortWithinPartitions(PART, key) if clustered else placed, root, write_mode)
+    if clustered:
+        # Each file then covers a short stretch of the key, and so does each of its row groups and pages.
+        _store(placed.repartitionByRange(PART, key).sortWithinPartitions(PART, key), root, write_mode, options=SHORT_PAGES)
+    else:
+        _store(placed, root, write_mode)
     meta = dict(scheme="quantile", n=n, key=key, cuts=cuts, prefix=prefix, schema=_stored_schema(df).jsonValue())
     _write_meta(spark, root, meta)
     return open_layout(spark, root)

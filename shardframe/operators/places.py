@@ -79,8 +79,8 @@ def places_within(
 ) -> DataFrame:
     """Rows of a place layout within ``miles`` of the point (inclusive), with their distance ``miles``.
 
-    Only the fragments around the point are read, and of these the row groups that reach into the
-    bounds of the search.
+    Only the fragments around the point are read, and of these the row groups and pages that reach
+    into the bounds of the search.
     """
     near = [F.col(a).between(lo, hi) for a, (lo, hi) in zip(AXES, _around(lat, lon, miles, radius), strict=True)]
     found = layout.scan().where(F.col(PART).isin(fragments_around(layout, lat, lon, miles, radius))).where(reduce(Column.__and__, near))
