@@ -47,15 +47,10 @@ def assign_equal_width(df: DataFrame, key: str, buckets: int = 5, column: str =
 
 def equal_width_counts(df: DataFrame, key: str, buckets: int = 5) -> DataFrame:
     """``(bucket, rows)`` for buckets 0 to b-1, empty ones with 0, plus a null bucket for unkeyed rows."""
-    assigned = assign_equal_width(df.select(key), key, buckets)
-    counts = assigned.groupBy("bucket").agg(F.count(F.lit(1)).alias("rows"))
-    spark = df.sparkSession
-    every = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    keyed = every.join(counts.where(F.col("bucket").isNotNull()), "bucket", "left").select(
-        "bucket", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
-    )
-    unkeyed = counts.where(F.col("bucket").isNull()).select(F.col("bucket").cast("int"), F.col("rows").cast("bigint"))
-    return keyed.unionByName(unkeyed)
+    assigned = assign_equal_width(df.select(key), key, buckets).select("bucket", F.lit(1).alias("rows"))
+    # Every bucket gets a row of its own that counts nothing, so one scan and one grouping are enough.
+    every = df.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"), F.lit(0).alias("rows"))
+    return assigned.unionByName(every).groupBy("bucket").agg(F.sum("rows").alias("rows"))
 
 
 def quantile_cuts(df: DataFrame, key: str, fragments: int = 5, accuracy: int = 10000) -> DataFrame:

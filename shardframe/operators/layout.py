@@ -122,6 +122,15 @@ class Layout:
         last = range_fragment_of_value(min(hi, self.hi), self.n, self.lo, self.hi)
         return F.col(PART).between(first, last)
 
+    def values_filter(self, values: Sequence[float]) -> Column:
+        """Fragments that can hold one of the keys ``values``; all fragments for round robin."""
+        if self.scheme == "quantile":
+            return F.col(PART).isin(sorted({bisect_left(self.cuts, v) for v in values}))
+        if self.scheme != "range":
+            return F.lit(True)
+        found = {range_fragment_of_value(v, self.n, self.lo, self.hi) for v in values}
+        return F.col(PART).isin(sorted(found - {None}))
+
     def bounds(self) -> DataFrame:
         """``(partitionnum, minrating, maxrating)``, one row per range fragment."""
         self._require("range")

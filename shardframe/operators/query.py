@@ -8,6 +8,7 @@ itself reaches the Parquet reader as a pushed-down predicate.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -41,8 +42,10 @@ def range_query(
     for layout in layouts:
         k = _key(layout, key)
         cond = F.col(k).between(F.lit(lo), F.lit(hi)) & ~F.isnan(F.col(k))
+        # Fragments say nothing about columns other than the layout's own key.
+        fragments = layout.key_filter(lo, hi) if k == layout.key else F.lit(True)
         parts.append(
-            layout.scan().where(layout.key_filter(lo, hi)).where(cond).select(
+            layout.scan().where(fragments).where(cond).select(
                 layout.label().alias("fragment"), *columns
             )
         )
@@ -62,14 +65,16 @@ def point_query_sweep(
     """Many point queries in one scan per layout: ``(value, fragment, *columns)``.
 
     A row matches the value equal to its key, so the value column is the key itself;
-    each value's rows equal the single point query for it.
+    each value's rows equal the single point query for it. Where the key is the layout's own,
+    only fragments that can hold one of the values are read.
     """
-    wanted = sorted({float(v) for v in values})
+    wanted = sorted({float(v) for v in values if not math.isnan(v)})
     parts = []
     for layout in layouts:
         k = _key(layout, key)
         parts.append(
             layout.scan()
+            .where(layout.values_filter(wanted) if k == layout.key else F.lit(True))
             .where(F.col(k).isin(*wanted))
             .select(F.col(k).cast("double").alias("value"), layout.label().alias("fragment"), *columns)
         )

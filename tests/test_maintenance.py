@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shardframe.operators.compaction import compact, data_files
 from shardframe.operators.layout import insert_range, layout_record, write_quantile_layout, write_range_layout
 from shardframe.operators.neighbours import nearby_counts
-from shardframe.operators.query import fragments_read, range_query
+from shardframe.operators.query import fragments_read, point_query_sweep, range_query
 from shardframe.plans import inserts, queries
 from shardframe.session import new_run_dir
 from tests.conftest import as_multiset, assert_same_rows
@@ -52,6 +52,29 @@ def test_quantile_layout_reads_only_the_fragments_in_range(spark):
     assert write_quantile_layout(rows.limit(0), f"{run}/e", 5, "k").row_count() == 0
 
 
+def test_queries_by_another_column_read_every_fragment(spark):
+    run = new_run_dir(spark, "other-column")
+    rows = spark.range(1000).select(F.col("id").alias("ts"), (F.col("id") % 10 / 2).alias("rating"))
+    layouts = [write_quantile_layout(rows, f"{run}/time", 5, "ts"), write_range_layout(rows, f"{run}/rating", 5)]
+    for layout in layouts:
+        assert range_query([layout], 1.0, 2.0, "rating", ["ts"]).count() == 300
+        assert range_query([layout], 100, 199, "ts", ["ts"]).count() == 100
+        assert point_query_sweep([layout], [0.5, 4.0], "rating", ["ts"]).count() == 200
+        assert point_query_sweep([layout], [3, 700], "ts", ["ts"]).count() == 2
+
+
+def test_sweep_reads_only_the_fragments_of_its_values(spark):
+    run = new_run_dir(spark, "sweep")
+    # Made-up ratings, with keys that equal nothing among them.
+    rows = spark.createDataFrame([(i, r) for i, r in enumerate([0.0, 1.0, 1.5, 2.0, 3.3, 4.5, 5.0] * 3)], "k INT, rating DOUBLE")
+    layout = write_range_layout(rows, f"{run}/range", 5)
+    found = point_query_sweep([layout], [1.0, 4.5, 7.0, float("nan")], columns=["k"])
+    assert sorted({(r.value, r.fragment) for r in found.collect()}) == [(1.0, "RangeRatingsPart0"), (4.5, "RangeRatingsPart4")]
+    assert found.count() == 6
+    assert sorted(r.part for r in layout.scan().where(layout.values_filter([1.0, 4.5, 7.0])).select("part").distinct().collect()) == [0, 4]
+    assert point_query_sweep([layout], [], columns=["k"]).count() == point_query_sweep([layout], [7.0], columns=["k"]).count() == 0
+
+
 def test_neighbours_across_the_date_line_and_the_pole(spark):
     # Made-up places: (id, is a hotel, is a restaurant, latitude, longitude).
     rows = [
