@@ -182,12 +182,12 @@ movie_text AS (
   SELECT line_id, regexp_replace(line, '\r$', '') AS s FROM movie_lines
 ),
 movie_fields AS (
-  SELECT s, string_split(s, '_') AS f,
+  SELECT line_id, s, string_split(s, '_') AS f,
          regexp_replace(string_split(s, '_')[1], '^[ \t]+|[ \t]+$', '', 'g') AS id_text
   FROM movie_text
 ),
 new_movies AS (
-  SELECT CAST(id_text AS INTEGER) AS movieid1,
+  SELECT line_id, CAST(id_text AS INTEGER) AS movieid1,
          CASE WHEN f[2] <> '\N' THEN f[2] END AS title,
          CASE WHEN f[3] <> '\N' THEN f[3] END AS genre
   FROM movie_fields
