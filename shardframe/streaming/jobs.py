@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shardframe.functions.partition import in_domain
+from shardframe.operators.averages import averages, rating_totals
 from shardframe.operators.layout import PART, conform, open_layout, round_robin_assign
 from shardframe.operators.search import REPORT_FIELDS
 from shardframe.operators.storage import LOAD, read_loads, write_load
@@ -107,6 +109,25 @@ def stream_round_robin_insert(
     _append(lines, layout_root, checkpoint, prepare, [PART], layout.write_options)
 
 
+def stream_movie_averages(
+    spark: SparkSession, source: str, start: str, target: str, checkpoint: str, files_per_batch: int | None = None
+) -> None:
+    """Keep each movie's number of ratings and mean rating at ``target`` up to date with arriving lines.
+
+    ``start`` holds the averages from before the stream (:func:`shardframe.operators.averages.averages`)
+    and stays as it is. The stream's own totals are its state, one row per movie, so every
+    micro-batch writes the whole result anew, and one that runs again changes nothing. Only
+    ratings from 0 to 5 count.
+    """
+    rated = parse_rating_lines(_source(spark, source, LINES_SCHEMA, files_per_batch)).where(in_domain("rating", 0.0, 5.0))
+
+    def store(totals: DataFrame, _: int) -> None:
+        before = totals.sparkSession.read.parquet(start).select(*totals.columns)
+        averages(before.unionByName(totals)).write.mode("overwrite").parquet(target)
+
+    _run(rating_totals(rated).writeStream.outputMode("complete").foreachBatch(store), checkpoint)
+
+
 def stream_city_search(
     spark: SparkSession, source: str, output: str, checkpoint: str, pattern: str, files_per_batch: int | None = None
 ) -> None:

@@ -7,6 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from shardframe.operators.averages import averages, rating_totals
 from shardframe.operators.layout import open_layout, write_range_layout, write_round_robin_layout
 from shardframe.operators.storage import write_load
 from shardframe.session import new_run_dir
@@ -119,3 +120,25 @@ def test_city_stream(spark):
     spark.createDataFrame(rows, "record_id BIGINT, payload STRING").write.parquet(f"{run}/in")
     jobs.stream_city_search(spark, f"{run}/in", f"{run}/out", f"{run}/checkpoint", "marlow")
     assert sorted(r.business_id for r in spark.read.parquet(f"{run}/out").collect()) == ["b0", "b2"]
+
+
+def test_movie_averages_however_the_stream_is_cut(spark, tmp_path):
+    run = new_run_dir(spark, "averages")
+    base = spark.createDataFrame([(1, 1, 1.0), (2, 1, 2.0), (3, 900, 4.0)], SCHEMA)
+    averages(rating_totals(base)).write.parquet(f"{run}/start")
+    checkpoint = tmp_path / "checkpoint"
+
+    def update():
+        jobs.stream_movie_averages(spark, f"{run}/in", f"{run}/start", f"{run}/now", str(checkpoint), files_per_batch=1)
+        return sorted((r.movieid, r.ratings, round(r.mean_rating, 9)) for r in spark.read.parquet(f"{run}/now").collect())
+
+    for start, count in ((0, 5), (5, 1), (6, 30)):
+        _land(spark, f"{run}/in", start, count)
+        found = update()
+    rated = [(1, 1.0), (1, 2.0), (900, 4.0)] + [(i % 7, (i % 11) / 2) for i in range(36)]
+    want = {m: [r for k, r in rated if k == m] for m, _ in rated}
+    assert found == sorted((m, len(r), round(sum(r) / len(r), 9)) for m, r in want.items())
+    # Without the mark of its end, the last batch runs again, as after a crash.
+    for name in ("2", ".2.crc"):
+        (checkpoint / "commits" / name).unlink(missing_ok=True)
+    assert update() == found
