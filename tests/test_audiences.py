@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +96,11 @@ def test_tastes_are_learned(spark):
 def test_nothing_to_learn_from(spark):
     with pytest.raises(ValueError, match="no ratings"):
         learn_tastes(_current(spark, []), f"{new_run_dir(spark, 'model')}/none", "userid", "movieid", "rating", "ts")
+
+
+def test_large_users_are_sent_to_few_tiles(spark):
+    items = spark.createDataFrame([(list(range(2000)),)] * 3, "items array<long>")
+    sent = spark.sparkContext.broadcast((np.arange(2000), np.full(2000, 3)))
+    sizes = audiences._tiles(items, sent, 5, 2).agg(F.sum(F.length("own")), F.sum(F.length("others"))).first()
+    # Every item of a user goes to one tile of each set and one of each group, as four bytes.
+    assert tuple(sizes) == (4 * 6000 * 2, 4 * 6000 * 5)
