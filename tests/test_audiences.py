@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shardframe.operators import audiences
+from shardframe.operators import audiences, tastes
 from shardframe.operators.audiences import similar_audiences
 from shardframe.operators.current import update_current
 from shardframe.operators.layout import open_layout, write_range_layout
@@ -104,3 +104,22 @@ def test_large_users_are_sent_to_few_tiles(spark):
     sizes = audiences._tiles(items, sent, 5, 2).agg(F.sum(F.length("own")), F.sum(F.length("others"))).first()
     # Every item of a user goes to one tile of each set and one of each group, as four bytes.
     assert tuple(sizes) == (4 * 6000 * 2, 4 * 6000 * 5)
+
+
+def test_recommendations_are_the_best_of_all_items(spark, monkeypatch):
+    # Made-up tastes, strong and weak, so that some users are settled early and others late.
+    draw = np.random.default_rng(4)
+    items = [(i, float(draw.normal() / 4), [float(x) for x in draw.normal(size=8) * draw.exponential()]) for i in range(400)]
+    users = [(u, 0.1, [float(x) for x in draw.normal(size=8) * (u % 3) / 9]) for u in range(60)]
+    root = f"{new_run_dir(spark, 'model')}/tastes"
+    for name, key, rows in (("items", "item", items), ("users", "user", users)):
+        spark.createDataFrame(rows, f"{key} INT, bias DOUBLE, taste ARRAY<FLOAT>").write.parquet(f"{root}/{name}")
+    monkeypatch.setattr(tastes, "FIRST", 16)
+    seen = {u: set(draw.choice(400, 395 if u == 7 else 30, replace=False).tolist()) for u in range(60)}
+    rated = spark.createDataFrame([(u, i) for u, own in seen.items() for i in own], PAIRS)
+    for weights in ((1.0, 1.0), (0.5, 0.0), (0.0, 0.0)):
+        found = tastes.TasteModel(spark, root, 3.0, weights, -99.0, 99.0).recommend(rated, "userid", "movieid", k=6).collect()
+        got = {u: [r.item for r in sorted(found, key=lambda r: r.place) if r.user == u] for u in seen}
+        for u, _, own in users:
+            value = {i: weights[0] * b + weights[1] * float(np.dot(np.float32(own).astype(float), np.float32(t))) for i, b, t in items if i not in seen[u]}
+            assert got[u] == sorted(value, key=lambda i: (-value[i], i))[:6]
