@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shardframe.operators.layout import PART, Layout, open_layout
-from shardframe.operators.storage import LOAD, read_loads
+from shardframe.operators.storage import LOAD, read_loads, unsorted_writes
 from shardframe.session import new_run_dir
 
 FILE_BYTES = 128 << 20
@@ -46,10 +46,12 @@ def compact(layout: Layout, file_bytes: int = FILE_BYTES) -> Layout:
         return placed.repartition(max(1, sum(slices.values())), PART, LOAD, "_slice").drop("_slice")
 
     copy = f"{new_run_dir(spark, 'compaction')}/rows"
-    merged(rows).write.partitionBy(PART, LOAD).parquet(copy)
+    with unsorted_writes(spark):
+        merged(rows).write.partitionBy(PART, LOAD).parquet(copy)
     stored = read_loads(spark, copy, layout.schema)
     if _content(stored, columns) != _content(rows, columns):
         raise RuntimeError(f"the layout at {layout.root} changed while it was compacted; its files stay as they are")
     writer = merged(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").options(**layout.write_options)
-    writer.partitionBy(PART, LOAD).parquet(layout.root)
+    with unsorted_writes(spark):
+        writer.partitionBy(PART, LOAD).parquet(layout.root)
     return open_layout(spark, layout.root)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from shardframe.operators.compaction import compact, data_files
@@ -33,6 +34,20 @@ def test_compaction_replaces_files_and_nothing_else(spark):
     assert compact(write_range_layout(rows.limit(0), f"{run}/c", 5)).row_count() == 0
 
 
+def test_rows_are_not_sorted_to_be_written(spark, monkeypatch):
+    name, during = "spark.sql.maxConcurrentOutputFileWriters", []
+    before, write = spark.conf.get(name), DataFrameWriter.parquet
+
+    def noted(writer, *args, **kwargs):
+        during.append(spark.conf.get(name))
+        return write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    rows = spark.range(50).select((F.col("id") / 10).alias("rating"))
+    layout = compact(insert_range(write_range_layout(rows, f"{new_run_dir(spark, 'unsorted')}/a", 5), rows))
+    assert layout.row_count() == 100 and during == ["8"] * 4 and spark.conf.get(name) == before
+
+
 def test_time_layout(spark, small_dir):
     found = queries.time_layout_range_query(spark, small_dir)
     assert_same_rows(found.drop("part"), small_dir, queries.RATINGS_OF_2020_SQL)
