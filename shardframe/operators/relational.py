@@ -72,6 +72,13 @@ def equi_join(
     return joined.select(*names)
 
 
+def paired_lines(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every line of ``left`` (key, line) with every one of ``right`` of an equal key: (key, left_line, right_line)."""
+    first = left.select("key", F.col("line").alias("left_line"))
+    second = right.select(F.col("key").alias("_rkey"), F.col("line").alias("right_line"))
+    return first.join(second, F.col("key") == F.col("_rkey")).select("key", "left_line", "right_line")
+
+
 def tagged_join(parsed: DataFrame, left_tag: str | None = None, right_tag: str | None = None) -> DataFrame:
     """Pair every left-tag line with every right-tag line of an equal numeric key.
 
@@ -85,11 +92,7 @@ def tagged_join(parsed: DataFrame, left_tag: str | None = None, right_tag: str |
         if len(tags) != 2:
             raise ValueError(f"expected exactly two tags, found {tags}")
         left_tag, right_tag = tags
-    left = parsed.where(F.col("tag") == left_tag).select(F.col("key").alias("key"), F.col("line").alias("left_line"))
-    right = parsed.where(F.col("tag") == right_tag).select(
-        F.col("key").alias("_rkey"), F.col("line").alias("right_line")
-    )
-    return left.join(right, F.col("key") == F.col("_rkey")).select("key", "left_line", "right_line")
+    return paired_lines(*(parsed.where(F.col("tag") == tag) for tag in (left_tag, right_tag)))
 
 
 def key_pair_counts(parsed: DataFrame, left_tag: str, right_tag: str) -> DataFrame:

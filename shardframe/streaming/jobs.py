@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from shardframe.functions.partition import in_domain
 from shardframe.operators.averages import averages, rating_totals
 from shardframe.operators.layout import PART, conform, open_layout, round_robin_assign
+from shardframe.operators.relational import paired_lines
 from shardframe.operators.search import REPORT_FIELDS
 from shardframe.operators.storage import LOAD, read_loads, write_load
 from shardframe.functions.predicates import matches_ignoring_case
@@ -29,6 +30,7 @@ from shardframe.sources.tagged import parse_tagged_lines
 
 LINES_SCHEMA = "line_id BIGINT, line STRING"
 RECORDS_SCHEMA = "record_id BIGINT, payload STRING"
+PAIRS_SCHEMA = "key DOUBLE, left_line STRING, right_line STRING"
 
 
 def _source(spark: SparkSession, folder: str, schema: str, files_per_batch: int | None) -> DataFrame:
@@ -145,27 +147,24 @@ def stream_tagged_join(
     checkpoint: str,
     left_tag: str = "R",
     right_tag: str = "S",
-    salts: int = 4,
     files_per_batch: int | None = None,
 ) -> None:
     """Join left-tag and right-tag lines arriving in ``source`` on their numeric key, forever.
 
-    A stream-stream inner join without watermark keeps both sides' state without
-    expiry, so a line pairs with partners that arrive any time before or after it;
-    each pair is emitted once. Right-side lines are spread over ``salts`` sub-keys
-    (left lines are copied to each) so one hot key's state is split across tasks.
+    The lines of both sides are kept as a table beside the stream's progress, by micro-batch and
+    without expiry. New lines meet each other and all earlier ones, so a line pairs with partners that
+    arrive any time before or after it, and each pair is stored once. These are ordinary joins: Spark
+    splits the partitions of hot keys, and kept lines take disk and not memory. Every micro-batch
+    reads the kept lines once for each side, so few large ones are cheaper than many small ones.
     """
-    lines = _source(spark, source, LINES_SCHEMA, files_per_batch)
-    parsed = parse_tagged_lines(lines)
-    left = parsed.where(F.col("tag") == left_tag).select(
-        F.col("key").alias("key"), F.col("line").alias("left_line"), F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_ls")
-    )
-    right = parsed.where(F.col("tag") == right_tag).select(
-        F.col("key").alias("_rkey"),
-        F.col("line").alias("right_line"),
-        F.pmod(F.xxhash64("line_id"), F.lit(salts)).cast("int").alias("_rs"),
-    )
-    joined = left.join(right, (F.col("key") == F.col("_rkey")) & (F.col("_ls") == F.col("_rs")), "inner")
-    out = joined.select("key", "left_line", "right_line")
-    _run(out.writeStream.format("parquet").option("path", output).outputMode("append"), checkpoint)
+    kept = f"{checkpoint}/lines"
+
+    def pairs(batch: DataFrame, load: str) -> DataFrame:
+        lines = parse_tagged_lines(batch, keep=()).where(F.col("tag").isin(left_tag, right_tag))
+        write_load(lines, kept, load)
+        known = read_loads(spark, kept, lines.schema)
+        left, right = (known.where(F.col("tag") == tag) for tag in (left_tag, right_tag))
+        new = F.col(LOAD) == load
+        return paired_lines(left.where(new), right).unionByName(paired_lines(left.where(~new), right.where(new)))
 
+    _append(_source(spark, source, LINES_SCHEMA, files_per_batch), output, checkpoint, pairs)

@@ -142,3 +142,27 @@ def test_movie_averages_however_the_stream_is_cut(spark, tmp_path):
     for name in ("2", ".2.crc"):
         (checkpoint / "commits" / name).unlink(missing_ok=True)
     assert update() == found
+
+
+def test_tagged_lines_meet_once_however_late_they_arrive(spark, tmp_path):
+    run = new_run_dir(spark, "tagged")
+    checkpoint = tmp_path / "checkpoint"
+    # Made-up lines of two relations; keys 2, 2.0 and -0.0, 0 are equal.
+    arriving = [["R, 1, a", "S, 1, x", "S, 2, y", "T, 1, t"], ["R, 2.0, b", "S, 1, x", "R, -0.0, c"], ["R, 1, d", "S, 0, z", "S, key, k"], ["", "s, 1, n"]]
+    for n, lines in enumerate(arriving):
+        rows = [(10 * n + i, line) for i, line in enumerate(lines)]
+        spark.createDataFrame(rows, jobs.LINES_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run}/in")
+        jobs.stream_tagged_join(spark, f"{run}/in", f"{run}/out", str(checkpoint))
+    want = [("R, -0.0, c", "S, 0, z"), *[("R, 1, a", "S, 1, x")] * 2, *[("R, 1, d", "S, 1, x")] * 2, ("R, 2.0, b", "S, 2, y")]
+
+    def pairs():
+        return sorted((r.left_line, r.right_line) for r in spark.read.schema(jobs.PAIRS_SCHEMA).parquet(f"{run}/out").collect())
+
+    assert pairs() == want
+    # A batch that was stored but not recorded runs again and adds nothing.
+    for name in ("3", ".3.crc"):
+        (checkpoint / "commits" / name).unlink()
+    jobs.stream_tagged_join(spark, f"{run}/in", f"{run}/out", str(checkpoint))
+    assert pairs() == want
+    # The lines are kept in a table, not in the memory of the tasks that join them.
+    assert (checkpoint / "lines").exists() and not (checkpoint / "state").exists()
