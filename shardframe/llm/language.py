@@ -22,6 +22,8 @@ from shardframe.llm.words import text_bytes
 UNKNOWN = "und"
 #: Bytes that are parsed in one go; a phrase doesn't cross the edge.
 SEGMENT = 256
+#: Segments that are parsed side by side. Their states stay in the processor's cache.
+LANES = 4096
 
 
 def _symbols() -> np.ndarray:
@@ -52,18 +54,23 @@ class LanguageModel:
         owner = np.repeat(np.arange(len(sizes)), parts)
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
         begin = first[:-1][owner] + nth * SEGMENT
-        end = np.minimum(begin + SEGMENT, first[1:][owner])
-        codes = np.append(self.codes[data], self.width - 1).astype(np.int32)
-        at = begin + np.arange(SEGMENT)[:, None]
-        lanes = codes[np.where(at < end, at, len(data))]
-        out = np.zeros((len(sizes), len(self.languages)))
-        for k, table in enumerate(self.tables):
-            state, ended = np.zeros(len(owner), np.int32), np.zeros(len(owner), np.int32)
-            for column in lanes:
-                cell = table[(state >> 1) + column]
-                ended += cell & 1
-                state = cell
-            out[:, k] = np.bincount(owner, ended, len(sizes)) + 1
+        lengths = np.minimum(SEGMENT, first[1:][owner] - begin)
+        codes = np.append(self.codes[data], np.zeros(SEGMENT, self.codes.dtype))
+        out = np.ones((len(sizes), len(self.languages)))
+        # Long segments first, so that those still read at any place are the first ones.
+        order = np.argsort(-lengths, kind="stable")
+        for at in range(0, len(order), LANES):
+            some = order[at : at + LANES]
+            places = np.arange(lengths[some[0]])
+            columns = codes[begin[some] + places[:, None]].astype(np.int64)
+            reading = np.searchsorted(-lengths[some], -places, "left")
+            for k, table in enumerate(self.tables):
+                state, ended = np.zeros(len(some), np.int64), np.zeros(len(some), np.int64)
+                for column, n in zip(columns, reading, strict=True):
+                    cell = table.take((state[:n] >> 1) + column[:n])
+                    ended[:n] += cell & 1
+                    state[:n] = cell
+                out[:, k] += np.bincount(owner[some], ended, len(sizes))
         return out
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,6 +22,7 @@ from shardframe.llm.mixing import mixed_to_targets, repeated_texts, routed, targ
 from shardframe.llm.packing import ByteBpe, packed, placed
 from shardframe.llm.pivot_search import exact_top_k, whole_vectors
 from shardframe.llm.sharding import jump, sharded
+from shardframe.llm.words import text_bytes
 from tests.llm.conftest import texts, words
 
 BPE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -138,6 +141,20 @@ def test_languages_on_held_out_text(spark, odd, empty):
     assert with_language(empty, model).count() == 0
 
 
+def test_short_texts_take_little_memory(spark):
+    # Two made-up languages that differ in their syllables.
+    model = learn_languages(spark.createDataFrame([(1, "bado kuni bado", "x"), (2, "sel\u00efm trop", "y")], "id INT, text STRING, lang STRING"))
+    short = ["kuni bado", "", "trop" * 200, "sel\u00efm"] * 8000
+    data, first = text_bytes(pa.array(short[:4]))
+    alone = model.phrases(data, first)
+    data, first = text_bytes(pa.array([t for t in short if len(t) < 20]))
+    tracemalloc.start()
+    counts = model.phrases(data, first)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6 and (counts == np.tile(alone[[0, 1, 3]], (8000, 1))).all()
+
+
 def test_a_wrong_language_label_is_replaced(spark):
     # Two made-up languages that differ in their syllables. The document with the wrong label is in no sample.
     draw, parts = np.random.default_rng(6), {"x": ["ba", "ko", "mi", "tu"], "y": ["ost", "ein", "urr", "ba"]}
